@@ -9,6 +9,9 @@ write below the warehouse folder or the shared checkpoint folder of the session
 
 from __future__ import annotations
 
+import hashlib
+import os
+import re
 from types import SimpleNamespace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +26,64 @@ from tradelake.session import scratch_root, warehouse_root
 from tradelake.sources import collections as src
 
 
-def _wh(spark: SparkSession, folder: str) -> whs.Warehouse:
-    return whs.load_warehouse(spark, folder)
+# Warehouses built in this process, by (application, folder, input signature).
+_BUILT: dict[tuple, whs.StoredWarehouse] = {}
+
+
+def _input_signature(folder: str) -> tuple:
+    """Sizes and modification times of the local source tables, if local."""
+    sig = []
+    for table in ("customer_docs", "account_docs", "trade_buckets"):
+        path = src.table_path(folder, table)
+        local = path[len("file:"):] if path.startswith("file:") else path
+        if os.path.exists(local):
+            entries = [local]
+            if os.path.isdir(local):
+                entries = [os.path.join(local, f) for f in sorted(os.listdir(local))]
+            sig.append(tuple((e, os.stat(e).st_size, os.stat(e).st_mtime_ns) for e in entries))
+        else:
+            sig.append(path)
+    return tuple(sig)
+
+
+def _folder_slug(folder: str) -> str:
+    digest = hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:10]
+    tail = re.sub(r"[^A-Za-z0-9_.-]+", "_", folder.rstrip("/").rsplit("/", 1)[-1])
+    return f"{tail}-{digest}"
+
+
+def warehouse_folder(spark: SparkSession, folder: str) -> str:
+    """Where the warehouse built from ``folder`` is written.
+
+    ``tradelake.warehouse.dir`` names the folder directly when set; otherwise
+    each input folder gets its own subfolder of the shared checkpoint folder.
+    """
+    configured = spark.conf.get("tradelake.warehouse.dir", None)
+    if configured:
+        return configured.rstrip("/")
+    return f"{warehouse_root(spark)}/{_folder_slug(folder)}"
+
+
+def refresh(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Rebuild the warehouse of ``folder`` and remember it for later questions."""
+    root = warehouse_folder(spark, folder)
+    written = whs.refresh_warehouse(spark, folder, root)
+    key = (spark.sparkContext.applicationId, folder, _input_signature(folder))
+    _BUILT[key] = whs.open_warehouse(spark, folder, root)
+    return written
+
+
+def _wh(spark: SparkSession, folder: str) -> whs.StoredWarehouse:
+    """The warehouse of ``folder``, built once per input and reused by questions.
+
+    Questions over the warehouse read its written tables, as they would after a
+    nightly load; the first question of a session (or a changed input) runs the
+    load.
+    """
+    key = (spark.sparkContext.applicationId, folder, _input_signature(folder))
+    if key not in _BUILT:
+        refresh(spark, folder)
+    return _BUILT[key]
 
 
 # --- sources and loads -------------------------------------------------------------
@@ -42,13 +101,12 @@ def source_presence(spark: SparkSession, folder: str) -> DataFrame:
 
 def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Build and replace the warehouse, then report the row count of each table."""
-    written = whs.refresh_warehouse(spark, folder, warehouse_root(spark))
-    return whs.table_sizes(written)
+    return whs.table_sizes(refresh(spark, folder))
 
 
 def enforce_constraints(spark: SparkSession, folder: str) -> DataFrame:
-    """Every rejected source row with the first rule it breaks."""
-    return whs.quarantine(_wh(spark, folder)).select(*whs.QUARANTINE_COLUMNS)
+    """Every rejected source row with the first rule it breaks (the written quarantine)."""
+    return _wh(spark, folder).stored("quarantine").select(*whs.QUARANTINE_COLUMNS)
 
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,8 +115,8 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows loaded and rejected per warehouse table and reason."""
-    return whs.load_audit(_wh(spark, folder))
+    """Rows loaded and rejected per warehouse table and reason (the written audit)."""
+    return _wh(spark, folder).stored("load_audit")
 
 
 # --- transforms --------------------------------------------------------------------
@@ -69,27 +127,27 @@ def normalize_trades(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_dates(spark: SparkSession, folder: str) -> DataFrame:
-    return dims.dim_dates(src.read_buckets(spark, folder))
+    return _wh(spark, folder).dim_dates
 
 
 def dim_symbol(spark: SparkSession, folder: str) -> DataFrame:
-    return dims.dim_symbol(src.read_buckets(spark, folder))
+    return _wh(spark, folder).dim_symbol
 
 
 def dim_type_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    return dims.dim_type_transactions(src.read_buckets(spark, folder))
+    return _wh(spark, folder).dim_type_transactions
 
 
 def dim_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return dims.dim_customers(src.read_customers(spark, folder))
+    return _wh(spark, folder).dim_customers
 
 
 def account_ownership(spark: SparkSession, folder: str) -> DataFrame:
-    return dims.account_ownership(src.read_customers(spark, folder))
+    return _wh(spark, folder).ownership
 
 
 def dim_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    return dims.dim_accounts(src.read_customers(spark, folder), src.read_accounts(spark, folder))
+    return _wh(spark, folder).dim_accounts
 
 
 def fact_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -225,7 +283,7 @@ def trade_sample_by_symbol(spark: SparkSession, folder: str) -> DataFrame:
 
 def warehouse_partitioned_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write the fact partitioned by trade year and month; rows per partition."""
-    target = f"{warehouse_root(spark)}/fact_by_month"
+    target = f"{warehouse_folder(spark, folder)}/fact_by_month"
     fact = _wh(spark, folder).fact_transactions
     (
         fact.withColumn("year", F.year("transaction_date"))
@@ -268,8 +326,7 @@ def warehouse_report(spark: SparkSession, folder: str) -> DataFrame:
 
     One row per answer row: the question's name and the row as JSON text.
     """
-    written = whs.refresh_warehouse(spark, folder, warehouse_root(spark))
-    tables = SimpleNamespace(**written)
+    tables = SimpleNamespace(**refresh(spark, folder))
     result = None
     for label, question in REPORT_QUESTIONS:
         part = _as_answers(label, question(tables))
@@ -437,11 +494,7 @@ def feed_trade_append(spark: SparkSession, folder: str) -> DataFrame:
 
     base = scratch_root(spark, "feed-trades")
     run_trade_staging(
-        spark,
-        feed_source(folder),
-        f"{base}/staging",
-        f"{base}/checkpoint",
-        quarantine=f"{base}/quarantine",
+        spark, feed_source(folder), f"{base}/staging", f"{base}/quarantine", f"{base}/checkpoint"
     )
     return staged_feed_trades(spark.read.parquet(f"{base}/staging"))
 

@@ -15,25 +15,53 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_WIDTH = 1 << 14
+# Aim for about this many rows per bucket, and at least a few buckets per core.
+ROWS_PER_BUCKET = 2_000_000
+BUCKETS_PER_CORE = 2
+
+
+def bucket_width(df: DataFrame, lead: str) -> int:
+    """Width of the leading-column ranges so that buckets are many and bounded.
+
+    One aggregate over the leading column (min, max, count) sizes the buckets:
+    at least ``BUCKETS_PER_CORE`` per core, and about ``ROWS_PER_BUCKET`` rows
+    each on large inputs.
+    """
+    stats = df.agg(
+        F.min(lead).alias("lo"), F.max(lead).alias("hi"), F.count(F.lit(1)).alias("n")
+    ).first()
+    if stats is None or stats["n"] == 0 or stats["lo"] is None:
+        return 1
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    buckets = max(cores * BUCKETS_PER_CORE, -(-stats["n"] // ROWS_PER_BUCKET))
+    span = int(stats["hi"]) - int(stats["lo"]) + 1
+    return max(1, -(-span // buckets))
 
 
 def number_in_order(
     df: DataFrame,
     order_cols: list[str],
     id_col: str,
-    width: int = DEFAULT_WIDTH,
+    width: int | None = None,
 ) -> DataFrame:
     """Add ``id_col`` numbering the rows 1, 2, ... in ``order_cols`` order.
 
     The first order column must be an integer whose values repeat only a bounded
     number of times (a document sequence number, for instance). The order must be
-    total for the keys to be deterministic.
+    total for the keys to be deterministic. ``width`` defaults to
+    :func:`bucket_width` of the input.
     """
     lead = order_cols[0]
+    if width is None:
+        width = bucket_width(df, lead)
     bucketed = df.withColumn("_bucket", F.floor(F.col(lead) / F.lit(width)))
-    counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
+    within = Window.partitionBy("_bucket").orderBy(*[F.col(c) for c in order_cols])
+    numbered = bucketed.withColumn("_rn", F.row_number().over(within))
+    # Bucket sizes come from a separate aggregate: it re-reads only the leading
+    # column and shuffles one partial count per bucket and task, which is far
+    # cheaper than a second shuffle of whole rows.
+    sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select(
         "_bucket",
         F.coalesce(
             F.sum("_n").over(
@@ -42,8 +70,6 @@ def number_in_order(
             F.lit(0),
         ).alias("_offset"),
     )
-    within = Window.partitionBy("_bucket").orderBy(*[F.col(c) for c in order_cols])
-    numbered = bucketed.withColumn("_rn", F.row_number().over(within))
     return (
         numbered.join(offsets, "_bucket")
         .withColumn(id_col, (F.col("_offset") + F.col("_rn")).cast("bigint"))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradelake.functions.parsing import date_key
+from tradelake.operators.ordering import number_sorted_names
 from tradelake.plans import dimensions as dims
 from tradelake.plans.facts import fact_from_resolved, resolved_trades
 from tradelake.sources.collections import Collections, read_collections, source_presence
@@ -179,42 +182,107 @@ def check_sources(spark: SparkSession, folder: str) -> None:
         raise RefreshError(f"source collections missing or empty: {', '.join(sorted(missing))}")
 
 
-def refresh_warehouse(spark: SparkSession, folder: str, root: str) -> dict[str, DataFrame]:
+def staged_dimensions(staged: DataFrame) -> dict[str, DataFrame]:
+    """Dates, symbols and trade types derived from the staged trades of a load."""
+    dates = (
+        staged.where(F.col("trade_ts").isNotNull())
+        .select(F.to_date("trade_ts").alias("full_date"))
+        .distinct()
+        .select(
+            date_key("full_date").alias("id_date"),
+            "full_date",
+            F.year("full_date").alias("year"),
+            F.month("full_date").alias("month"),
+            F.dayofmonth("full_date").alias("day"),
+        )
+    )
+    symbols = number_sorted_names(
+        staged.select(F.col("symbol").alias("name_symbol")), "name_symbol", "id_symbol"
+    )
+    types = number_sorted_names(
+        staged.select(F.col("transaction_code").alias("name_type_transaction")),
+        "name_type_transaction",
+        "id_type_transaction",
+    )
+    return {"dim_dates": dates, "dim_symbol": symbols, "dim_type_transactions": types}
+
+
+STAGED_TRADE_COLUMNS = [
+    "doc_seq",
+    "pos",
+    "account_id",
+    "account_key",
+    "owner_id",
+    "trade_ts",
+    "amount",
+    "price",
+    "total",
+    "transaction_code",
+    "symbol",
+    "reason",
+]
+
+
+def refresh_warehouse(
+    spark: SparkSession, folder: str, root: str, timings: dict[str, float] | None = None
+) -> dict[str, DataFrame]:
     """Build the warehouse from the collections in ``folder`` and replace it under ``root``.
 
     Sources are checked first, so a missing or empty collection replaces
-    nothing. Dimensions are written before the fact, and the fact is built from
-    the written dimensions, which cuts the lineage and shares one computation of
-    each dimension. The quarantine and the load audit are written next to the
+    nothing. Customers and accounts are resolved and written first; then the
+    trade buckets are unnested, parsed and resolved against the written
+    accounts exactly once, into a staged table from which the date, symbol and
+    type dimensions, the fact and the trade rejects are all derived. Writing
+    each table and reading it back cuts the lineage, so no step recomputes an
+    earlier one. The quarantine and the load audit are written next to the
     tables. Foreign keys are checked on the written tables; any orphan fails the
     refresh. Every table is written in overwrite mode, so reruns never
-    accumulate rows.
+    accumulate rows. ``timings``, when given, receives the seconds each step
+    took.
     """
+    clock = time.perf_counter()
     check_sources(spark, folder)
-    wh = load_warehouse(spark, folder)
+    if timings is not None:
+        timings["check_sources"] = time.perf_counter() - clock
+    collections = read_collections(spark, folder)
     root = root.rstrip("/")
 
     def write(df: DataFrame, name: str) -> DataFrame:
+        started = time.perf_counter()
         df.write.mode("overwrite").parquet(f"{root}/{name}")
+        if timings is not None:
+            timings[name] = time.perf_counter() - started
         return spark.read.parquet(f"{root}/{name}")
 
     written: dict[str, DataFrame] = {}
-    for name in ["dim_dates", "dim_symbol", "dim_type_transactions", "dim_customers"]:
-        written[name] = write(wh.table(name), name)
-    ownership = write(wh.ownership, "_account_ownership")
+    customers_with_seq = write(
+        dims.dim_customers_with_seq(collections.customers), "_customers_with_seq"
+    )
+    written["dim_customers"] = customers_with_seq.select(*dims.CUSTOMER_COLUMNS)
+    ownership = write(dims.account_ownership(collections.customers), "account_ownership")
     written["dim_accounts"] = write(
-        dims.dim_accounts_from(wh.collections.accounts, ownership, written["dim_customers"]),
+        dims.dim_accounts_from(collections.accounts, ownership, written["dim_customers"]),
         "dim_accounts",
     )
-    resolved = resolved_trades(
-        wh.collections.buckets, dims.account_key_map(written["dim_accounts"])
+    staged = write(
+        resolved_trades(collections.buckets, dims.account_key_map(written["dim_accounts"])).select(
+            *STAGED_TRADE_COLUMNS
+        ),
+        "_staged_trades",
     )
+    for name, df in staged_dimensions(staged).items():
+        written[name] = write(df, name)
+    written["dim_customers"] = write(written["dim_customers"], "dim_customers")
     written["fact_transactions"] = write(
-        fact_from_resolved(resolved, written["dim_symbol"], written["dim_type_transactions"]),
+        fact_from_resolved(staged, written["dim_symbol"], written["dim_type_transactions"]),
         "fact_transactions",
     )
-    rejected = write(quarantine(wh), "quarantine")
-    write(load_audit(wh, written, rejected), "load_audit")
+    stored = StoredWarehouse(
+        root=root, source_folder=folder, ownership=ownership,
+        customers_with_seq=customers_with_seq, staged_trades=staged, **written,
+    )
+    rejected = write(quarantine(stored), "quarantine")
+    write(load_audit(stored, written, rejected), "load_audit")
     orphans = foreign_key_orphans(written).where(F.col("n_orphans") > 0).collect()
     if orphans:
         detail = ", ".join(f"{r['constraint_name']}={r['n_orphans']}" for r in orphans)
@@ -222,6 +290,54 @@ def refresh_warehouse(spark: SparkSession, folder: str, root: str) -> dict[str,
     return written
 
 
+@dataclass(frozen=True)
+class StoredWarehouse:
+    """Warehouse tables read back from a refresh's output folder."""
+
+    root: str
+    dim_dates: DataFrame
+    dim_symbol: DataFrame
+    dim_type_transactions: DataFrame
+    dim_customers: DataFrame
+    dim_accounts: DataFrame
+    fact_transactions: DataFrame
+    ownership: DataFrame
+    customers_with_seq: DataFrame
+    staged_trades: DataFrame
+    source_folder: str
+
+    def table(self, name: str) -> DataFrame:
+        return getattr(self, name)
+
+    @property
+    def collections(self) -> Collections:
+        return read_collections(self.fact_transactions.sparkSession, self.source_folder)
+
+    @property
+    def resolved_trades(self) -> DataFrame:
+        return self.staged_trades
+
+    def stored(self, name: str) -> DataFrame:
+        return self.fact_transactions.sparkSession.read.parquet(f"{self.root}/{name}")
+
+
+def open_warehouse(spark: SparkSession, folder: str, root: str) -> StoredWarehouse:
+    """The warehouse last refreshed into ``root`` from the collections in ``folder``."""
+    root = root.rstrip("/")
+
+    def read(name: str) -> DataFrame:
+        return spark.read.parquet(f"{root}/{name}")
+
+    return StoredWarehouse(
+        root=root,
+        source_folder=folder,
+        ownership=read("account_ownership"),
+        customers_with_seq=read("_customers_with_seq"),
+        staged_trades=read("_staged_trades"),
+        **{name: read(name) for name in TABLES},
+    )
+
+
 def read_warehouse(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     root = root.rstrip("/")
     return {name: spark.read.parquet(f"{root}/{name}") for name in TABLES}

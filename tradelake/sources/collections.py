@@ -27,7 +27,22 @@ def table_path(folder: str, table: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, table: str, schema) -> DataFrame:
     """Read one Parquet table with a declared schema (never inferred)."""
-    return spark.read.schema(schema).parquet(table_path(folder, table))
+    return spread(spark.read.schema(schema).parquet(table_path(folder, table)))
+
+
+def spread(df: DataFrame, key: str = "doc_seq") -> DataFrame:
+    """Give a table read as fewer splits than the cluster has cores more partitions.
+
+    A small collection stored as one file is read as one split, which would run
+    every later narrow step (unnesting, parsing) in a single task. Large inputs
+    already have more splits than cores and are returned unchanged, so this never
+    adds a shuffle at scale.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    column = key if key in df.columns else df.columns[0]
+    return df.repartition(parallelism, column)
 
 
 def try_read_table(spark: SparkSession, folder: str, table: str, schema) -> DataFrame | None:

@@ -5,7 +5,7 @@ their progress in a checkpoint folder, so a stopped job resumes exactly where it
 left off: files already committed are not read again and state is restored.
 
 * :func:`run_trade_staging` appends the trades of usable transaction rows to a
-  staging table (file sink, exactly once). Repeated deliveries all land in the
+  staging table, one folder per micro-batch written idempotently (exactly once). Repeated deliveries all land in the
   staging table with their content hash; :func:`staged_feed_trades` reduces them
   to the earliest delivery when the table is read, so the result does not depend
   on the order or the batches in which repeats arrive.
@@ -73,47 +73,56 @@ def _stream_trades(usable: DataFrame) -> DataFrame:
     )
 
 
+def _usable_transactions(rows: DataFrame) -> DataFrame:
+    return rows.where(
+        (F.col("collection") == "transactions") & (F.col("status") == STATUS_OK)
+    ).select("feed_seq", "received_at", "op", "body", _content_hash().alias("content_hash"))
+
+
+def stage_feed_batch(batch: DataFrame, batch_id: int, staging: str, quarantine: str) -> None:
+    """Write one micro-batch: its trades to ``staging``, unusable rows to ``quarantine``.
+
+    Each batch goes to its own ``batch_id=<n>`` folder in overwrite mode. A
+    batch that is replayed after a failure reads the same input files and
+    overwrites its own folder, so the tables hold every row exactly once.
+    """
+    rows = batch.withColumn("status", feed_status(F.col("collection"), F.col("body"))).persist()
+    try:
+        _stream_trades(_usable_transactions(rows)).write.mode("overwrite").parquet(
+            f"{staging}/batch_id={batch_id}"
+        )
+        rows.where(F.col("status") != STATUS_OK).write.mode("overwrite").parquet(
+            f"{quarantine}/batch_id={batch_id}"
+        )
+    finally:
+        rows.unpersist()
+
+
 def run_trade_staging(
     spark: SparkSession,
     source: str,
     staging: str,
+    quarantine: str,
     checkpoint: str,
     max_files: int | None = None,
-    quarantine: str | None = None,
 ) -> None:
-    """Append trades of newly arrived feed files to ``staging``; stop when caught up.
+    """Stage the trades of newly arrived feed files; stop when caught up.
 
     Uses the ``availableNow`` trigger: every run processes all files not yet
     committed in ``checkpoint`` and stops. Interrupted runs resume from the
-    checkpoint without losing or repeating rows.
+    checkpoint without losing or repeating rows. Unusable rows are written, with
+    their raw body and status, to ``quarantine``.
     """
     stream = feed_stream(spark, source, max_files)
-    rows = _stream_trades(
-        stream.where(
-            (F.col("collection") == "transactions")
-            & (feed_status(F.col("collection"), F.col("body")) == STATUS_OK)
-        ).select("feed_seq", "received_at", "op", "body", _content_hash().alias("content_hash"))
-    )
     query = (
-        rows.writeStream.format("parquet")
-        .option("path", staging)
+        stream.writeStream.foreachBatch(
+            lambda batch, batch_id: stage_feed_batch(batch, batch_id, staging, quarantine)
+        )
         .option("checkpointLocation", f"{checkpoint}/trades")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    if quarantine:
-        bad = stream.withColumn("status", feed_status(F.col("collection"), F.col("body"))).where(
-            F.col("status") != STATUS_OK
-        )
-        q2 = (
-            bad.writeStream.format("parquet")
-            .option("path", quarantine)
-            .option("checkpointLocation", f"{checkpoint}/quarantine")
-            .trigger(availableNow=True)
-            .start()
-        )
-        q2.awaitTermination()
 
 
 STAGED_COLUMNS = [
