@@ -202,3 +202,25 @@ def test_extended_json_dates(spark):
             want = want + ".000000"
         assert text == want, raw
         assert (replay.parse_date(raw) is None) == (want is None), raw
+
+
+def test_extend_fact_appends_feed_trades_once(spark, odd_dir):
+    from tradelake.plans.stores import extend_fact
+    from tradelake.sources import collections as src
+
+    root = tempfile.mkdtemp(prefix="tradelake-extend-")
+    whs.refresh_warehouse(spark, odd_dir, root)
+    before = spark.read.parquet(f"{root}/fact_transactions").count()
+    feed = src.read_feed(spark, odd_dir)
+    counts = extend_fact(spark, root, feed)
+    increment = jobs.feed_fact_increment(spark, odd_dir)
+    assert counts["fact_transactions"] == increment.count()
+    fact = spark.read.parquet(f"{root}/fact_transactions")
+    ids = [r[0] for r in fact.select("id_transaction").collect()]
+    assert len(ids) == before + counts["fact_transactions"] == len(set(ids)) == max(ids)
+    tables = whs.read_warehouse(spark, root)
+    assert {r["n_orphans"] for r in whs.foreign_key_orphans(tables).collect()} == {0}
+    symbols = {r[0] for r in tables["dim_symbol"].select("name_symbol").collect()}
+    assert {r[0] for r in increment.where(F.col("symbol").isNotNull()).select("symbol").collect()} <= symbols
+    assert extend_fact(spark, root, feed) == {}
+    assert spark.read.parquet(f"{root}/fact_transactions").count() == len(ids)

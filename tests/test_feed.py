@@ -279,3 +279,53 @@ def test_streaming_symbol_day_volume_matches_batch(spark, made_up_tables):
         n, s = want.get(key, (0, 0.0))
         want[key] = (n + 1, s + t[4])
     assert got == sorted((d, sym, n, s) for (d, sym), (n, s) in want.items())
+
+
+def _split_feed(spark, folder):
+    feed = spark.read.parquet(os.path.join(folder, "doc_feed.parquet"))
+    return feed.where(F.col("feed_seq") <= 9), feed.where(F.col("feed_seq") > 9), feed
+
+
+def test_account_store_merges_incrementally(spark, made_up_tables):
+    from tradelake.plans.stores import AccountStore
+
+    first, second, whole = _split_feed(spark, made_up_tables)
+    store = AccountStore(spark, tempfile.mkdtemp(prefix="tradelake-acct-store-"), buckets=4)
+    store.initialize(spark.read.parquet(os.path.join(made_up_tables, "account_docs.parquet")))
+    # The second half first: late events still land in the right place.
+    assert store.merge(second) > 0
+    store.merge(first)
+    want = rows_of_spark(feedplans.account_upsert(
+        spark.read.parquet(os.path.join(made_up_tables, "account_docs.parquet")), whole))
+    assert rows_of_spark(store.current()) == want
+    assert store.merge(whole) == 0
+    assert rows_of_spark(store.current()) == want
+
+
+def test_customer_store_merges_incrementally(spark, made_up_tables):
+    from tradelake.plans.stores import CustomerStore
+
+    first, second, whole = _split_feed(spark, made_up_tables)
+    store = CustomerStore(spark, tempfile.mkdtemp(prefix="tradelake-cust-store-"), buckets=4)
+    store.initialize(dims.dim_customers(src.read_customers(spark, made_up_tables)))
+    store.merge(first)
+    store.merge(second)
+    want = rows_of_spark(feedplans.customer_upsert(
+        dims.dim_customers(src.read_customers(spark, made_up_tables)), whole))
+    assert rows_of_spark(store.current()) == want
+    assert store.merge(whole) == 0
+    assert rows_of_spark(store.current()) == want
+
+
+def test_tier_history_store_appends_versions(spark, made_up_tables):
+    from tradelake.plans.stores import TierHistoryStore
+
+    first, second, whole = _split_feed(spark, made_up_tables)
+    store = TierHistoryStore(spark, tempfile.mkdtemp(prefix="tradelake-tier-store-"), buckets=4)
+    store.initialize(dims.dim_customers(src.read_customers(spark, made_up_tables)))
+    store.merge(second)
+    store.merge(first)
+    want = rows_of_spark(feedplans.customer_tier_history(
+        dims.dim_customers(src.read_customers(spark, made_up_tables)), whole))
+    assert rows_of_spark(store.current()) == want
+    assert store.merge(whole) == 0

@@ -22,6 +22,7 @@ from tradelake.plans import analytics, feed, profiles
 from tradelake.plans import dimensions as dims
 from tradelake.plans import warehouse as whs
 from tradelake.plans.staging import normalize_trades as _normalize
+from tradelake.plans.stores import AccountStore, CustomerStore, TierHistoryStore
 from tradelake.session import scratch_root, warehouse_root
 from tradelake.sources import collections as src
 
@@ -467,20 +468,34 @@ def feed_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return feed.feed_dedup(src.read_feed(spark, folder))
 
 
+def _store_folder(spark: SparkSession, folder: str, name: str) -> str:
+    """A store kept next to the warehouse of ``folder``, one per input snapshot."""
+    digest = hashlib.sha1(repr(_input_signature(folder)).encode("utf-8")).hexdigest()[:10]
+    return f"{warehouse_folder(spark, folder)}/{name}-{digest}"
+
+
 def account_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    return feed.account_upsert(src.read_accounts(spark, folder), src.read_feed(spark, folder))
+    """Merge the feed's account documents into the stored accounts and return them."""
+    store = AccountStore(spark, _store_folder(spark, folder, "account_store"))
+    store.initialize(src.read_accounts(spark, folder))
+    store.merge(src.read_feed(spark, folder))
+    return store.current()
 
 
 def customer_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    return feed.customer_upsert(
-        dims.dim_customers(src.read_customers(spark, folder)), src.read_feed(spark, folder)
-    )
+    """Merge the feed's customer documents into the stored customer dimension."""
+    store = CustomerStore(spark, _store_folder(spark, folder, "customer_store"))
+    store.initialize(dims.dim_customers(src.read_customers(spark, folder)))
+    store.merge(src.read_feed(spark, folder))
+    return store.current()
 
 
 def customer_tier_history(spark: SparkSession, folder: str) -> DataFrame:
-    return feed.customer_tier_history(
-        dims.dim_customers(src.read_customers(spark, folder)), src.read_feed(spark, folder)
-    )
+    """Extend the stored tier history with the feed's customer events."""
+    store = TierHistoryStore(spark, _store_folder(spark, folder, "tier_history"))
+    store.initialize(dims.dim_customers(src.read_customers(spark, folder)))
+    store.merge(src.read_feed(spark, folder))
+    return store.current()
 
 
 def feed_source(folder: str) -> str:

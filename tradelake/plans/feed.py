@@ -465,7 +465,12 @@ def customer_upsert(customers_dim: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def customer_tier_history(customers_dim: DataFrame, feed: DataFrame) -> DataFrame:
-    """Dated versions of each customer's current tier as feed events arrive.
+    """Dated versions of each customer's current tier as feed events arrive."""
+    return customer_tier_history_from_events(customers_dim, customer_events(feed))
+
+
+def customer_tier_history_from_events(customers_dim: DataFrame, events: DataFrame | None) -> DataFrame:
+    """Tier versions from starting documents and usable customer events.
 
     The presence of a key after an event is known from the event alone (delete
     leaves it absent, insert and replace leave it present). The document that
@@ -481,11 +486,12 @@ def customer_tier_history(customers_dim: DataFrame, feed: DataFrame) -> DataFram
         F.lit("base").alias("op"),
         "tier",
     )
-    ev = customer_events(feed).select(
-        "customer_natural_key", "received_at", "feed_seq", "op", "tier"
-    )
     # The base row sorts first: NULL received_at sorts before any arrival.
-    rows = base.unionByName(ev)
+    rows = base
+    if events is not None:
+        rows = rows.unionByName(
+            events.select("customer_natural_key", "received_at", "feed_seq", "op", "tier")
+        )
     w = Window.partitionBy("customer_natural_key").orderBy(
         F.col("received_at").asc_nulls_first(), "feed_seq"
     )
