@@ -6,8 +6,6 @@ codegen and never leave the JVM.
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,7 +28,8 @@ MAX_MILLIS = 253402300799999
 
 
 def _epoch() -> Column:
-    return F.lit(datetime(1970, 1, 1)).cast("timestamp_ntz")
+    # A typed literal: a Python datetime would pass through the session time zone.
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 
 def _col(c) -> Column:
