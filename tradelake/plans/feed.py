@@ -5,13 +5,13 @@ exactly one complete JSON object in its collection's shape. Repeated deliveries
 of the same (collection, op, body) count once, at their earliest
 (received_at, feed_seq). Merges are expressed as per-key aggregates over events
 ordered by (received_at, feed_seq), so they are independent of how the feed is
-split into batches and never need one task to replay a whole key's history,
-except for the tier history, which is a per-key window over feed events.
+split into batches and never need one task to replay a whole key's history;
+the tier history, which needs ordered scans per key, runs them in time chunks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.functions.customers import (
@@ -21,6 +21,7 @@ from tradelake.functions.customers import (
     is_valid_customer,
 )
 from tradelake.functions.parsing import decimal_number, extended_json_timestamp, json_limit
+from tradelake.operators.scans import scan_in_chunks, time_chunks
 from tradelake.sources import schemas
 
 INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
@@ -475,12 +476,17 @@ def customer_tier_history_from_events(customers_dim: DataFrame, events: DataFram
     The presence of a key after an event is known from the event alone (delete
     leaves it absent, insert and replace leave it present). The document that
     defines the tier is the latest replace, or an insert that found the key
-    absent; a running ``last(..., ignorenulls)`` per key carries it forward. A
-    version starts whenever presence or tier changes into a present state and
-    ends at the next change.
+    absent; the last such document before an event carries forward. A version
+    starts whenever presence or tier changes into a present state and ends at
+    the next change.
+
+    Every step is an ordered scan per key. They run as chunked scans over time
+    ranges of arrival (:mod:`tradelake.operators.scans`), so a customer holding
+    most feed events is still spread over many tasks.
     """
+    key = "customer_natural_key"
     base = customers_dim.select(
-        "customer_natural_key",
+        key,
         F.lit(None).cast("timestamp_ntz").alias("received_at"),
         F.lit(-1).cast("bigint").alias("feed_seq"),
         F.lit("base").alias("op"),
@@ -489,44 +495,46 @@ def customer_tier_history_from_events(customers_dim: DataFrame, events: DataFram
     # The base row sorts first: NULL received_at sorts before any arrival.
     rows = base
     if events is not None:
-        rows = rows.unionByName(
-            events.select("customer_natural_key", "received_at", "feed_seq", "op", "tier")
-        )
-    w = Window.partitionBy("customer_natural_key").orderBy(
-        F.col("received_at").asc_nulls_first(), "feed_seq"
+        rows = rows.unionByName(events.select(key, "received_at", "feed_seq", "op", "tier"))
+    rows = time_chunks(rows, "received_at", "_chunk")
+    order = [F.col("received_at").asc_nulls_first(), F.col("feed_seq")]
+    order_struct = F.struct("received_at", "feed_seq")
+
+    def scan(df: DataFrame, **scans) -> DataFrame:
+        return scan_in_chunks(df, [key], "_chunk", order, order_struct, **scans)
+
+    rows = rows.withColumn("present", F.col("op") != "delete")
+    rows = scan(rows, lags=[("present", "present_before")]).withColumn(
+        "present_before", F.coalesce("present_before", F.lit(False))
     )
-    running = w.rowsBetween(Window.unboundedPreceding, 0)
-    present_after = F.col("op") != "delete"
-    rows = rows.withColumn("present", present_after)
-    rows = rows.withColumn("present_before", F.coalesce(F.lag("present").over(w), F.lit(False)))
     defining = (F.col("op").isin("base", "replace")) | (
         (F.col("op") == "insert") & ~F.col("present_before")
     )
-    rows = rows.withColumn(
-        "defined", F.last(F.when(defining, F.struct("tier")), ignorenulls=True).over(running)
-    )
-    rows = rows.withColumn(
-        "state_tier", F.when(F.col("present"), F.col("defined.tier"))
-    )
-    prev_present = F.col("present_before")
-    prev_tier = F.lag("state_tier").over(w)
-    changed = (F.col("present") != prev_present) | (
-        F.col("present") & prev_present & ~F.col("state_tier").eqNullSafe(prev_tier)
-    )
-    changes = rows.withColumn("changed", changed).where(F.col("changed"))
-    cw = Window.partitionBy("customer_natural_key").orderBy(
-        F.col("received_at").asc_nulls_first(), "feed_seq"
-    )
-    changes = changes.withColumn("next_change", F.lead("received_at").over(cw)).withColumn(
-        "version",
-        F.sum(F.when(F.col("present"), 1).otherwise(0)).over(
-            cw.rowsBetween(Window.unboundedPreceding, 0)
-        ).cast("int"),
+    rows = rows.withColumn("defining", F.when(defining, F.struct("tier")))
+    rows = scan(rows, last_before=[("defining", "defined_before")])
+    defined = F.coalesce(F.col("defining"), F.col("defined_before"))
+    state_tier = F.when(F.col("present"), defined["tier"])
+    # The previous event's tier: the document defined before this event, if the
+    # key was present then.
+    prev_tier = F.when(F.col("present_before"), F.col("defined_before.tier"))
+    changed = (F.col("present") != F.col("present_before")) | (
+        F.col("present") & F.col("present_before") & ~state_tier.eqNullSafe(prev_tier)
+    )
+    changes = (
+        rows.where(changed)
+        .withColumn("state_tier", state_tier)
+        .withColumn("opens", F.col("present").cast("int"))
+        .select(key, "_chunk", "received_at", "feed_seq", "present", "state_tier", "opens")
+    )
+    changes = scan(
+        changes,
+        leads=[("received_at", "next_change")],
+        running_sums=[("opens", "version")],
     )
     opens = changes.where(F.col("present"))
     return opens.select(
-        "customer_natural_key",
-        "version",
+        key,
+        F.col("version").cast("int").alias("version"),
         F.col("state_tier").alias("tier"),
         F.col("received_at").alias("valid_from"),
         F.col("next_change").alias("valid_to"),
