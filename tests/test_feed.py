@@ -329,3 +329,24 @@ def test_tier_history_store_appends_versions(spark, made_up_tables):
         dims.dim_customers(src.read_customers(spark, made_up_tables)), whole))
     assert rows_of_spark(store.current()) == want
     assert store.merge(whole) == 0
+
+
+def test_tier_history_without_events_equals_the_scans(spark, made_up_tables):
+    from tradelake.plans.stores import TierHistoryStore
+
+    customers = dims.dim_customers(src.read_customers(spark, made_up_tables))
+    no_events = feedplans.customer_events(
+        spark.read.parquet(os.path.join(made_up_tables, "doc_feed.parquet")).where(F.lit(False))
+    )
+    scanned = rows_of_spark(feedplans.customer_tier_history_from_events(customers, no_events))
+    direct = feedplans.customer_tier_history_from_events(customers, None)
+    assert rows_of_spark(direct) == scanned
+    assert len(scanned) == customers.count()
+    store = TierHistoryStore(spark, tempfile.mkdtemp(prefix="tradelake-tier-init-"), buckets=4)
+    store.initialize(customers)
+    assert rows_of_spark(store.current()) == scanned
+    # Parquet reads every column back as nullable; names and types must agree.
+    def shape(df):
+        return [(f.name, f.dataType) for f in df.schema.fields]
+
+    assert shape(store.current()) == shape(direct)

@@ -485,6 +485,17 @@ def customer_tier_history_from_events(customers_dim: DataFrame, events: DataFram
     most feed events is still spread over many tasks.
     """
     key = "customer_natural_key"
+    if events is None:
+        # One starting document per key and no events: each key has a single
+        # open version holding its starting tier, so no scan is needed.
+        return customers_dim.select(
+            key,
+            F.lit(1).alias("version"),
+            "tier",
+            F.lit(None).cast("timestamp_ntz").alias("valid_from"),
+            F.lit(None).cast("timestamp_ntz").alias("valid_to"),
+            F.lit(True).alias("is_current"),
+        )
     base = customers_dim.select(
         key,
         F.lit(None).cast("timestamp_ntz").alias("received_at"),
@@ -493,9 +504,7 @@ def customer_tier_history_from_events(customers_dim: DataFrame, events: DataFram
         "tier",
     )
     # The base row sorts first: NULL received_at sorts before any arrival.
-    rows = base
-    if events is not None:
-        rows = rows.unionByName(events.select(key, "received_at", "feed_seq", "op", "tier"))
+    rows = base.unionByName(events.select(key, "received_at", "feed_seq", "op", "tier"))
     rows = time_chunks(rows, "received_at", "_chunk")
     order = [F.col("received_at").asc_nulls_first(), F.col("feed_seq")]
     order_struct = F.struct("received_at", "feed_seq")

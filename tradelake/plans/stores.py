@@ -37,11 +37,18 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def rewrite_buckets(df: DataFrame, path: str) -> None:
-    """Replace the buckets present in ``df`` under ``path``; others stay."""
-    checkpoint_dir(df.sparkSession)
-    # One task per bucket writes one file per bucket.
-    frozen = df.repartition("bucket").checkpoint()
+def rewrite_buckets(df: DataFrame, path: str, reads_target: bool = True) -> None:
+    """Replace the buckets present in ``df`` under ``path``; others stay.
+
+    When ``df`` reads files under ``path`` (``reads_target``), it is
+    checkpointed first, so the overwrite never deletes files its own plan still
+    reads. Rows are rebalanced by bucket: usually one task and one file per
+    bucket, while AQE splits a bucket holding a hot key over several tasks.
+    """
+    frozen = df.hint("rebalance", "bucket")
+    if reads_target:
+        checkpoint_dir(df.sparkSession)
+        frozen = frozen.checkpoint()
     (
         frozen.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -106,7 +113,9 @@ class AccountStore:
     def initialize(self, accounts: DataFrame) -> None:
         """Start the store from the account documents, if it does not exist yet."""
         if _read(self.spark, self.state_path) is None:
-            rewrite_buckets(self._docs(feed.base_account_state(accounts)), self.state_path)
+            rewrite_buckets(
+                self._docs(feed.base_account_state(accounts)), self.state_path, reads_target=False
+            )
 
     def merge(self, feed_rows: DataFrame) -> int:
         """Merge the usable account events of ``feed_rows``; returns events applied."""
@@ -162,7 +171,9 @@ class CustomerStore:
     def initialize(self, customers_dim: DataFrame) -> None:
         if _read(self.spark, self.base_path) is None:
             rewrite_buckets(
-                self._bucketed(customers_dim.select(*feed.CUSTOMER_STATE_COLUMNS)), self.base_path
+                self._bucketed(customers_dim.select(*feed.CUSTOMER_STATE_COLUMNS)),
+                self.base_path,
+                reads_target=False,
             )
 
     @staticmethod
@@ -228,11 +239,12 @@ class TierHistoryStore:
     def initialize(self, customers_dim: DataFrame) -> None:
         if _read(self.spark, self._p("base")) is None:
             base = self._bucketed(customers_dim.select(*feed.CUSTOMER_STATE_COLUMNS))
-            rewrite_buckets(base, self._p("base"))
-            history = feed.customer_tier_history_from_events(
-                customers_dim.select(*feed.CUSTOMER_STATE_COLUMNS), None
-            )
-            rewrite_buckets(self._bucketed(history), self._p("history"))
+            rewrite_buckets(base, self._p("base"), reads_target=False)
+            # The history starts from the written base, so the customer
+            # dimension is computed once.
+            written = self.spark.read.parquet(self._p("base")).drop("bucket")
+            history = feed.customer_tier_history_from_events(written, None)
+            rewrite_buckets(self._bucketed(history), self._p("history"), reads_target=False)
 
     def merge(self, feed_rows: DataFrame) -> int:
         events = new_events(self.spark, self._p("applied"), feed.customer_events(feed_rows))
@@ -246,8 +258,10 @@ class TierHistoryStore:
         all_events = all_events.checkpoint()
         base = self.spark.read.parquet(self._p("base")).join(touched, "bucket", "left_semi")
         history = feed.customer_tier_history_from_events(base.drop("bucket"), all_events.drop("bucket"))
-        rewrite_buckets(self._bucketed(history), self._p("history"))
-        rewrite_buckets(all_events, self._p("events"))
+        # The history is computed from the base and the checkpointed events,
+        # never from the files being replaced.
+        rewrite_buckets(self._bucketed(history), self._p("history"), reads_target=False)
+        rewrite_buckets(all_events, self._p("events"), reads_target=False)
         record_applied(events, self._p("applied"))
         return n
 
