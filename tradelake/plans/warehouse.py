@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -254,36 +255,46 @@ def refresh_warehouse(
             timings[name] = time.perf_counter() - started
         return spark.read.parquet(f"{root}/{name}")
 
-    written: dict[str, DataFrame] = {}
-    customers_with_seq = write(
-        dims.dim_customers_with_seq(collections.customers), "_customers_with_seq"
-    )
-    written["dim_customers"] = customers_with_seq.select(*dims.CUSTOMER_COLUMNS)
-    ownership = write(dims.account_ownership(collections.customers), "account_ownership")
-    written["dim_accounts"] = write(
-        dims.dim_accounts_from(collections.accounts, ownership, written["dim_customers"]),
-        "dim_accounts",
-    )
-    staged = write(
-        resolved_trades(collections.buckets, dims.account_key_map(written["dim_accounts"])).select(
-            *STAGED_TRADE_COLUMNS
-        ),
-        "_staged_trades",
-    )
-    for name, df in staged_dimensions(staged).items():
-        written[name] = write(df, name)
-    written["dim_customers"] = write(written["dim_customers"], "dim_customers")
-    written["fact_transactions"] = write(
-        fact_from_resolved(staged, written["dim_symbol"], written["dim_type_transactions"]),
-        "fact_transactions",
-    )
-    stored = StoredWarehouse(
-        root=root, source_folder=folder, ownership=ownership,
-        customers_with_seq=customers_with_seq, staged_trades=staged, **written,
-    )
-    rejected = write(quarantine(stored), "quarantine")
-    write(load_audit(stored, written, rejected), "load_audit")
-    orphans = foreign_key_orphans(written).where(F.col("n_orphans") > 0).collect()
+    with ThreadPoolExecutor(max_workers=4) as pool:
+
+        def together(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+            # Independent tables are written as concurrent Spark jobs, so small
+            # steps share the cluster instead of leaving it idle in turn.
+            futures = {name: pool.submit(write, df, name) for name, df in frames.items()}
+            return {name: future.result() for name, future in futures.items()}
+
+        written: dict[str, DataFrame] = {}
+        first = together({
+            "_customers_with_seq": dims.dim_customers_with_seq(collections.customers),
+            "account_ownership": dims.account_ownership(collections.customers),
+        })
+        customers_with_seq, ownership = first["_customers_with_seq"], first["account_ownership"]
+        customers_dim = customers_with_seq.select(*dims.CUSTOMER_COLUMNS)
+        written["dim_accounts"] = write(
+            dims.dim_accounts_from(collections.accounts, ownership, customers_dim),
+            "dim_accounts",
+        )
+        staged = write(
+            resolved_trades(
+                collections.buckets, dims.account_key_map(written["dim_accounts"])
+            ).select(*STAGED_TRADE_COLUMNS),
+            "_staged_trades",
+        )
+        written.update(together({**staged_dimensions(staged), "dim_customers": customers_dim}))
+        written["fact_transactions"] = write(
+            fact_from_resolved(staged, written["dim_symbol"], written["dim_type_transactions"]),
+            "fact_transactions",
+        )
+        stored = StoredWarehouse(
+            root=root, source_folder=folder, ownership=ownership,
+            customers_with_seq=customers_with_seq, staged_trades=staged, **written,
+        )
+        checked = pool.submit(
+            lambda: foreign_key_orphans(written).where(F.col("n_orphans") > 0).collect()
+        )
+        rejected = write(quarantine(stored), "quarantine")
+        write(load_audit(stored, written, rejected), "load_audit")
+        orphans = checked.result()
     if orphans:
         detail = ", ".join(f"{r['constraint_name']}={r['n_orphans']}" for r in orphans)
         raise RefreshError(f"foreign keys broken: {detail}")
