@@ -173,6 +173,43 @@ def test_tier_classifier_beats_guessing_the_rarest_tier(spark, small_dir):
     assert accuracy >= min(counts.values()) / len(rows)
 
 
+
+def test_tier_classifier_learns_a_tier_that_follows_trading(spark):
+    """Made-up customers whose tier is set by how much they trade: the forest
+    must recover that rule on the held-out customers."""
+    import random
+    from types import SimpleNamespace
+
+    from tradelake.plans.learned import tier_predictions
+
+    rng = random.Random(5)
+    bands = {"Bronze": (1, 4), "Silver": (12, 16), "Gold": (30, 36)}
+    customers, accounts, facts = [], [], []
+    for cid in range(1, 451):
+        tier = ["Bronze", "Silver", "Gold"][cid % 3]
+        customers.append((cid, tier))
+        accounts.append((cid, float(rng.choice([5000, 10000])), ["Stock"]))
+        lo, hi = bands[tier]
+        for _ in range(rng.randint(lo, hi)):
+            amount = float(rng.randint(1, 9000))
+            code = rng.choice(["buy", "sell"])
+            facts.append((cid, code, amount, amount * 1.5, rng.randint(1, 6)))
+    wh = SimpleNamespace(
+        dim_customers=spark.createDataFrame(customers, "id_customer bigint, tier string"),
+        dim_accounts=spark.createDataFrame(
+            accounts, "customer_id bigint, limit_budget double, products array<string>"
+        ),
+        fact_transactions=spark.createDataFrame(
+            facts,
+            "customer_id bigint, transaction_code string, amount double, total double, symbol_id bigint",
+        ),
+    )
+    rows = tier_predictions(wh).collect()
+    assert len(rows) >= 50
+    accuracy = sum(r["correct"] for r in rows) / len(rows)
+    assert accuracy >= 0.9
+
+
 # Date texts and what they must parse to: (raw text, expected or None).
 DATE_CASES = [
     ('{"$date":"2016-08-14T00:00:00.000Z"}', "2016-08-14 00:00:00"),
