@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelake.functions.customers import age_band
+from tradelake.operators.scans import scan_in_chunks, time_chunks
 
 
 def rounded_mean(values: Column) -> Column:
@@ -439,46 +440,23 @@ def running_amount_by_account(wh) -> DataFrame:
     """Cumulative amount per natural account in (transaction_date, id_transaction) order.
 
     A single window per account would put an account holding a third of all
-    trades into one task. Instead each account's trades are cut into calendar
-    days: a small per-(account, day) total table gets a running sum over days
-    (one row per account-day), and the running sum within each (account, day)
-    partition is added to the total of the days before it.
+    trades into one task, and calendar days would still leave a busy day of a
+    busy account in one task. The trades are instead cut into time ranges sized
+    from the data (:func:`tradelake.operators.scans.time_chunks`) and summed as a
+    chunked ordered scan (:func:`tradelake.operators.scans.scan_in_chunks`): a
+    running sum inside each (account, range) plus the totals of the account's
+    earlier ranges.
     """
-    rows = fact_with_accounts(wh).select(
-        "id_transaction",
-        "id_account",
-        "transaction_date",
-        "amount",
-        F.to_date("transaction_date").alias("day"),
-    )
-    per_day = rows.groupBy("id_account", "day").agg(F.sum("amount").alias("day_amount"))
-    before = per_day.select(
-        "id_account",
-        "day",
-        F.coalesce(
-            F.sum("day_amount").over(
-                Window.partitionBy("id_account")
-                .orderBy("day")
-                .rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0.0),
-        ).alias("carried"),
-    )
-    within = (
-        Window.partitionBy("id_account", "day")
-        .orderBy("transaction_date", "id_transaction")
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
-    return (
-        rows.withColumn("in_day", F.sum("amount").over(within))
-        .join(before, ["id_account", "day"])
-        .select(
-            "id_transaction",
-            "id_account",
-            "transaction_date",
-            (F.col("carried") + F.col("in_day")).alias("running_amount"),
-        )
-    )
+    rows = fact_with_accounts(wh).select("id_transaction", "id_account", "transaction_date", "amount")
+    scanned = scan_in_chunks(
+        time_chunks(rows, "transaction_date", "_range"),
+        ["id_account"],
+        "_range",
+        [F.col("transaction_date"), F.col("id_transaction")],
+        F.struct("transaction_date", "id_transaction"),
+        running_sums=[("amount", "running_amount")],
+    )
+    return scanned.select("id_transaction", "id_account", "transaction_date", "running_amount")
 
 
 def approx_amount_percentiles(wh, accuracy: int = 10000) -> DataFrame:
