@@ -96,23 +96,37 @@ def near_duplicate_groups(
     shingle: int = SHINGLE_WORDS,
     max_distance: int = MAX_DISTANCE,
 ) -> DataFrame:
-    """Per row of ``docs`` its id, ``fingerprint`` (long) and ``component_id``.
+    """Per row of ``docs`` its id, ``fingerprint`` (long), ``component_id``, ``class`` and ``version``.
 
     The component is named by the smallest id that links reach, the row's own
-    included. Rows with a null id keep their row and join components, but never
+    included; ``class`` is its smallest fingerprint. ``version`` is the hash of
+    the text. Rows with a null id keep their row and join components, but never
     name one that has another id. Repeated rows are repeated in the result.
     """
-    printed = docs.select(F.col(id_column).alias("id"), fingerprint(text_column, shingle).alias("node")).checkpoint()
+    text = F.col(text_column)
+    printed = docs.select(
+        F.col(id_column).alias("id"), fingerprint(text, shingle).alias("node"), F.xxhash64(text).alias("version")
+    ).checkpoint()
     first = printed.groupBy("node").agg(F.min("id").alias("first_id")).checkpoint()
     labels = linked_components(near_links(first.select("node"), max_distance))
     grouped = first.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     named = grouped.groupBy("label").agg(F.min("first_id").alias("component_id"))
-    classes = grouped.join(named, "label").select("node", "component_id")
+    classes = grouped.join(named, "label").select("node", "component_id", F.col("label").alias("class"))
     return printed.join(classes, "node").select(
-        F.col("id").alias(id_column), F.col("node").alias("fingerprint"), "component_id"
+        F.col("id").alias(id_column), F.col("node").alias("fingerprint"), "component_id", "class", "version"
     )
 
 
+def without_near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """``docs`` with one row of every near-duplicate component, the one with the smallest ``doc_id``."""
+    groups = near_duplicate_groups(docs, shingle=shingle, max_distance=max_distance)
+    chosen = groups.groupBy("class").agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "version")).alias("_kept"))
+    versions = docs.withColumn("_version", F.xxhash64("text"))
+    same = F.col("doc_id").eqNullSafe(F.col("_kept.doc_id")) & (F.col("_version") == F.col("_kept.version"))
+    kept = versions.join(chosen.select("_kept"), same, "left_semi")
+    return kept.dropDuplicates(["doc_id", "_version"]).drop("_version")
+
+
 def near_duplicates_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The fingerprint and near-duplicate component of every document."""
     groups = near_duplicate_groups(spark.read.parquet(f"{folder}/documents.parquet"))

@@ -7,13 +7,14 @@ will see later, the earlier probabilities of its training rows come from models
 that were fitted without those rows.
 
 The models are fitted on a bounded sample of the labelled documents. What leaves
-the executors is at most ``max_rows`` times ``max_words`` word marks; scoring
+the executors is at most ``max_rows`` times ``max_terms`` term marks; scoring
 then reads every document where it lies, without a shuffle.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,27 +32,34 @@ CONTEMPT = ("disgusting", "pathetic", "stupid", "trash", "worthless")
 CATEGORIES = ("insult", "contempt", "toxic")
 
 
-def words_of(text: str | None) -> set[str]:
-    """The distinct lower-case words of a text."""
-    return set(_WORD.findall((text or "").lower()))
+def terms_of(text: str | None) -> set[str]:
+    """What the models see of a text: its distinct lower-case words, and common stems.
+
+    A stem is the first five letters of three or more different words, written
+    with a hyphen. It tells abuse in languages that build compounds and endings,
+    where few whole words come up twice.
+    """
+    words = set(_WORD.findall((text or "").lower()))
+    stems = Counter([word[:5] for word in words if len(word) > 5])
+    return words.union([stem + "-" for stem, count in stems.items() if count >= 3])
 
 
 @F.arrow_udf(ArrayType(StringType()))
-def distinct_words(text: pa.Array) -> pa.Array:
-    """Column form of ``words_of``."""
-    return pa.array([list(words_of(t.as_py())) for t in text], pa.list_(pa.string()))
+def distinct_terms(text: pa.Array) -> pa.Array:
+    """Column form of ``terms_of``."""
+    return pa.array([sorted(terms_of(t.as_py())) for t in text], pa.list_(pa.string()))
 
 
 @dataclass(frozen=True)
 class ClassifierChain:
-    """Fitted models: per category an intercept, word weights and weights of earlier categories."""
+    """Fitted models: per category an intercept, term weights and weights of earlier categories."""
 
     categories: tuple[str, ...]
-    words: dict[str, int]
+    terms: dict[str, int]
     models: tuple[np.ndarray, ...]
 
     def probabilities(self, marks: np.ndarray) -> np.ndarray:
-        """Chained probabilities, one column per category, from rows of word marks."""
+        """Chained probabilities, one column per category, from rows of term marks."""
         found = np.empty((len(marks), 0))
         for model in self.models:
             found = np.column_stack([found, _predict(model, np.column_stack([marks, found]))])
@@ -79,7 +87,7 @@ def fit_linear(features: np.ndarray, target: np.ndarray, ridge: float = 0.3, ste
 
 
 def fit_chain(
-    marks: np.ndarray, targets: np.ndarray, categories: tuple[str, ...], words: dict[str, int], folds: int = 4
+    marks: np.ndarray, targets: np.ndarray, categories: tuple[str, ...], terms: dict[str, int], folds: int = 4
 ) -> ClassifierChain:
     """Fit one model per category, with out-of-fold probabilities of the earlier ones as features."""
     fold = np.arange(len(marks)) % folds
@@ -93,45 +101,45 @@ def fit_chain(
                 partial = fit_linear(features[fold != k], target[fold != k])
                 held_out[fold == k] = _predict(partial, features[fold == k])
         earlier = np.column_stack([earlier, held_out])
-    return ClassifierChain(categories, words, tuple(models))
+    return ClassifierChain(categories, terms, tuple(models))
 
 
 def train_chain(
     labelled: DataFrame,
     categories: tuple[str, ...],
     max_rows: int = 8000,
-    max_words: int = 300,
+    max_terms: int = 300,
     min_documents: int = 5,
 ) -> ClassifierChain:
-    """Fit a chain on ``labelled``, which has ``words`` (array) and a boolean column per category.
+    """Fit a chain on ``labelled``, which has ``terms`` (array) and a boolean column per category.
 
     At most ``max_rows`` rows are used, those with the smallest hash of their
-    words, and the ``max_words`` words whose presence tells a category apart
+    terms, and the ``max_terms`` terms whose presence tells a category apart
     most clearly. Without any rows the chain gives every text a low probability.
     """
-    sample = labelled.select("words", *categories).orderBy(F.xxhash64("words"), *categories).limit(max_rows).checkpoint()
+    sample = labelled.select("terms", *categories).orderBy(F.xxhash64("terms"), *categories).limit(max_rows).checkpoint()
     totals = sample.agg(F.count("*").alias("n"), *[F.count_if(c).alias(c) for c in categories]).first()
     if not totals.n:
         return ClassifierChain(categories, {}, tuple(np.array([-9.0] + [0.0] * k) for k in range(len(categories))))
-    counts = sample.select(F.explode("words").alias("word"), *categories).groupBy("word")
+    counts = sample.select(F.explode("terms").alias("term"), *categories).groupBy("term")
     seen = counts.agg(F.count("*").alias("n"), *[F.count_if(c).alias(c) for c in categories])
 
     def distance(category: str) -> Column:
-        """Standard deviations between a word's count in the category and its expected count."""
+        """Standard deviations between a term's count in the category and its expected count."""
         expected = F.col("n") * totals[category] / totals.n
         return F.abs(F.col(category) - expected) / F.sqrt(expected + 1)
 
     telling = seen.where(F.col("n") >= min_documents).orderBy(
-        F.greatest(F.lit(0.0), *map(distance, categories)).desc(), "word"
+        F.greatest(F.lit(0.0), *map(distance, categories)).desc(), "term"
     )
-    words = {row.word: i for i, row in enumerate(telling.select("word").limit(max_words).collect())}
-    known = F.array(*[F.lit(word) for word in words]) if words else F.array().cast("array<string>")
-    rows = sample.select(F.array_intersect("words", known).alias("words"), *categories).collect()
-    marks = np.zeros((len(rows), len(words)))
+    terms = {row.term: i for i, row in enumerate(telling.select("term").limit(max_terms).collect())}
+    known = F.array(*[F.lit(term) for term in terms]) if terms else F.array().cast("array<string>")
+    rows = sample.select(F.array_intersect("terms", known).alias("terms"), *categories).collect()
+    marks = np.zeros((len(rows), len(terms)))
     for i, row in enumerate(rows):
-        marks[i, [words[word] for word in row.words]] = 1
+        marks[i, [terms[term] for term in row.terms]] = 1
     targets = np.array([[float(bool(row[c])) for c in categories] for row in rows])
-    return fit_chain(marks, targets, categories, words)
+    return fit_chain(marks, targets, categories, terms)
 
 
 def score(text: Column | str, chain: ClassifierChain) -> Column:
@@ -140,10 +148,10 @@ def score(text: Column | str, chain: ClassifierChain) -> Column:
 
     @F.arrow_udf(f"struct<{kind}>")
     def predict(column: pa.Array) -> pa.Array:
-        known = chain.words.keys()
-        marks = np.zeros((len(column), len(chain.words)), dtype=np.float32)
+        known = chain.terms.keys()
+        marks = np.zeros((len(column), len(chain.terms)), dtype=np.float32)
         for i, value in enumerate(column):
-            held = [chain.words[word] for word in words_of(value.as_py()) & known]
+            held = [chain.terms[term] for term in terms_of(value.as_py()) & known]
             marks[i, held] = 1
         found = chain.probabilities(marks)
         return pa.StructArray.from_arrays([pa.array(c) for c in found.T], names=list(chain.categories))
@@ -152,7 +160,7 @@ def score(text: Column | str, chain: ClassifierChain) -> Column:
 
 
 def categorised(docs: DataFrame, labels: DataFrame, max_rows: int = 8000) -> DataFrame:
-    """Labelled documents with their words and three categories, from most specific to ``toxic``.
+    """Labelled documents with their terms and three categories, from most specific to ``toxic``.
 
     The labels tell toxic from clean only; seed words on toxic documents mark the
     finer categories. At most ``max_rows`` labels are used, chosen by the hash
@@ -166,12 +174,12 @@ def categorised(docs: DataFrame, labels: DataFrame, max_rows: int = 8000) -> Dat
         .limit(max_rows)
     )
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    known = texts.select(distinct_words("text").alias("words"), (F.col("toxic") == 1).alias("toxic"))
+    known = texts.select(distinct_terms("text").alias("terms"), (F.col("toxic") == 1).alias("toxic"))
 
     def holds(seeds: tuple[str, ...]) -> Column:
-        return F.col("toxic") & F.arrays_overlap("words", F.array(*map(F.lit, seeds)))
+        return F.col("toxic") & F.arrays_overlap("terms", F.array(*map(F.lit, seeds)))
 
-    return known.select("words", holds(INSULTS).alias("insult"), holds(CONTEMPT).alias("contempt"), "toxic")
+    return known.select("terms", holds(INSULTS).alias("insult"), holds(CONTEMPT).alias("contempt"), "toxic")
 
 
 def toxicity_chain(spark: SparkSession, docs: DataFrame, folder: str) -> ClassifierChain:
