@@ -31,7 +31,7 @@ from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 from tradelake.llm.tables import stored
 
 WINDOW = 50
-ANCHOR = 16
+ANCHOR = 24
 _PIECE = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _LAST = (1 << 63) - 1
@@ -185,7 +185,7 @@ def _sort_bucket(table: pa.Table) -> pa.Table:
 
 @F.arrow_udf(BinaryType())
 def _packed(text: pa.Array) -> pa.Array:
-    packer = zstandard.ZstdCompressor(level=3)
+    packer = zstandard.ZstdCompressor(level=7)
     return pa.array([packer.compress(t.as_py() or b"") for t in text.cast(pa.binary())], pa.binary())
 
 
