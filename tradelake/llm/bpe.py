@@ -53,7 +53,8 @@ class MergeAutomaton:
         self.numbers = {label: number for number, label in self.labels.items()}
         self.cuts: dict[int, dict[int, int]] = {}
         self.parts: dict[int, tuple[int, int, int]] = {}
-        self.arcs: dict[tuple[int, int], bool] = {}
+        self.spines: dict[int, tuple[list, list]] = {}
+        self.arcs: dict[int, bool] = {}
         for order, (left, right) in enumerate(self.merges):
             self._add_gadget(order, self.numbers[left], self.numbers[right], self.numbers[left + right])
 
@@ -63,21 +64,35 @@ class MergeAutomaton:
 
     def follows(self, before: int, token: int) -> bool:
         """Whether the state behind ``before`` has an arc for ``token``."""
-        state, until = before, _ALWAYS
-        while True:
-            cut = self.cuts.get(state)
-            if cut:
-                arc, since = token, _ALWAYS
-                while True:
-                    order = cut.get(arc)
-                    if order is not None and order < until and order <= since:
-                        return False
-                    if arc not in self.parts:
-                        break
-                    since, arc, _ = self.parts[arc]
-            if state not in self.parts:
-                return True
-            until, _, state = self.parts[state]
+        arcs = self._spines(token)[1]
+        for cut, until in self._spines(before)[0]:
+            for arc, since in arcs:
+                order = cut.get(arc)
+                if order is not None and order < until and order <= since:
+                    return False
+        return True
+
+    def _spines(self, token: int) -> tuple[list, list]:
+        """What decides about the arcs behind and before a token.
+
+        Behind it count the cuts of the token and of its last parts, each up to
+        the merge that took the part up. Before it count the token and its first
+        parts, each from that merge on.
+        """
+        found = self.spines.get(token)
+        if found is None:
+            cuts, arcs = [], []
+            part, until = token, _ALWAYS
+            while part is not None:
+                if part in self.cuts:
+                    cuts.append((self.cuts[part], until))
+                until, _, part = self.parts.get(part, (0, None, None))
+            part, since = token, _ALWAYS
+            while part is not None:
+                arcs.append((part, since))
+                since, part, _ = self.parts.get(part, (0, None, None))
+            found = self.spines[token] = (cuts, arcs)
+        return found
 
     @cached_property
     def longest(self) -> int:
@@ -100,7 +115,7 @@ class MergeAutomaton:
                 token = numbers.get(word[begin:end] if end < size else spelled[begin:])
                 if token is None or end in left or (end - begin > 1 and token not in parts):
                     continue
-                arc = (before, token)
+                arc = before << 32 | token
                 allowed = before < 0 or arcs.get(arc)
                 if allowed is None:
                     allowed = arcs[arc] = self.follows(before, token)
@@ -143,7 +158,7 @@ class _Encoder:
     and neither normalisation nor the split pattern looks beyond one.
     """
 
-    def __init__(self, automaton: MergeAutomaton, remembered: int = 400_000) -> None:
+    def __init__(self, automaton: MergeAutomaton, remembered: int = 300_000) -> None:
         self.automaton, self.remembered = automaton, remembered
         self.splitter = Tokenizer.from_str(automaton.splitter)
         self.special = re.compile("(" + "|".join(map(re.escape, automaton.special)) + ")")
@@ -162,23 +177,27 @@ class _Encoder:
         plain = self.splitter.normalizer.normalize_str(part)
         return [word for word, _ in self.splitter.pre_tokenizer.pre_tokenize_str(plain)]
 
+    def word(self, word: str) -> tuple[bytes, bytes]:
+        """The packed ids of a word, and their labels with a space behind each."""
+        known = self.words.get(word)
+        if known is None:
+            if len(self.words) >= self.remembered:
+                self.words.clear()
+                self.automaton.arcs.clear()
+            known = self.words[word] = self.packed(self.automaton.encode_word(word))
+        return known
+
+    def packed(self, ids: list[int]) -> tuple[bytes, bytes]:
+        return struct.pack(f"<{len(ids)}I", *ids), "".join([self.automaton.labels[i] + " " for i in ids]).encode()
+
     def piece(self, raw: bytes) -> tuple[bytes, bytes]:
-        ids: list[int] = []
+        found = []
         for part in self.special.split(raw.decode("utf-8", "replace")):
             if part in self.automaton.special:
-                ids.append(self.automaton.special[part])
-                continue
-            for word in self.split(part):
-                known = self.words.get(word)
-                if known is None:
-                    known = self.automaton.encode_word(word)
-                    if len(self.words) >= self.remembered:
-                        self.words.clear()
-                        self.automaton.arcs.clear()
-                    self.words[word] = known
-                ids += known
-        labels = "".join(self.automaton.labels[i] + " " for i in ids)
-        return struct.pack(f"<{len(ids)}I", *ids), labels.encode()
+                found.append(self.packed([self.automaton.special[part]]))
+            else:
+                found += map(self.word, self.split(part))
+        return found[0] if len(found) == 1 else (b"".join([f[0] for f in found]), b"".join([f[1] for f in found]))
 
     def text(self, raw: bytes) -> dict:
         known, found = self.pieces, []

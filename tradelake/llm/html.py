@@ -129,8 +129,10 @@ def densities(page: _Page) -> tuple[np.ndarray, np.ndarray]:
     # Without any link text the base is one and the adjustment has no meaning.
     adjusted = np.log(np.maximum(ratio, 1)) / np.maximum(np.log(base), 1e-9)
     density = chars / np.maximum(tags, 1) * np.where(base > 1 + 1e-6, adjusted, 1)
+    # Elements within a line are part of their block's text, not children with a density of their own.
+    blocks = np.array([n for n in range(1, count) if page.tags[n] not in INLINE], dtype=np.int64)
     sums = np.zeros(count)
-    np.add.at(sums, page.parents[1:], density[1:])
+    np.add.at(sums, np.array(page.parents)[blocks], density[blocks])
     return density, sums
 
 
