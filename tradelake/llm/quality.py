@@ -112,18 +112,18 @@ def host_rates(documents: DataFrame) -> DataFrame:
         F.count("*").alias("n"), F.count_if("base_failed").alias("failures")
     )
     raw = F.col("failures") / F.col("n")
-    spread = hosts.agg(
+    corpus = hosts.agg(
         (F.sum("failures") / F.sum("n")).alias("mean"),
         F.coalesce(F.var_samp(raw), F.lit(0.0)).alias("variance"),
         F.avg(1 / F.col("n")).alias("per_host"),
         F.sum("n").alias("total"),
-    )
-    chance = F.col("mean") * (1 - F.col("mean"))
-    beyond = F.col("variance") - chance * F.col("per_host")
-    strength = F.when(beyond > 0, F.greatest(chance / beyond - 1, F.lit(1.0))).otherwise(F.col("total"))
-    prior = spread.select("mean", strength.alias("strength"))
-    shrunk = (F.col("failures") + F.col("mean") * F.col("strength")) / (F.col("n") + F.col("strength"))
-    return hosts.join(F.broadcast(prior)).select("host", "n", "failures", shrunk.alias("rate"))
+    ).first()
+    mean = corpus.mean or 0.0
+    chance = mean * (1 - mean)
+    beyond = corpus.variance - chance * (corpus.per_host or 0.0)
+    strength = max(chance / beyond - 1, 1.0) if beyond > 0 else float(corpus.total or 1)
+    shrunk = (F.col("failures") + mean * strength) / (F.col("n") + strength)
+    return hosts.select("host", "n", "failures", shrunk.alias("rate"))
 
 
 def judged(docs: DataFrame, host: str = "source", max_rate: float = 0.5) -> DataFrame:

@@ -89,6 +89,10 @@ def near_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> Dat
     return links.where(complete).select("node", "other").distinct()
 
 
+def _row_key(number: Column, text: Column) -> Column:
+    return F.struct(F.xxhash64(number, text).alias("long"), F.hash(text, number).alias("short"))
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -96,16 +100,16 @@ def near_duplicate_groups(
     shingle: int = SHINGLE_WORDS,
     max_distance: int = MAX_DISTANCE,
 ) -> DataFrame:
-    """Per row of ``docs`` its id, ``fingerprint`` (long), ``component_id``, ``class`` and ``version``.
+    """Per row of ``docs`` its id, ``fingerprint`` (long), ``component_id``, ``class`` and ``row_key``.
 
     The component is named by the smallest id that links reach, the row's own
-    included; ``class`` is its smallest fingerprint. ``version`` is the hash of
-    the text. Rows with a null id keep their row and join components, but never
+    included; ``class`` is its smallest fingerprint. ``row_key`` tells rows apart
+    that differ in their id or text. Rows with a null id keep their row and join components, but never
     name one that has another id. Repeated rows are repeated in the result.
     """
     text = F.col(text_column)
     printed = docs.select(
-        F.col(id_column).alias("id"), fingerprint(text, shingle).alias("node"), F.xxhash64(text).alias("version")
+        F.col(id_column).alias("id"), fingerprint(text, shingle).alias("node"), _row_key(F.col(id_column), text).alias("row_key")
     ).checkpoint()
     first = printed.groupBy("node").agg(F.min("id").alias("first_id")).checkpoint()
     labels = linked_components(near_links(first.select("node"), max_distance))
@@ -113,18 +117,19 @@ def near_duplicate_groups(
     named = grouped.groupBy("label").agg(F.min("first_id").alias("component_id"))
     classes = grouped.join(named, "label").select("node", "component_id", F.col("label").alias("class"))
     return printed.join(classes, "node").select(
-        F.col("id").alias(id_column), F.col("node").alias("fingerprint"), "component_id", "class", "version"
+        F.col("id").alias(id_column), F.col("node").alias("fingerprint"), "component_id", "class", "row_key"
     )
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """``docs`` with one row of every near-duplicate component, the one with the smallest ``doc_id``."""
     groups = near_duplicate_groups(docs, shingle=shingle, max_distance=max_distance)
-    chosen = groups.groupBy("class").agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "version")).alias("_kept"))
-    versions = docs.withColumn("_version", F.xxhash64("text"))
-    same = F.col("doc_id").eqNullSafe(F.col("_kept.doc_id")) & (F.col("_version") == F.col("_kept.version"))
-    kept = versions.join(chosen.select("_kept"), same, "left_semi")
-    return kept.dropDuplicates(["doc_id", "_version"]).drop("_version")
+    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key")).alias("first")
+    chosen = groups.groupBy("class").agg(first).select(F.col("first.row_key").alias("_key"))
+    kept = docs.withColumn("_key", _row_key(F.col("doc_id"), F.col("text"))).join(chosen, "_key", "left_semi")
+    # Of equal rows one stays. The join has brought them together already.
+    copy = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
+    return kept.withColumn("_copy", copy).where("_copy = 1").drop("_copy", "_key")
 
 
 def near_duplicates_of_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
+from tradelake.llm.tables import stored
+
 _WORD = re.compile(r"[^\W\d_]+")
 
 # Seed words that mark two finer categories on documents labelled toxic: names
@@ -117,7 +119,8 @@ def train_chain(
     terms, and the ``max_terms`` terms whose presence tells a category apart
     most clearly. Without any rows the chain gives every text a low probability.
     """
-    sample = labelled.select("terms", *categories).orderBy(F.xxhash64("terms"), *categories).limit(max_rows).checkpoint()
+    sample = labelled.select("terms", *categories).orderBy(F.xxhash64("terms"), *categories).limit(max_rows)
+    sample = stored(sample, "toxicity-sample")
     totals = sample.agg(F.count("*").alias("n"), *[F.count_if(c).alias(c) for c in categories]).first()
     if not totals.n:
         return ClassifierChain(categories, {}, tuple(np.array([-9.0] + [0.0] * k) for k in range(len(categories))))
