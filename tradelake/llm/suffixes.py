@@ -10,10 +10,10 @@ only repeated text reaches the last digits. The digits are hashes:
 2. the run's whole text. Equal runs repeat all their windows;
 3. the window itself, for runs that share their anchor but not all their text.
 
-Equal groups after the last digit are exactly the repeated windows. The first two
-digits are sorted in numpy, in buckets whose number follows from the amount of
-text. A task sends only the first document of each run that it has seen, so text
-that a large part of the corpus shares does not pile up in one bucket.
+Equal groups after the last digit are exactly the repeated windows. The digits are
+sorted in numpy, in buckets whose number follows from the amount of text. Of equal
+texts in a batch of documents only the first document's is sent to a bucket, so
+text that a large part of the corpus shares does not pile up in one.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
+from pyspark.sql.types import BinaryType, LongType, StructType
 
 from tradelake.llm.tables import stored
 
@@ -92,7 +92,7 @@ class Runs:
         sizes = (self.last - self.first + 1)[chosen]
         offsets = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         begins = np.repeat(self.first[chosen], sizes) + offsets
-        return begins, (_mixed(self._hash(begins, WINDOW)) >> np.uint64(1)).astype(np.int64)
+        return begins, (_mixed(self._hash(begins, WINDOW)) >> np.uint64(8)).astype(np.int64)
 
 
 def pieces(text: bytes) -> Iterator[tuple[int, Runs]]:
@@ -117,53 +117,81 @@ def _values(planes: list[bytes], width: int = 8) -> np.ndarray:
     return np.concatenate(parts) if parts else np.zeros(0, dtype=np.int64)
 
 
-_SENT = pa.schema([("bucket", pa.int64()), ("anchors", pa.binary()), ("texts", pa.binary()), ("ids", pa.binary())])
+_SENT = pa.schema(
+    [("bucket", pa.int64()), ("known", pa.bool_()), ("anchors", pa.binary()), ("texts", pa.binary()), ("ids", pa.binary())]
+)
 _TOLD = pa.schema([("id", pa.int64()), ("text", pa.int64()), ("repeated", pa.bool_())])
 
 
-def _send_runs(buckets: int):
-    """First digits: sends the runs of a batch of documents to their buckets.
+def _to_buckets(texts: np.ndarray, ids: np.ndarray, anchors: np.ndarray | None, buckets: int, number: int) -> pa.RecordBatch:
+    """Send the digits of one batch of documents to their buckets.
 
-    Of equal runs only the smallest document's goes there. The other documents'
-    runs are repeated for certain; they are passed on without an anchor.
+    Of equal texts only the smallest document's goes there. The other documents'
+    are repeated for certain; they are marked as known and spread evenly.
     """
+    order = np.lexsort((ids, texts))
+    texts, ids = texts[order], ids[order]
+    anchors = None if anchors is None else anchors[order]
+    at = np.arange(len(ids))
+    new = np.diff(texts, prepend=-1) != 0
+    fresh = new | (np.diff(ids, prepend=-1) != 0)
+    own = ids == ids[np.maximum.accumulate(np.where(new, at, 0))]
+    places = np.where(own, (texts if anchors is None else anchors) % buckets, (at // 4096 + number) % buckets)
+    rows = []
+    for known, kept in ((False, fresh & own), (True, fresh & ~own)):
+        chosen = np.flatnonzero(kept)
+        chosen = chosen[np.lexsort((ids[chosen], places[chosen]))]
+        for part in np.split(chosen, np.flatnonzero(np.diff(places[chosen])) + 1):
+            if len(part):
+                first = None if known or anchors is None else _planes(anchors[part], 6)
+                rows.append((int(places[part[0]]), known, first, _planes(texts[part], 7), _planes(ids[part])))
+    columns = zip(*rows, strict=True) if rows else [[]] * len(_SENT)
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _SENT.types, strict=True)], schema=_SENT)
+
+
+def _send_runs(buckets: int):
+    """First digits: sends the anchor and text of every run."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, batch in enumerate(batches):
             found = [
-                (runs.anchors, runs.texts, np.full(len(runs.texts), i))
+                (runs.texts, np.full(len(runs.texts), i), runs.anchors)
                 for i, text in zip(batch["id"].to_pylist(), batch["text"], strict=True)
                 for _, runs in pieces(text.as_py())
             ]
-            if not found:
-                continue
-            anchors, texts, ids = map(np.concatenate, zip(*found, strict=True))
-            order = np.lexsort((ids, texts))
-            anchors, texts, ids = anchors[order], texts[order], ids[order]
-            new = np.diff(texts, prepend=-1) != 0
-            fresh = new | (np.diff(ids, prepend=-1) != 0)
-            own = ids == ids[np.maximum.accumulate(np.where(new, np.arange(len(ids)), 0))]
-            places = np.where(own, anchors % buckets, (np.arange(len(ids)) // 4096 + number) % buckets)
-            rows = []
-            for kept in (fresh & own, fresh & ~own):
-                chosen = np.flatnonzero(kept)
-                chosen = chosen[np.lexsort((ids[chosen], places[chosen]))]
-                for part in np.split(chosen, np.flatnonzero(np.diff(places[chosen])) + 1):
-                    if len(part):
-                        sent = _planes(anchors[part], 6) if own[part[0]] else None
-                        rows.append((int(places[part[0]]), sent, _planes(texts[part], 7), _planes(ids[part])))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), _SENT.types, strict=True)], schema=_SENT)
+            if found:
+                yield _to_buckets(*map(np.concatenate, zip(*found, strict=True)), buckets, number)
+
+    return send
+
+
+def _send_windows(buckets: int):
+    """Last digits: sends every window of the runs that share only their anchor."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, batch in enumerate(batches):
+            texts, ids = [], []
+            for i, text, runs in zip(batch["id"].to_pylist(), _unpacked(batch["packed"]), _numbers(batch["runs"]), strict=True):
+                for _, piece in pieces(text):
+                    texts.append(piece.windows(np.isin(piece.texts, runs))[1])
+                    ids.append(np.full(len(texts[-1]), i))
+            if texts:
+                yield _to_buckets(np.concatenate(texts), np.concatenate(ids), None, buckets, number)
 
     return send
 
 
 def _sort_bucket(table: pa.Table) -> pa.Table:
-    """Second digits: tells which runs of a bucket are repeated and which need their windows compared."""
+    """Sort the digits of a bucket and tell which texts are repeated.
+
+    A text that is not, but shares its anchor with others, is told as such: its
+    windows have to be compared.
+    """
     rows = table.to_pylist()
-    known = [row for row in rows if row["anchors"] is None]
-    sent = [row for row in rows if row["anchors"] is not None]
-    anchors, texts = _values([r["anchors"] for r in sent], 6), _values([r["texts"] for r in sent], 7)
-    ids = _values([r["ids"] for r in sent])
+    known, sent = [row for row in rows if row["known"]], [row for row in rows if not row["known"]]
+    texts, ids = _values([r["texts"] for r in sent], 7), _values([r["ids"] for r in sent])
+    anchored = [r["anchors"] for r in sent if r["anchors"] is not None]
+    anchors = _values(anchored, 6) if anchored else texts
     order = np.lexsort((ids, texts, anchors))
     anchors, texts, ids = anchors[order], texts[order], ids[order]
     at = np.arange(len(ids))
@@ -172,8 +200,7 @@ def _sort_bucket(table: pa.Table) -> pa.Table:
     repeated = ids > ids[np.maximum.accumulate(np.where(new_text, at, 0))] if len(ids) else at > 0
     group = np.cumsum(new_anchor) - 1
     several = np.bincount(group, new_text) > 1 if len(ids) else new_anchor
-    unsure = ~repeated & several[group]
-    told = repeated | unsure
+    told = repeated | several[group]
     known_texts, known_ids = _values([r["texts"] for r in known], 7), _values([r["ids"] for r in known])
     columns = (
         np.concatenate([known_ids, ids[told]]),
@@ -199,16 +226,6 @@ def _numbers(column: pa.Array) -> Iterator[np.ndarray]:
     return (np.array([], dtype=np.int64) if v.values is None else v.values.to_numpy() for v in column)
 
 
-@F.arrow_udf(ArrayType(LongType()))
-def _windows_of(packed: pa.Array, runs: pa.Array) -> pa.Array:
-    """Last digits: the distinct windows of the given runs of a text."""
-    found = []
-    for text, wanted in zip(_unpacked(packed), _numbers(runs), strict=True):
-        hashes = [piece.windows(np.isin(piece.texts, wanted))[1] for _, piece in pieces(text)]
-        found.append(np.unique(np.concatenate(hashes)) if hashes else np.zeros(0, dtype=np.int64))
-    return pa.array(found, pa.list_(pa.int64()))
-
-
 @F.arrow_udf(StructType().add("kept", BinaryType()).add("n_removed", LongType()).add("n_spans", LongType()))
 def _cut(packed: pa.Array, runs: pa.Array, windows: pa.Array) -> pa.Array:
     """Remove every byte that a repeated run or window covers."""
@@ -241,19 +258,18 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.coalesce("doc_id", F.lit(_LAST)).alias("id"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    runs = texts.select("id", F.col("text").cast("binary").alias("text")).mapInArrow(
-        _send_runs(size // _BUCKET_BYTES + 1), "bucket long, anchors binary, texts binary, ids binary"
-    )
-    told = stored(runs.groupBy("bucket").applyInArrow(_sort_bucket, "id long, text long, repeated boolean"), "runs")
+    buckets = size // _BUCKET_BYTES + 1
+    sent, told = "bucket long, known boolean, anchors binary, texts binary, ids binary", "id long, text long, repeated boolean"
+    runs = texts.select("id", F.col("text").cast("binary").alias("text")).mapInArrow(_send_runs(buckets), sent)
+    sorted_runs = stored(runs.groupBy("bucket").applyInArrow(_sort_bucket, told), "runs")
     packed = texts.select("id", "doc_id", _packed("text").alias("packed"))
 
-    unsure = told.where("not repeated").groupBy("id").agg(F.collect_set("text").alias("runs"))
-    windows = stored(packed.join(unsure, "id").select("id", F.explode(_windows_of("packed", "runs")).alias("window")), "windows")
-    first = windows.groupBy("window").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    later = windows.join(first.select("window", "first"), "window").where("id > first")
+    unsure = sorted_runs.where("not repeated").groupBy("id").agg(F.collect_set("text").alias("runs"))
+    windows = packed.join(unsure, "id").select("id", "packed", "runs").mapInArrow(_send_windows(buckets), sent)
+    sorted_windows = windows.groupBy("bucket").applyInArrow(_sort_bucket, told).where("repeated")
 
-    whole = told.where("repeated").groupBy("id").agg(F.collect_set("text").alias("runs"))
-    single = later.groupBy("id").agg(F.collect_set("window").alias("windows"))
+    whole = sorted_runs.where("repeated").groupBy("id").agg(F.collect_set("text").alias("runs"))
+    single = sorted_windows.groupBy("id").agg(F.collect_set("text").alias("windows"))
     cut = packed.join(whole.join(single, "id", "full"), "id", "left").select(
         "doc_id", _cut("packed", "runs", "windows").alias("cut")
     )
