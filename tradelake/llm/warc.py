@@ -215,7 +215,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive every page, read the archives back and list the records."""
     pages = spark.read.parquet(f"{folder}/pages.parquet")
     path = scratch_root(spark, "archives")
-    write_archives(pages.select(F.col("page_id").alias("id"), "url", F.col("html").alias("payload")), path)
+    write_archives(pages.select(F.col("page_id").alias("id"), "url", F.col("html").alias("payload")), path, compression="gzip")
 
     def page(name: str) -> Column:
         return F.regexp_extract(name, "^<urn:page:(-?[0-9]+)>$", 1).try_cast("long")
