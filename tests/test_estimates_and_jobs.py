@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import shutil
 import tempfile
 
@@ -247,17 +248,99 @@ def test_extend_fact_appends_feed_trades_once(spark, odd_dir):
 
     root = tempfile.mkdtemp(prefix="tradelake-extend-")
     whs.refresh_warehouse(spark, odd_dir, root)
-    before = spark.read.parquet(f"{root}/fact_transactions").count()
+
+    def fact():
+        return whs.read_warehouse(spark, root)["fact_transactions"]
+
+    before = fact().count()
     feed = src.read_feed(spark, odd_dir)
     counts = extend_fact(spark, root, feed)
     increment = jobs.feed_fact_increment(spark, odd_dir)
     assert counts["fact_transactions"] == increment.count()
-    fact = spark.read.parquet(f"{root}/fact_transactions")
-    ids = [r[0] for r in fact.select("id_transaction").collect()]
+    ids = [r[0] for r in fact().select("id_transaction").collect()]
     assert len(ids) == before + counts["fact_transactions"] == len(set(ids)) == max(ids)
     tables = whs.read_warehouse(spark, root)
     assert {r["n_orphans"] for r in whs.foreign_key_orphans(tables).collect()} == {0}
     symbols = {r[0] for r in tables["dim_symbol"].select("name_symbol").collect()}
     assert {r[0] for r in increment.where(F.col("symbol").isNotNull()).select("symbol").collect()} <= symbols
     assert extend_fact(spark, root, feed) == {}
-    assert spark.read.parquet(f"{root}/fact_transactions").count() == len(ids)
+    assert fact().count() == len(ids)
+
+
+def test_extend_fact_in_parts_after_a_stop_and_a_refresh(spark, odd_dir, monkeypatch):
+    """Parts with repeated deliveries, a stop before the last write, and a new load all give one outcome."""
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    from tradelake.plans import stores
+    from tradelake.sources import collections as src
+
+    feed = src.read_feed(spark, odd_dir, "doc_changes")
+    middle = feed.selectExpr("percentile(feed_seq, 0.5)").first()[0]
+    columns = ["pos", "transaction_code", "symbol", "amount", "transaction_date", "customer_id", "date_id"]
+
+    def applied(root):
+        fed = stores.fed_trades(spark, root).where("reason is null")
+        names = whs.read_warehouse(spark, root)["dim_symbol"].withColumnRenamed("id_symbol", "symbol_id")
+        named = fed.join(names, "symbol_id", "left")
+        assert named.where(~F.col("symbol").eqNullSafe(F.col("name_symbol"))).count() == 0
+        return sorted(map(str, fed.select(*columns).collect()))
+
+    roots = [tempfile.mkdtemp(prefix="tradelake-parts-") for _ in range(2)]
+    for root in roots:
+        whs.refresh_warehouse(spark, odd_dir, root)
+    stores.extend_fact(spark, roots[0], feed)
+    stores.extend_fact(spark, roots[1], feed.where(F.col("feed_seq") <= middle))
+    write = DataFrameWriter.parquet
+
+    def stop(self, path, *args, **kwargs):
+        if path.endswith(stores.FED_TRADES):
+            raise InterruptedError("stopped for the test")
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", stop)
+    with pytest.raises(InterruptedError):
+        stores.extend_fact(spark, roots[1], feed)
+    monkeypatch.undo()
+    stores.extend_fact(spark, roots[1], feed)
+    assert applied(roots[0]) == applied(roots[1])
+    dims = [whs.read_warehouse(spark, root)["dim_symbol"].collect() for root in roots]
+    assert len(dims[0]) == len(dims[1]) == len({r["name_symbol"] for r in dims[1]})
+
+
+def test_a_chain_of_links_is_one_component(spark):
+    from tradelake.operators.components import linked_components
+
+    order = list(range(600))
+    random.Random(3).shuffle(order)
+    links = spark.createDataFrame(list(zip(order, order[1:])) + [(1000, 1001)], "node long, other long")
+    labels = dict(linked_components(links).collect())
+    assert labels == {n: 0 for n in range(1, 600)} | {1001: 1000}
+
+
+def test_tables_with_other_columns_are_refused(spark):
+    from tradelake.sources import collections as src
+
+    folder = tempfile.mkdtemp(prefix="tradelake-schema-")
+    wrong = spark.createDataFrame([(1, 5, "x")], "doc_seq bigint, username int, name string")
+    wrong.write.parquet(f"{folder}/customer_docs.parquet")
+    with pytest.raises(src.SchemaError, match="username is int, not string.*tier_and_details is missing"):
+        src.read_customers(spark, folder)
+
+
+PROFILES = [
+    "raw_tier_benefit_count", "raw_multi_account_customers", "duplicate_usernames", "distinct_account_ids",
+    "transaction_codes", "declared_transaction_total", "duplicate_account_ids", "product_catalog",
+    "symbol_buy_sell_averages",
+]
+
+
+def test_reports_hold_the_answers_of_their_single_questions(spark, tiny_dir):
+    questions = [name for name, _ in jobs.REPORT_QUESTIONS]
+    for report, names in ((jobs.warehouse_report, questions), (jobs.raw_profile_report, PROFILES)):
+        answers = report(spark, tiny_dir).collect()
+        assert {row[0] for row in answers} <= set(names)
+        for name in names:
+            alone = getattr(jobs, name)(spark, tiny_dir)
+            want = alone.select(F.to_json(F.struct(*alone.columns))).collect()
+            got = [row[1] for row in answers if row[0] == name]
+            assert sorted(got) == sorted(row[0] for row in want), name

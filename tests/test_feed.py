@@ -281,6 +281,25 @@ def test_streaming_symbol_day_volume_matches_batch(spark, made_up_tables):
     assert got == sorted((d, sym, n, s) for (d, sym), (n, s) in want.items())
 
 
+def test_streaming_aggregates_resume_between_files(spark, made_up_tables):
+    """Stopping after each file and starting again gives the result of one run."""
+    feed = spark.read.parquet(os.path.join(made_up_tables, "doc_feed.parquet"))
+    landing = tempfile.mkdtemp(prefix="tradelake-resume-")
+    work = tempfile.mkdtemp(prefix="tradelake-resumed-")
+    for part, (low, high) in enumerate([(1, 12), (13, 27), (28, 40)]):
+        rows = feed.where(F.col("feed_seq").between(low, high)).coalesce(1)
+        rows.write.parquet(os.path.join(landing, f"part{part}.parquet"))
+        source = os.path.join(landing, "*.parquet")
+        feed_streams.run_symbol_day_volume(spark, source, f"{work}/volume", f"{work}/state")
+        feed_streams.run_feed_hourly_counts(spark, source, f"{work}/hours", f"{work}/state")
+    for name, job in (
+        ("volume", jobs.streaming_symbol_day_volume),
+        ("hours", jobs.streaming_feed_hourly_counts),
+    ):
+        got = sorted(map(tuple, spark.read.parquet(f"{work}/{name}").collect()))
+        assert got == sorted(map(tuple, job(spark, made_up_tables).collect()))
+
+
 def _split_feed(spark, folder):
     feed = spark.read.parquet(os.path.join(folder, "doc_feed.parquet"))
     return feed.where(F.col("feed_seq") <= 9), feed.where(F.col("feed_seq") > 9), feed
@@ -331,6 +350,37 @@ def test_tier_history_store_appends_versions(spark, made_up_tables):
     assert store.merge(whole) == 0
 
 
+def test_repeated_deliveries_count_once_across_merges(spark, made_up_tables):
+    """A repeat in a later batch adds nothing; an earlier copy that arrives late moves the event."""
+    from tradelake.plans.stores import AccountStore
+
+    accounts = spark.read.parquet(os.path.join(made_up_tables, "account_docs.parquet"))
+    body = _body(account_id=77, limit=5, products=["A"])
+    rows = [
+        (1, datetime(2024, 5, 1), "accounts", "insert", "f", body),
+        (2, datetime(2024, 5, 3), "accounts", "insert", "f", body),
+        (3, datetime(2024, 5, 2), "accounts", "delete", "f", _body(account_id=77)),
+    ]
+    feed = spark.createDataFrame(rows, schemas.DOC_FEED)
+    want = rows_of_spark(feedplans.account_upsert(accounts, feed))
+    for order in ([1, 2, 3], [2, 3, 1], [3, 2, 1], [2, 1, 3]):
+        store = AccountStore(spark, tempfile.mkdtemp(prefix="tradelake-repeat-"), buckets=4)
+        store.initialize(accounts)
+        for number in order:
+            store.merge(feed.where(F.col("feed_seq") == number))
+        assert rows_of_spark(store.current()) == want, order
+
+
+def test_bodies_with_more_than_one_object_are_malformed(spark):
+    bodies = ['{"account_id": 1}', '{"account_id": 1}]', '{"account_id": 1}] trailing', '{"account_id": 1}, {}']
+    bodies += ['[{"account_id": 1}]', '{"account_id": 99999999999999999999}', '{"account_id": 5.0}']
+    rows = [(i, datetime(2024, 1, 1), "accounts", "delete", "f", b) for i, b in enumerate(bodies)]
+    feed = spark.createDataFrame(rows, schemas.DOC_FEED)
+    status = [r["status"] for r in feedplans.parse_feed(feed).orderBy("feed_seq").collect()]
+    assert status == ["ok", "malformed", "malformed", "malformed", "malformed", "bad_shape", "ok"]
+    assert {r["account_id"] for r in feedplans.account_events(feed).collect()} == {1, 5}
+
+
 def test_tier_history_without_events_equals_the_scans(spark, made_up_tables):
     from tradelake.plans.stores import TierHistoryStore
 

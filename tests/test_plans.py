@@ -80,13 +80,13 @@ def test_results_do_not_depend_on_partitions_or_time_zone(spark, odd_dir):
         spark.conf.set("spark.sql.session.timeZone", old_tz)
 
 
-def test_dense_keys_with_many_buckets(spark, odd_dir):
-    """Keys stay 1..n in order when the rows span many ordering buckets."""
+def test_dense_keys_with_many_ranges(spark, odd_dir):
+    """Keys stay 1..n in order when the rows span many ranges."""
     from pyspark.sql import functions as F
 
     from tradelake.operators.ordering import number_in_order
 
     df = spark.range(0, 5000).select((F.col("id") * 7).alias("doc_seq"), (F.col("id") % 3).alias("pos"))
-    numbered = number_in_order(df, ["doc_seq", "pos"], "k", width=97)
+    numbered = number_in_order(df, ["doc_seq", "pos"], "k")
     rows = numbered.orderBy("doc_seq", "pos").collect()
     assert [r["k"] for r in rows] == list(range(1, 5001))

@@ -42,10 +42,6 @@ def decimal_number(text) -> Column:
     return F.when(t.rlike(NUMBER_PATTERN), F.trim(t).try_cast("double"))
 
 
-def is_number_text(text) -> Column:
-    return _col(text).rlike(NUMBER_PATTERN)
-
-
 def extended_json_timestamp(raw) -> Column:
     """Parse extended-JSON date text to a UTC ``timestamp_ntz``; NULL when invalid.
 

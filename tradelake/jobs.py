@@ -10,8 +10,8 @@ write below the warehouse folder or the shared checkpoint folder of the session
 from __future__ import annotations
 
 import hashlib
-import os
 import re
+import uuid
 from types import SimpleNamespace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,7 @@ from tradelake.plans import analytics, feed, profiles
 from tradelake.plans import dimensions as dims
 from tradelake.plans import warehouse as whs
 from tradelake.plans.staging import normalize_trades as _normalize
-from tradelake.plans.stores import AccountStore, CustomerStore, TierHistoryStore
+from tradelake.plans.stores import AccountStore, CustomerStore, TierHistoryStore, extend_fact, fed_trades
 from tradelake.session import scratch_root, warehouse_root
 from tradelake.sources import collections as src
 
@@ -31,20 +31,15 @@ from tradelake.sources import collections as src
 _BUILT: dict[tuple, whs.StoredWarehouse] = {}
 
 
-def _input_signature(folder: str) -> tuple:
-    """Sizes and modification times of the local source tables, if local."""
-    sig = []
+def _input_signature(spark: SparkSession, folder: str) -> str:
+    """A digest of the names, sizes and modification times of the source tables' files, on any store."""
+    jvm, listed = spark._jvm, []
     for table in ("customer_docs", "account_docs", "trade_buckets"):
-        path = src.table_path(folder, table)
-        local = path[len("file:"):] if path.startswith("file:") else path
-        if os.path.exists(local):
-            entries = [local]
-            if os.path.isdir(local):
-                entries = [os.path.join(local, f) for f in sorted(os.listdir(local))]
-            sig.append(tuple((e, os.stat(e).st_size, os.stat(e).st_mtime_ns) for e in entries))
-        else:
-            sig.append(path)
-    return tuple(sig)
+        path = jvm.org.apache.hadoop.fs.Path(src.table_path(folder, table))
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        if files.exists(path):
+            listed += [table, *(status.toString() for status in files.listStatus(path))]
+    return hashlib.sha1(re.sub(r"access_time=\d+", "", "\n".join(listed)).encode()).hexdigest()[:12]
 
 
 def _folder_slug(folder: str) -> str:
@@ -54,26 +49,27 @@ def _folder_slug(folder: str) -> str:
 
 
 def warehouse_folder(spark: SparkSession, folder: str) -> str:
-    """Where the warehouse built from ``folder`` is written.
-
-    ``tradelake.warehouse.dir`` names the folder directly when set; otherwise
-    each input folder gets its own subfolder of the shared checkpoint folder.
-    """
-    configured = spark.conf.get("tradelake.warehouse.dir", None)
-    if configured:
-        return configured.rstrip("/")
+    """Where everything built from ``folder`` is written: a subfolder of its own in the warehouse folder."""
     return f"{warehouse_root(spark)}/{_folder_slug(folder)}"
 
 
 def refresh(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Rebuild the warehouse of ``folder`` and remember it for later questions."""
-    root = warehouse_folder(spark, folder)
+    """Build a new version of the warehouse of ``folder`` and answer later questions from it.
+
+    Each version has its own folder. The switch to it follows after all its
+    tables are written and its foreign keys checked, so a refresh that fails
+    leaves the version before it in use.
+    """
+    root = f"{warehouse_folder(spark, folder)}/version-{uuid.uuid4().hex[:12]}"
     written = whs.refresh_warehouse(spark, folder, root)
-    key = (spark.sparkContext.applicationId, folder, _input_signature(folder))
-    _BUILT[key] = whs.open_warehouse(spark, folder, root)
+    _BUILT[_built_key(spark, folder)] = whs.open_warehouse(spark, folder, root)
     return written
 
 
+def _built_key(spark: SparkSession, folder: str) -> tuple[str, str, str]:
+    return spark.sparkContext.applicationId, folder, _input_signature(spark, folder)
+
+
 def _wh(spark: SparkSession, folder: str) -> whs.StoredWarehouse:
     """The warehouse of ``folder``, built once per input and reused by questions.
 
@@ -81,7 +77,7 @@ def _wh(spark: SparkSession, folder: str) -> whs.StoredWarehouse:
     nightly load; the first question of a session (or a changed input) runs the
     load.
     """
-    key = (spark.sparkContext.applicationId, folder, _input_signature(folder))
+    key = _built_key(spark, folder)
     if key not in _BUILT:
         refresh(spark, folder)
     return _BUILT[key]
@@ -283,13 +279,16 @@ def trade_sample_by_symbol(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def warehouse_partitioned_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the fact partitioned by trade year and month; rows per partition."""
+    """Write the fact partitioned by trade year and month; rows per partition.
+
+    Rows are rebalanced by month: a quiet month is one file, a busy one several.
+    """
     target = f"{warehouse_folder(spark, folder)}/fact_by_month"
     fact = _wh(spark, folder).fact_transactions
     (
         fact.withColumn("year", F.year("transaction_date"))
         .withColumn("month", F.month("transaction_date"))
-        .repartition("year", "month")
+        .hint("rebalance", "year", "month")
         .write.mode("overwrite")
         .partitionBy("year", "month")
         .parquet(target)
@@ -460,8 +459,21 @@ def account_sharing_groups(spark: SparkSession, folder: str) -> DataFrame:
 # --- landing feed ----------------------------------------------------------------------
 
 
+def _parsed_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Classify the feed and write its rows by status and collection, so that bad rows are set apart."""
+    path = scratch_root(spark, "parsed-feed")
+    feed.classify_feed(src.read_feed(spark, folder)).write.partitionBy("status", "collection").parquet(path)
+    return spark.read.parquet(path)
+
+
 def parse_feed(spark: SparkSession, folder: str) -> DataFrame:
-    return feed.parse_feed(src.read_feed(spark, folder))
+    """The status of every feed row; usable documents and unusable rows are written apart."""
+    return _parsed_feed(spark, folder).select("feed_seq", "collection", "op", "status")
+
+
+def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """The unusable feed rows as delivered, with the reason."""
+    return feed.unusable_rows(_parsed_feed(spark, folder))
 
 
 def feed_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -470,8 +482,7 @@ def feed_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def _store_folder(spark: SparkSession, folder: str, name: str) -> str:
     """A store kept next to the warehouse of ``folder``, one per input snapshot."""
-    digest = hashlib.sha1(repr(_input_signature(folder)).encode("utf-8")).hexdigest()[:10]
-    return f"{warehouse_folder(spark, folder)}/{name}-{digest}"
+    return f"{warehouse_folder(spark, folder)}/{name}-{_input_signature(spark, folder)}"
 
 
 def account_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -514,12 +525,47 @@ def feed_trade_append(spark: SparkSession, folder: str) -> DataFrame:
     return staged_feed_trades(spark.read.parquet(f"{base}/staging"))
 
 
+def _applied_trades(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Append the trades of a feed table to the warehouse of ``folder`` and return the loaded ones."""
+    root = _wh(spark, folder).root
+    extend_fact(spark, root, src.read_feed(spark, folder, table), source=table)
+    return fed_trades(spark, root, table).where("reason is null")
+
+
 def feed_fact_increment(spark: SparkSession, folder: str) -> DataFrame:
-    """Feed trades resolved against the warehouse built from the base tables."""
-    wh = _wh(spark, folder)
-    trades = feed.feed_trade_rows(src.read_feed(spark, folder))
-    resolved = feed.resolve_feed_trades(trades, wh.dim_accounts, wh.ownership)
-    return feed.feed_fact_increment(resolved)
+    """The feed's loadable trades with their accounts and owners, after appending them to the fact."""
+    return _applied_trades(spark, folder, "doc_feed").select(
+        "feed_seq",
+        "pos",
+        "id_account",
+        "owner_key",
+        F.to_date("transaction_date").alias("trade_date"),
+        "transaction_code",
+        "symbol",
+        "amount",
+        "price",
+        "total",
+    )
+
+
+def fact_increment_apply(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact rows that the change feed's trades have become."""
+    return _applied_trades(spark, folder, "doc_changes").select(
+        "id_transaction",
+        "feed_seq",
+        "pos",
+        "date_id",
+        "customer_id",
+        "account_id",
+        "type_transaction_id",
+        "symbol_id",
+        "amount",
+        "price",
+        "total",
+        "transaction_code",
+        "symbol",
+        "transaction_date",
+    )
 
 
 def streaming_symbol_day_volume(spark: SparkSession, folder: str) -> DataFrame:

@@ -67,10 +67,10 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def connected_components(
     nodes: DataFrame, edges: DataFrame, node: str = "node", group: str = "group"
 ) -> DataFrame:
-    """Label every node with the smallest node of its component.
+    """Label every distinct node with the smallest node of its component.
 
     ``nodes`` has one column ``node``; ``edges`` has ``node`` and ``group``
     columns (membership of a node in a group). Returns ``node, label``.
     """
     found = linked_components(star_links(edges.distinct(), node, group)).withColumnRenamed("node", node)
-    return nodes.join(found, node, "left").select(node, F.coalesce("label", node).alias("label"))
+    return nodes.select(node).distinct().join(found, node, "left").select(node, F.coalesce("label", node).alias("label"))

@@ -1,13 +1,11 @@
 """Dense surrogate keys in document order, without a single-partition window.
 
-``row_number()`` over a window with no partition sends every row to one task. At
-warehouse scale the rows are instead grouped into buckets of consecutive values
-of the leading order column (``lead div width``). One small aggregate counts the
-rows of each bucket; a running sum over that count table (one row per non-empty
-bucket, so its size is bounded by ``range / width``) gives each bucket's offset;
-and ``row_number()`` inside each bucket plus the offset gives keys 1..n in the
-requested order. Rows are shuffled once, by bucket, and every bucket holds at
-most ``width`` values of the leading column.
+``row_number()`` over a window with no partition sends every row to one task. The
+rows are instead split into consecutive ranges of the order, sorted inside each
+range and written once. Spark takes the range limits from a sample of the data,
+so ranges hold about as many rows each, however the values are spread. A small
+aggregate counts the written rows of every range; the counts of the ranges before
+it turn a row's place in its range into its key.
 """
 
 from __future__ import annotations
@@ -15,65 +13,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Aim for about this many rows per bucket, and at least a few buckets per core.
-ROWS_PER_BUCKET = 2_000_000
-BUCKETS_PER_CORE = 2
+from tradelake.session import checkpoint_dir
 
+# monotonically_increasing_id() holds the partition above this bit, the row below.
+_PARTITION_BIT = 33
 
-def bucket_width(df: DataFrame, lead: str) -> int:
-    """Width of the leading-column ranges so that buckets are many and bounded.
 
-    One aggregate over the leading column (min, max, count) sizes the buckets:
-    at least ``BUCKETS_PER_CORE`` per core, and about ``ROWS_PER_BUCKET`` rows
-    each on large inputs.
+def in_ranges(df: DataFrame, order_cols: list[str]) -> DataFrame:
+    """``df`` in as many ranges of ``order_cols`` as the session has shuffle partitions.
+
+    NULLs come first. The number is fixed, so adaptive execution does not merge
+    ranges that a later step tells apart by their partition.
     """
-    stats = df.agg(
-        F.min(lead).alias("lo"), F.max(lead).alias("hi"), F.count(F.lit(1)).alias("n")
-    ).first()
-    if stats is None or stats["n"] == 0 or stats["lo"] is None:
-        return 1
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    buckets = max(cores * BUCKETS_PER_CORE, -(-stats["n"] // ROWS_PER_BUCKET))
-    span = int(stats["hi"]) - int(stats["lo"]) + 1
-    return max(1, -(-span // buckets))
+    return df.repartitionByRange(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *order_cols)
 
 
-def number_in_order(
-    df: DataFrame,
-    order_cols: list[str],
-    id_col: str,
-    width: int | None = None,
-) -> DataFrame:
+def number_in_order(df: DataFrame, order_cols: list[str], id_col: str) -> DataFrame:
     """Add ``id_col`` numbering the rows 1, 2, ... in ``order_cols`` order.
 
-    The first order column must be an integer whose values repeat only a bounded
-    number of times (a document sequence number, for instance). The order must be
-    total for the keys to be deterministic. ``width`` defaults to
-    :func:`bucket_width` of the input.
+    The order must be total for the keys to be deterministic. The rows are
+    checkpointed, so the plan behind ``df`` is not repeated for their numbers.
     """
-    lead = order_cols[0]
-    if width is None:
-        width = bucket_width(df, lead)
-    bucketed = df.withColumn("_bucket", F.floor(F.col(lead) / F.lit(width)))
-    within = Window.partitionBy("_bucket").orderBy(*[F.col(c) for c in order_cols])
-    numbered = bucketed.withColumn("_rn", F.row_number().over(within))
-    # Bucket sizes come from a separate aggregate: it re-reads only the leading
-    # column and shuffles one partial count per bucket and task, which is far
-    # cheaper than a second shuffle of whole rows.
-    sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_bucket",
-        F.coalesce(
-            F.sum("_n").over(
-                Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("_offset"),
-    )
+    checkpoint_dir(df.sparkSession)
+    place = F.monotonically_increasing_id()
+    placed = in_ranges(df, order_cols).sortWithinPartitions(*order_cols).withColumn("_place", place).checkpoint()
+    placed = placed.withColumn("_range", F.shiftright("_place", _PARTITION_BIT))
+    sizes = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    row = F.col("_place").bitwiseAND(F.lit((1 << _PARTITION_BIT) - 1))
+    # One row per range: the number of shuffle partitions bounds the broadcast.
     return (
-        numbered.join(offsets, "_bucket")
-        .withColumn(id_col, (F.col("_offset") + F.col("_rn")).cast("bigint"))
-        .drop("_bucket", "_offset", "_rn")
+        placed.join(F.broadcast(offsets), "_range")
+        .withColumn(id_col, (F.col("_offset") + row + 1).cast("bigint"))
+        .drop("_range", "_offset", "_place")
     )
 
 

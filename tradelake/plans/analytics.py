@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelake.functions.customers import age_band
-from tradelake.operators.scans import scan_in_chunks, time_chunks
+from tradelake.operators.scans import ordered_chunks, scan_in_chunks
 
 
 def rounded_mean(values: Column) -> Column:
@@ -441,15 +441,15 @@ def running_amount_by_account(wh) -> DataFrame:
 
     A single window per account would put an account holding a third of all
     trades into one task, and calendar days would still leave a busy day of a
-    busy account in one task. The trades are instead cut into time ranges sized
-    from the data (:func:`tradelake.operators.scans.time_chunks`) and summed as a
-    chunked ordered scan (:func:`tradelake.operators.scans.scan_in_chunks`): a
+    busy account in one task. The trades are instead cut into ranges of equal size
+    (:func:`tradelake.operators.scans.ordered_chunks`) and summed as a chunked
+    ordered scan (:func:`tradelake.operators.scans.scan_in_chunks`): a
     running sum inside each (account, range) plus the totals of the account's
     earlier ranges.
     """
     rows = fact_with_accounts(wh).select("id_transaction", "id_account", "transaction_date", "amount")
     scanned = scan_in_chunks(
-        time_chunks(rows, "transaction_date", "_range"),
+        ordered_chunks(rows, ["id_account"], ["transaction_date", "id_transaction"], "_range"),
         ["id_account"],
         "_range",
         [F.col("transaction_date"), F.col("id_transaction")],

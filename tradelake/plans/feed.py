@@ -21,7 +21,7 @@ from tradelake.functions.customers import (
     is_valid_customer,
 )
 from tradelake.functions.parsing import decimal_number, extended_json_timestamp, json_limit
-from tradelake.operators.scans import scan_in_chunks, time_chunks
+from tradelake.operators.scans import ordered_chunks, scan_in_chunks
 from tradelake.sources import schemas
 
 INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
@@ -100,21 +100,27 @@ def _shape_ok(v: Column, collection: str) -> Column:
         ok = ok & _type_of(v, f"$.{key}").isNotNull()
     for key, kind in FIELD_TYPES[collection].items():
         ok = ok & _field_ok(v, f"$.{key}", kind)
+    if "account_id" in REQUIRED_KEYS[collection]:
+        # An id beyond a bigint could not be stored: the row would lose its key.
+        ok = ok & F.try_variant_get(v, "$.account_id", "bigint").isNotNull()
     return ok
 
 
 def body_variant(body: Column) -> Column:
     """The body as a Variant when it is exactly one JSON object, else NULL.
 
-    Wrapping the text in brackets makes the parser reject trailing content
-    after the first value, which it would otherwise ignore.
+    The text is parsed as the first element of a list whose second and last
+    element is the hash of the text. The parser ignores what follows a finished
+    value, so a body with content after its object, closing brackets included,
+    either breaks the list or ends it before the hash.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    mark = F.md5(body)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), mark, F.lit('"]')))
     elems = F.try_variant_get(wrapped, "$", "array<variant>")
     first = F.try_element_at(elems, F.lit(1))
-    return F.when(
-        (F.size(elems) == 1) & F.schema_of_variant(first).startswith("OBJECT"), first
-    )
+    last = F.try_variant_get(F.try_element_at(elems, F.lit(2)), "$", "string")
+    whole = (F.size(elems) == 2) & (last == mark)
+    return F.when(whole & F.schema_of_variant(first).startswith("OBJECT"), first)
 
 
 def feed_status(collection: Column, body: Column) -> Column:
@@ -144,10 +150,10 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     return classify_feed(feed).select("feed_seq", "collection", "op", "status")
 
 
-def quarantined_feed(feed: DataFrame) -> DataFrame:
-    """Unusable feed rows with their raw body and status."""
-    return classify_feed(feed).where(F.col("status") != STATUS_OK).select(
-        "feed_seq", "received_at", "collection", "op", "source_file", "body", "status"
+def unusable_rows(classified: DataFrame) -> DataFrame:
+    """Rows of a classified feed that cannot be used, exactly as delivered."""
+    return classified.where(F.col("status") != STATUS_OK).select(
+        "feed_seq", "received_at", "collection", "op", "source_file", "status", "body"
     )
 
 
@@ -187,6 +193,7 @@ def first_ok_deliveries(feed: DataFrame, collection: str) -> DataFrame:
             F.col("first.received_at").alias("received_at"),
             "op",
             "body",
+            F.md5(F.concat_ws("\n", "op", "body")).alias("content"),
         )
     )
 
@@ -248,22 +255,6 @@ def resolve_feed_trades(
     )
 
 
-def feed_fact_increment(resolved: DataFrame) -> DataFrame:
-    """Resolved feed trades ready to extend the fact (surrogate keys left open)."""
-    return resolved.where(F.col("reason").isNull()).select(
-        "feed_seq",
-        "pos",
-        F.col("account_id").alias("id_account"),
-        "owner_key",
-        F.to_date("trade_ts").alias("trade_date"),
-        "transaction_code",
-        F.when(F.col("symbol") != "", F.col("symbol")).alias("symbol"),
-        "amount",
-        "price",
-        "total",
-    )
-
-
 def new_dimension_names(resolved: DataFrame, dim: DataFrame, column: str, name_col: str) -> DataFrame:
     """Names of loadable feed trades that a dimension does not hold yet."""
     names = (
@@ -287,7 +278,8 @@ def account_events(feed: DataFrame) -> DataFrame:
         "feed_seq",
         "received_at",
         "op",
-        parsed["account_id"].alias("account_id"),
+        "content",
+        F.try_variant_get(v, "$.account_id", "bigint").alias("account_id"),
         # The limit's JSON text, so that an absent field (NULL) and an explicit
         # null (the text null) stay apart.
         F.to_json(F.try_variant_get(v, "$.limit", "variant")).alias("limit"),
@@ -384,13 +376,14 @@ def customer_events(feed: DataFrame) -> DataFrame:
     """Usable customer events with a non-empty username and name, fields derived."""
     events = first_ok_deliveries(feed, "customers")
     d = F.from_json("body", schemas.CUSTOMER_BODY)
-    parsed = events.select("feed_seq", "received_at", "op", d.alias("d")).select(
-        "feed_seq", "received_at", "op", "d.*"
+    parsed = events.select("feed_seq", "received_at", "op", "content", d.alias("d")).select(
+        "feed_seq", "received_at", "op", "content", "d.*"
     )
     return parsed.where(is_valid_customer()).select(
         "feed_seq",
         "received_at",
         "op",
+        "content",
         customer_key().alias("customer_natural_key"),
         "username",
         F.col("name").alias("name_customer"),
@@ -480,8 +473,8 @@ def customer_tier_history_from_events(customers_dim: DataFrame, events: DataFram
     starts whenever presence or tier changes into a present state and ends at
     the next change.
 
-    Every step is an ordered scan per key. They run as chunked scans over time
-    ranges of arrival (:mod:`tradelake.operators.scans`), so a customer holding
+    Every step is an ordered scan per key. They run as chunked scans
+    (:mod:`tradelake.operators.scans`), so a customer holding
     most feed events is still spread over many tasks.
     """
     key = "customer_natural_key"
@@ -505,7 +498,7 @@ def customer_tier_history_from_events(customers_dim: DataFrame, events: DataFram
     )
     # The base row sorts first: NULL received_at sorts before any arrival.
     rows = base.unionByName(events.select(key, "received_at", "feed_seq", "op", "tier"))
-    rows = time_chunks(rows, "received_at", "_chunk")
+    rows = ordered_chunks(rows, [key], ["received_at", "feed_seq"], "_chunk")
     order = [F.col("received_at").asc_nulls_first(), F.col("feed_seq")]
     order_struct = F.struct("received_at", "feed_seq")
 

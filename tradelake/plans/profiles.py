@@ -55,8 +55,7 @@ def distinct_account_ids(accounts: DataFrame) -> DataFrame:
 def transaction_codes(buckets: DataFrame) -> DataFrame:
     """Distinct non-empty codes of raw trades, with their number on every row."""
     codes = (
-        raw_trades(buckets)
-        .select("transaction_code")
+        buckets.select(F.explode("transactions.transaction_code").alias("transaction_code"))
         .where(F.col("transaction_code").isNotNull() & (F.col("transaction_code") != ""))
         .distinct()
     )
@@ -140,22 +139,22 @@ def declared_count_mismatch(buckets: DataFrame) -> DataFrame:
 
 def bad_trade_dates(buckets: DataFrame) -> DataFrame:
     """Every raw trade whose date is missing or cannot be read, with its raw text."""
-    return (
-        raw_trades(buckets)
-        .where(extended_json_timestamp("raw_date").isNull())
-        .select("doc_seq", "pos", "account_id", F.col("raw_date").alias("raw_date"))
+    dates = buckets.select("doc_seq", "account_id", F.posexplode("transactions.date").alias("pos", "raw_date"))
+    return dates.where(extended_json_timestamp("raw_date").isNull()).select(
+        "doc_seq", F.col("pos").cast("int").alias("pos"), "account_id", "raw_date"
     )
 
 
 def duplicate_trades(buckets: DataFrame) -> DataFrame:
     """Groups of identical trades (all seven raw fields) within one bucket.
 
-    Grouping by the bucket and the seven fields is a plain aggregate; NULLs group
-    together, so NULL equals NULL as required.
+    Only buckets that hold fewer distinct trades than trades are unnested and
+    grouped. NULLs group together, so NULL equals NULL as required.
     """
+    repeating = buckets.where(F.size(F.array_distinct("transactions")) < F.size("transactions"))
     fields = ["raw_date", "raw_amount", "transaction_code", "symbol", "raw_price", "raw_total", "raw_quantity"]
     return (
-        raw_trades(buckets)
+        raw_trades(repeating)
         .groupBy("doc_seq", *fields)
         .agg(F.min("pos").alias("first_pos"), F.count(F.lit(1)).alias("n_copies"))
         .where(F.col("n_copies") > 1)

@@ -1,12 +1,12 @@
 """Stored tables that feed events merge into, without rebuilding from the base.
 
-Each store is a Parquet table partitioned by a hash bucket of its key. A merge
-reads only the buckets that the new events touch, computes their new content
-with the merge rules of :mod:`tradelake.plans.feed`, checkpoints it (which cuts
-the lineage to the files about to be replaced) and rewrites just those buckets
-with dynamic partition overwrite. A ledger of applied feed rows makes a rerun
-of the same feed a no-op. Merges depend only on the set of events applied, so
-any split of the feed into batches gives the same table.
+A store keeps its starting documents and every distinct event delivered so far,
+both as Parquet tables partitioned by a hash bucket of the key. An event is known
+by the content of its feed row, so a repeated delivery changes nothing, whichever
+batch it comes in; only if it turns out to be the earlier one does the event move
+to that time. A merge reads and rewrites just the buckets that its events touch.
+The result depends only on the set of events delivered, so any split of the feed
+into batches, in any order and with any repetition, gives the same table.
 """
 
 from __future__ import annotations
@@ -57,216 +57,120 @@ def rewrite_buckets(df: DataFrame, path: str, reads_target: bool = True) -> None
     )
 
 
-def new_events(spark: SparkSession, ledger_path: str, events: DataFrame) -> DataFrame:
-    """Events whose feed row is not in the ledger yet."""
-    ledger = _read(spark, ledger_path)
-    if ledger is None:
-        return events
-    return events.join(ledger.select("feed_seq"), "feed_seq", "left_anti")
+class EventStore:
+    """Starting documents and the distinct events of each key, in buckets of the key."""
 
-
-def record_applied(events: DataFrame, ledger_path: str) -> None:
-    events.select("feed_seq").distinct().write.mode("append").parquet(ledger_path)
-
-
-class AccountStore:
-    """Account documents with the replace/delete cuts applied so far.
-
-    One table holds both document rows (``kind = 'doc'``) and per-id cuts
-    (``kind = 'cut'``), so a bucket whose documents were all deleted still has
-    its cut row and is rewritten rather than left stale.
-    """
+    key: str
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
         self.spark, self.path, self.buckets = spark, path.rstrip("/"), buckets
 
-    @property
-    def state_path(self) -> str:
-        return f"{self.path}/state"
+    def _p(self, name: str) -> str:
+        return f"{self.path}/{name}"
 
-    @property
-    def ledger_path(self) -> str:
-        return f"{self.path}/applied"
+    def _bucketed(self, df: DataFrame) -> DataFrame:
+        return df.withColumn("bucket", key_bucket(F.col(self.key), self.buckets))
 
-    def _docs(self, rows: DataFrame) -> DataFrame:
-        return rows.select(
-            F.lit("doc").alias("kind"),
-            *feed.ACCOUNT_STATE_COLUMNS,
-            F.lit(None).cast("struct<order_ts:timestamp_ntz,order_seq:bigint>").alias("cut"),
-            key_bucket(F.col("account_id"), self.buckets).alias("bucket"),
-        )
+    def _stored(self, name: str, buckets: list[int] | None = None) -> DataFrame | None:
+        """A stored table, or just some of its buckets, which is all that is then read."""
+        table = _read(self.spark, self._p(name))
+        return table if table is None or buckets is None else table.where(F.col("bucket").isin(buckets))
 
-    def _cuts(self, cuts: DataFrame) -> DataFrame:
-        return cuts.select(
-            F.lit("cut").alias("kind"),
-            F.lit(None).cast("string").alias("origin"),
-            F.lit(None).cast("bigint").alias("origin_seq"),
-            F.lit(None).cast("timestamp_ntz").alias("order_ts"),
-            F.lit(None).cast("bigint").alias("order_seq"),
-            "account_id",
-            F.lit(None).cast("double").alias("limit_budget"),
-            F.lit(None).cast("array<string>").alias("products"),
-            "cut",
-            key_bucket(F.col("account_id"), self.buckets).alias("bucket"),
-        )
+    def _start(self, documents: DataFrame) -> bool:
+        """Write the starting documents unless the store exists; tells whether it did."""
+        if self._stored("base") is not None:
+            return False
+        rewrite_buckets(self._bucketed(documents), self._p("base"), reads_target=False)
+        return True
 
-    def initialize(self, accounts: DataFrame) -> None:
-        """Start the store from the account documents, if it does not exist yet."""
-        if _read(self.spark, self.state_path) is None:
-            rewrite_buckets(
-                self._docs(feed.base_account_state(accounts)), self.state_path, reads_target=False
-            )
+    def _events(self, feed_rows: DataFrame) -> DataFrame:
+        raise NotImplementedError
+
+    def _publish(self, events: DataFrame, buckets: list[int]) -> None:
+        """Bring tables derived from the events of some buckets up to date."""
 
     def merge(self, feed_rows: DataFrame) -> int:
-        """Merge the usable account events of ``feed_rows``; returns events applied."""
-        events = new_events(self.spark, self.ledger_path, feed.account_events(feed_rows))
-        events = events.withColumn("bucket", key_bucket(F.col("account_id"), self.buckets)).checkpoint()
-        n = events.count()
-        if n == 0:
+        """Merge the usable events of ``feed_rows``; returns how many were new or moved."""
+        checkpoint_dir(self.spark)
+        events = self._bucketed(self._events(feed_rows)).checkpoint()
+        buckets = [r["bucket"] for r in events.select("bucket").distinct().collect()]
+        stored = self._stored("events", buckets)
+        if stored is not None:
+            known = stored.select("bucket", "content", F.struct("received_at", "feed_seq").alias("known"))
+            moved = F.col("known").isNull() | (F.struct("received_at", "feed_seq") < F.col("known"))
+            events = events.join(known, ["bucket", "content"], "left").where(moved).drop("known").checkpoint()
+        changed = [r["bucket"] for r in events.select("bucket").distinct().collect()]
+        if not changed:
             return 0
-        touched = events.select("bucket").distinct()
-        state = self.spark.read.parquet(self.state_path).join(touched, "bucket", "left_semi")
-        rows = state.where(F.col("kind") == "doc").select(*feed.ACCOUNT_STATE_COLUMNS)
-        cuts = state.where(F.col("kind") == "cut").select("account_id", "cut")
-        merged, new_cuts = feed.merge_accounts(rows, cuts, events.drop("bucket"))
-        rewrite_buckets(self._docs(merged).unionByName(self._cuts(new_cuts)), self.state_path)
-        record_applied(events, self.ledger_path)
-        return n
-
-    def current(self) -> DataFrame:
-        state = self.spark.read.parquet(self.state_path)
-        return state.where(F.col("kind") == "doc").select(
-            "origin", "origin_seq", "account_id", "limit_budget", "products"
-        )
+        everything = events
+        if stored is not None:
+            others = stored.where(F.col("bucket").isin(changed)).join(events, ["bucket", "content"], "left_anti")
+            everything = others.unionByName(events).checkpoint()
+        # The events are written last: a merge that stops before has no effect
+        # on what the next one takes for new, and is simply repeated.
+        self._publish(everything, changed)
+        rewrite_buckets(everything, self._p("events"), reads_target=False)
+        return events.count()
 
 
-class CustomerStore:
-    """Customer documents kept as the base documents plus the events that still matter.
+class AccountStore(EventStore):
+    """Account documents, of which an id may have several."""
 
-    Per key only the latest replace/delete and the inserts after it can decide
-    the current document, so a merge keeps exactly those; the current documents
-    are derived from them with :func:`tradelake.plans.feed.merge_customers`.
-    """
+    key = "account_id"
 
-    EVENT_COLUMNS = ["feed_seq", "received_at", "op", *feed.CUSTOMER_STATE_COLUMNS]
+    def initialize(self, accounts: DataFrame) -> None:
+        """Start the store from the account documents, if it does not exist yet."""
+        self._start(feed.base_account_state(accounts))
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
-        self.spark, self.path, self.buckets = spark, path.rstrip("/"), buckets
+    def _events(self, feed_rows: DataFrame) -> DataFrame:
+        return feed.account_events(feed_rows)
 
-    @property
-    def base_path(self) -> str:
-        return f"{self.path}/base"
+    def current(self) -> DataFrame:
+        documents, events = self._stored("base"), self._stored("events")
+        if events is not None:
+            documents, _ = feed.merge_accounts(documents, None, events)
+        return documents.select("origin", "origin_seq", "account_id", "limit_budget", "products")
 
-    @property
-    def events_path(self) -> str:
-        return f"{self.path}/events"
 
-    @property
-    def ledger_path(self) -> str:
-        return f"{self.path}/applied"
+class CustomerStore(EventStore):
+    """Customer documents, one for each key."""
 
-    def _bucketed(self, df: DataFrame) -> DataFrame:
-        return df.withColumn("bucket", key_bucket(F.col("customer_natural_key"), self.buckets))
+    key = "customer_natural_key"
 
     def initialize(self, customers_dim: DataFrame) -> None:
-        if _read(self.spark, self.base_path) is None:
-            rewrite_buckets(
-                self._bucketed(customers_dim.select(*feed.CUSTOMER_STATE_COLUMNS)),
-                self.base_path,
-                reads_target=False,
-            )
-
-    @staticmethod
-    def compact(events: DataFrame) -> DataFrame:
-        """Keep, per key, the latest replace/delete and the inserts after it."""
-        order = F.struct("received_at", "feed_seq")
-        cut = (
-            events.where(F.col("op").isin("replace", "delete"))
-            .groupBy("customer_natural_key")
-            .agg(F.max(order).alias("cut"))
-        )
-        with_cut = events.join(cut, "customer_natural_key", "left")
-        keep = F.col("cut").isNull() | (order > F.col("cut")) | (order == F.col("cut"))
-        return with_cut.where(keep).drop("cut")
+        self._start(customers_dim.select(*feed.CUSTOMER_STATE_COLUMNS))
 
-    def merge(self, feed_rows: DataFrame) -> int:
-        events = new_events(
-            self.spark, self.ledger_path, feed.customer_events(feed_rows).select(*self.EVENT_COLUMNS)
-        )
-        fresh = self._bucketed(events).checkpoint()
-        n = fresh.count()
-        if n == 0:
-            return 0
-        touched = fresh.select("bucket").distinct()
-        stored = _read(self.spark, self.events_path)
-        combined = fresh
-        if stored is not None:
-            combined = stored.join(touched, "bucket", "left_semi").unionByName(fresh)
-        # Compaction keeps the latest cut of every key, or all of its events when
-        # it has none, so every touched bucket is present in what is written.
-        rewrite_buckets(self._bucketed(self.compact(combined.drop("bucket"))), self.events_path)
-        record_applied(fresh, self.ledger_path)
-        return n
+    def _events(self, feed_rows: DataFrame) -> DataFrame:
+        return feed.customer_events(feed_rows)
 
     def current(self) -> DataFrame:
-        base = self.spark.read.parquet(self.base_path).drop("bucket")
-        stored = _read(self.spark, self.events_path)
-        if stored is None:
-            return base.select(*feed.CUSTOMER_STATE_COLUMNS)
-        return feed.merge_customers(base, stored.drop("bucket")).select(
-            *feed.CUSTOMER_STATE_COLUMNS
-        )
+        documents, events = self._stored("base"), self._stored("events")
+        if events is not None:
+            documents = feed.merge_customers(documents, events)
+        return documents.select(*feed.CUSTOMER_STATE_COLUMNS)
 
 
-class TierHistoryStore:
+class TierHistoryStore(CustomerStore):
     """Dated tier versions per customer, extended as feed events arrive.
 
-    The customer events are kept in full (bucketed by key); a merge recomputes
-    the versions of the touched buckets only, from the base tiers and every
-    event of those keys, so late events that arrive out of order still land in
-    the right place.
+    The versions of the touched buckets are recomputed from the starting tiers
+    and every event of those keys, so late events still land in the right place.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
-        self.spark, self.path, self.buckets = spark, path.rstrip("/"), buckets
-
-    def _p(self, name: str) -> str:
-        return f"{self.path}/{name}"
-
-    def _bucketed(self, df: DataFrame) -> DataFrame:
-        return df.withColumn("bucket", key_bucket(F.col("customer_natural_key"), self.buckets))
-
     def initialize(self, customers_dim: DataFrame) -> None:
-        if _read(self.spark, self._p("base")) is None:
-            base = self._bucketed(customers_dim.select(*feed.CUSTOMER_STATE_COLUMNS))
-            rewrite_buckets(base, self._p("base"), reads_target=False)
+        if self._start(customers_dim.select(*feed.CUSTOMER_STATE_COLUMNS)):
             # The history starts from the written base, so the customer
             # dimension is computed once.
-            written = self.spark.read.parquet(self._p("base")).drop("bucket")
-            history = feed.customer_tier_history_from_events(written, None)
+            history = feed.customer_tier_history_from_events(self._stored("base").drop("bucket"), None)
             rewrite_buckets(self._bucketed(history), self._p("history"), reads_target=False)
 
-    def merge(self, feed_rows: DataFrame) -> int:
-        events = new_events(self.spark, self._p("applied"), feed.customer_events(feed_rows))
-        events = self._bucketed(events).checkpoint()
-        n = events.count()
-        if n == 0:
-            return 0
-        touched = events.select("bucket").distinct()
-        stored = _read(self.spark, self._p("events"))
-        all_events = events if stored is None else stored.join(touched, "bucket", "left_semi").unionByName(events)
-        all_events = all_events.checkpoint()
-        base = self.spark.read.parquet(self._p("base")).join(touched, "bucket", "left_semi")
-        history = feed.customer_tier_history_from_events(base.drop("bucket"), all_events.drop("bucket"))
-        # The history is computed from the base and the checkpointed events,
-        # never from the files being replaced.
+    def _publish(self, events: DataFrame, buckets: list[int]) -> None:
+        base = self._stored("base", buckets).drop("bucket")
+        history = feed.customer_tier_history_from_events(base, events.drop("bucket"))
         rewrite_buckets(self._bucketed(history), self._p("history"), reads_target=False)
-        rewrite_buckets(all_events, self._p("events"), reads_target=False)
-        record_applied(events, self._p("applied"))
-        return n
 
     def current(self) -> DataFrame:
-        return self.spark.read.parquet(self._p("history")).drop("bucket")
+        return self._stored("history").drop("bucket")
 
 
 def _append_names(dim: DataFrame, names: DataFrame, id_col: str, name_col: str) -> DataFrame:
@@ -282,41 +186,43 @@ def _append_names(dim: DataFrame, names: DataFrame, id_col: str, name_col: str)
     )
 
 
-def extend_fact(spark: SparkSession, root: str, feed_rows: DataFrame) -> dict[str, int]:
+FED_TRADES = "fed_transactions"
+
+
+def extend_fact(spark: SparkSession, root: str, feed_rows: DataFrame, source: str = "doc_feed") -> dict[str, int]:
     """Append feed trades to the stored warehouse under ``root`` without a rebuild.
 
-    Trades already appended (by feed_seq and position) are skipped, so rerunning
-    the same feed adds nothing. Loadable trades get new fact keys after the
-    largest one; symbols, codes and days the dimensions lack get new rows first,
-    so the foreign keys keep holding. Unresolved trades go to ``feed_quarantine``
-    with their reason. Returns the number of rows appended per table.
+    Trades of the feed ``source`` are applied once, by the content of their feed
+    row. Loadable trades get new fact keys after the largest one; symbols, codes
+    and days that the dimensions lack get new rows first. All trades of a call,
+    those that cannot be loaded with their reason, are then appended to
+    ``fed_transactions`` in one write. Only that write decides what counts as
+    applied, so a call that stops midway can be repeated: it finds the names it
+    added before and appends the trades once. Returns the rows appended per table.
     """
     root = root.rstrip("/")
+
     def read(name: str) -> DataFrame:
         return spark.read.parquet(f"{root}/{name}")
 
-    ledger_path = f"{root}/_feed_ledger"
-    trades = feed.feed_trade_rows(feed_rows)
-    ledger = _read(spark, ledger_path)
-    if ledger is not None:
-        trades = trades.join(ledger, ["feed_seq", "pos"], "left_anti")
-    accounts = read("dim_accounts")
-    resolved = feed.resolve_feed_trades(trades, accounts, read("account_ownership"))
     checkpoint_dir(spark)
-    resolved = resolved.checkpoint()
+    deliveries = feed.first_ok_deliveries(feed_rows, "transactions")
+    fed = _read(spark, f"{root}/{FED_TRADES}")
+    if fed is not None:
+        applied = fed.where(F.col("source") == source).select("content").distinct()
+        deliveries = deliveries.join(applied, "content", "left_anti")
+    deliveries = deliveries.checkpoint()
+    trades = feed.feed_trades(deliveries).join(deliveries.select("feed_seq", "content"), "feed_seq")
+    accounts = read("dim_accounts")
+    resolved = feed.resolve_feed_trades(trades, accounts, read("account_ownership")).checkpoint()
     if resolved.isEmpty():
         return {}
     counts: dict[str, int] = {}
-    symbols, types = read("dim_symbol"), read("dim_type_transactions")
-    new_symbols = _append_names(
-        symbols, feed.new_dimension_names(resolved, symbols, "symbol", "name_symbol"),
-        "id_symbol", "name_symbol",
-    ).checkpoint()
-    new_types = _append_names(
-        types,
-        feed.new_dimension_names(resolved, types, "transaction_code", "name_type_transaction"),
-        "id_type_transaction", "name_type_transaction",
-    ).checkpoint()
+
+    def append(df: DataFrame, name: str) -> None:
+        df.write.mode("append").parquet(f"{root}/{name}")
+        counts[name] = df.count()
+
     kept = resolved.where(F.col("reason").isNull())
     days = kept.select(F.to_date("trade_ts").alias("full_date")).distinct()
     new_days = days.join(read("dim_dates").select("full_date"), "full_date", "left_anti").select(
@@ -325,18 +231,25 @@ def extend_fact(spark: SparkSession, root: str, feed_rows: DataFrame) -> dict[st
         F.year("full_date").alias("year"),
         F.month("full_date").alias("month"),
         F.dayofmonth("full_date").alias("day"),
-    ).checkpoint()
-    all_symbols = symbols.unionByName(new_symbols)
-    all_types = types.unionByName(new_types)
+    )
+    append(new_days.checkpoint(), "dim_dates")
+    for name, column, id_col, name_col in (
+        ("dim_symbol", "symbol", "id_symbol", "name_symbol"),
+        ("dim_type_transactions", "transaction_code", "id_type_transaction", "name_type_transaction"),
+    ):
+        dim = read(name)
+        names = feed.new_dimension_names(resolved, dim, column, name_col)
+        append(_append_names(dim, names, id_col, name_col).checkpoint(), name)
+
+    top = read("fact_transactions").agg(F.max("id_transaction")).first()[0] or 0
+    if fed is not None:
+        top = max(top, fed.agg(F.max("id_transaction")).first()[0] or 0)
     keys = account_key_map(accounts).withColumnRenamed("id_account", "account_id")
-    top = read("fact_transactions").agg(
-        F.coalesce(F.max("id_transaction"), F.lit(0)).alias("top")
-    ).first()["top"]
-    rows = (
-        kept.drop("owner_key")
-        .join(keys, "account_id")
-        .join(all_types.withColumnRenamed("name_type_transaction", "transaction_code"), "transaction_code")
-        .join(all_symbols.withColumnRenamed("name_symbol", "symbol"), "symbol", "left")
+    types = read("dim_type_transactions").withColumnRenamed("name_type_transaction", "transaction_code")
+    loaded = (
+        kept.join(keys, "account_id")
+        .join(types, "transaction_code")
+        .join(read("dim_symbol").withColumnRenamed("name_symbol", "symbol"), "symbol", "left")
         .select(
             "feed_seq",
             "pos",
@@ -345,32 +258,31 @@ def extend_fact(spark: SparkSession, root: str, feed_rows: DataFrame) -> dict[st
             F.col("account_key").alias("account_id"),
             F.col("id_type_transaction").alias("type_transaction_id"),
             F.col("id_symbol").alias("symbol_id"),
-            "amount",
-            "price",
-            "total",
-            "transaction_code",
-            F.col("trade_ts").alias("transaction_date"),
         )
     )
-    numbered = number_in_order(rows, ["feed_seq", "pos"], "_n").withColumn(
-        "id_transaction", F.col("_n") + F.lit(top)
-    )
-    fact_columns = read("fact_transactions").columns
-    appended = numbered.select(*fact_columns).checkpoint()
-    rejected = resolved.where(F.col("reason").isNotNull()).select(
-        F.lit("fact_transactions").alias("table_name"),
-        F.col("feed_seq").alias("source_seq"),
+    numbered = number_in_order(loaded.checkpoint(), ["feed_seq", "pos"], "_n")
+    facts = numbered.withColumn("id_transaction", F.col("_n") + F.lit(top)).drop("_n")
+    outcome = resolved.select(
+        F.lit(source).alias("source"),
+        "content",
+        "feed_seq",
         "pos",
         "reason",
-    )
-    for name, df in (
-        ("dim_symbol", new_symbols),
-        ("dim_type_transactions", new_types),
-        ("dim_dates", new_days),
-        ("fact_transactions", appended),
-        ("feed_quarantine", rejected),
-    ):
-        df.write.mode("append").parquet(f"{root}/{name}")
-        counts[name] = df.count()
-    resolved.select("feed_seq", "pos").write.mode("append").parquet(ledger_path)
+        F.col("account_id").alias("id_account"),
+        "owner_key",
+        "amount",
+        "price",
+        "total",
+        "transaction_code",
+        F.when(F.col("symbol") != "", F.col("symbol")).alias("symbol"),
+        F.col("trade_ts").alias("transaction_date"),
+    ).join(facts, ["feed_seq", "pos"], "left")
+    outcome = outcome.checkpoint()
+    counts["fact_transactions"] = outcome.where(F.col("reason").isNull()).count()
+    append(outcome, FED_TRADES)
     return counts
+
+
+def fed_trades(spark: SparkSession, root: str, source: str = "doc_feed") -> DataFrame:
+    """The trades of one feed as they were applied, with a ``reason`` where they could not be loaded."""
+    return spark.read.parquet(f"{root.rstrip('/')}/{FED_TRADES}").where(F.col("source") == source)

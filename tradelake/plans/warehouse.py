@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from tradelake.functions.parsing import date_key
 from tradelake.operators.ordering import number_sorted_names
@@ -75,10 +76,6 @@ def build_warehouse(collections: Collections) -> Warehouse:
     )
 
 
-def load_warehouse(spark: SparkSession, folder: str) -> Warehouse:
-    return build_warehouse(read_collections(spark, folder))
-
-
 def quarantine(wh: Warehouse) -> DataFrame:
     """Every source row the load rejects, with the first rule it breaks."""
     customers = wh.collections.customers
@@ -135,11 +132,11 @@ def foreign_key_orphans(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per foreign key: child rows whose non-null key has no parent."""
     parts = []
     for name, child, child_col, parent, parent_col in FOREIGN_KEYS:
-        keys = tables[child].select(F.col(child_col).alias("k")).where(F.col("k").isNotNull())
+        keys = tables[child].where(F.col(child_col).isNotNull()).groupBy(F.col(child_col).alias("k"))
         parents = tables[parent].select(F.col(parent_col).alias("k"))
-        orphans = keys.join(parents, "k", "left_anti")
+        orphans = keys.agg(F.count(F.lit(1)).alias("n")).join(parents, "k", "left_anti")
         parts.append(
-            orphans.agg(F.count(F.lit(1)).alias("n_orphans")).select(
+            orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n_orphans")).select(
                 F.lit(name).alias("constraint_name"), "n_orphans"
             )
         )
@@ -227,9 +224,9 @@ STAGED_TRADE_COLUMNS = [
 def refresh_warehouse(
     spark: SparkSession, folder: str, root: str, timings: dict[str, float] | None = None
 ) -> dict[str, DataFrame]:
-    """Build the warehouse from the collections in ``folder`` and replace it under ``root``.
+    """Build the warehouse from the collections in ``folder`` in the new folder ``root``.
 
-    Sources are checked first, so a missing or empty collection replaces
+    Sources are checked first, so a missing or empty collection writes
     nothing. Customers and accounts are resolved and written first; then the
     trade buckets are unnested, parsed and resolved against the written
     accounts exactly once, into a staged table from which the date, symbol and
@@ -237,8 +234,8 @@ def refresh_warehouse(
     each table and reading it back cuts the lineage, so no step recomputes an
     earlier one. The quarantine and the load audit are written next to the
     tables. Foreign keys are checked on the written tables; any orphan fails the
-    refresh. Every table is written in overwrite mode, so reruns never
-    accumulate rows. ``timings``, when given, receives the seconds each step
+    refresh. Nothing that exists is replaced: an earlier warehouse stays as it is,
+    and a refresh into a folder that holds one fails. ``timings``, when given, receives the seconds each step
     took.
     """
     clock = time.perf_counter()
@@ -250,7 +247,7 @@ def refresh_warehouse(
 
     def write(df: DataFrame, name: str) -> DataFrame:
         started = time.perf_counter()
-        df.write.mode("overwrite").parquet(f"{root}/{name}")
+        df.write.parquet(f"{root}/{name}")
         if timings is not None:
             timings[name] = time.perf_counter() - started
         return spark.read.parquet(f"{root}/{name}")
@@ -332,12 +329,26 @@ class StoredWarehouse:
         return self.fact_transactions.sparkSession.read.parquet(f"{self.root}/{name}")
 
 
+def _read_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A warehouse table; the fact includes the trades that feeds have added since its load."""
+    table = spark.read.parquet(f"{root}/{name}")
+    if name != "fact_transactions":
+        return table
+    try:
+        fed = spark.read.parquet(f"{root}/fed_transactions")
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return table
+        raise
+    return table.unionByName(fed.where(F.col("reason").isNull()).select(*table.columns))
+
+
 def open_warehouse(spark: SparkSession, folder: str, root: str) -> StoredWarehouse:
     """The warehouse last refreshed into ``root`` from the collections in ``folder``."""
     root = root.rstrip("/")
 
     def read(name: str) -> DataFrame:
-        return spark.read.parquet(f"{root}/{name}")
+        return _read_stored(spark, root, name)
 
     return StoredWarehouse(
         root=root,
@@ -351,7 +362,7 @@ def open_warehouse(spark: SparkSession, folder: str, root: str) -> StoredWarehou
 
 def read_warehouse(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     root = root.rstrip("/")
-    return {name: spark.read.parquet(f"{root}/{name}") for name in TABLES}
+    return {name: _read_stored(spark, root, name) for name in TABLES}
 
 
 def table_sizes(tables: dict[str, DataFrame]) -> DataFrame:

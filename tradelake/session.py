@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -23,6 +22,10 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Streaming state that grows with the feed stays on disk instead of the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
@@ -70,7 +73,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
     master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not master.startswith("local") or master.startswith("local-cluster"):
         raise RuntimeError(
             "spark.checkpoint.dir must name a shared folder when running on a cluster"
         )
@@ -82,8 +85,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def scratch_root(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the shared checkpoint folder."""
-    base = os.environ.get("TRADELAKE_SCRATCH") or checkpoint_dir(spark)
-    return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return f"{checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def warehouse_root(spark: SparkSession) -> str:

@@ -21,28 +21,30 @@ ACCOUNTS = "accounts"
 TRANSACTIONS = "transactions"
 
 
+class SchemaError(ValueError):
+    """Files of a table do not have its declared schema."""
+
+
 def table_path(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, table: str, schema) -> DataFrame:
-    """Read one Parquet table with a declared schema (never inferred)."""
-    return spread(spark.read.schema(schema).parquet(table_path(folder, table)))
-
-
-def spread(df: DataFrame, key: str = "doc_seq") -> DataFrame:
-    """Give a table read as fewer splits than the cluster has cores more partitions.
+    """Read one Parquet table with its declared schema.
 
-    A small collection stored as one file is read as one split, which would run
-    every later narrow step (unnesting, parsing) in a single task. Large inputs
-    already have more splits than cores and are returned unchanged, so this never
-    adds a shuffle at scale.
+    Fails when the files lack a declared column or hold it in another type, also
+    if the caller goes on to read none of the columns.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
-        return df
-    column = key if key in df.columns else df.columns[0]
-    return df.repartition(parallelism, column)
+    path = table_path(folder, table)
+    found = {field.name: field.dataType.simpleString() for field in spark.read.parquet(path).schema}
+    wrong = [
+        f"{field.name} is {found.get(field.name, 'missing')}, not {field.dataType.simpleString()}"
+        for field in schema
+        if found.get(field.name) != field.dataType.simpleString()
+    ]
+    if wrong:
+        raise SchemaError(f"{path} does not have the declared schema: {'; '.join(wrong)}")
+    return spark.read.schema(schema).parquet(path)
 
 
 def try_read_table(spark: SparkSession, folder: str, table: str, schema) -> DataFrame | None:
@@ -76,8 +78,8 @@ def read_buckets(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "trade_buckets", schemas.TRADE_BUCKETS)
 
 
-def read_feed(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "doc_feed", schemas.DOC_FEED)
+def read_feed(spark: SparkSession, folder: str, table: str = "doc_feed") -> DataFrame:
+    return read_table(spark, folder, table, schemas.DOC_FEED)
 
 
 def read_collections(spark: SparkSession, folder: str) -> Collections:
