@@ -42,9 +42,9 @@ def test_no_python_udf_or_cartesian_product(spark, small_dir, name):
 def test_lazy_fact_plan_has_no_single_partition_window_over_trades(spark, small_dir):
     fact = build_warehouse(read_collections(spark, small_dir)).fact_transactions
     text = plan_text(fact)
-    # Trade rows are numbered inside windows partitioned by their ordering bucket;
-    # the only unpartitioned window runs over the per-bucket counts.
-    assert "row_number() windowspecdefinition(_bucket" in text
+    # Trade rows are numbered by their place in a sorted range; the only window
+    # is the running sum over the counts of the ranges.
+    assert "sum(_n" in text and "row_number()" not in text
 
 
 def test_scans_prune_columns(spark, small_dir):
