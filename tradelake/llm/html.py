@@ -38,8 +38,15 @@ NAMES = set(
 )
 # Elements that a new element of the given kinds ends.
 ENDS = {
-    "p": "p", "li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"
-}
+    "p": "p",
+    "li": "li",
+    "dt": "dt dd",
+    "dd": "dt dd",
+    "tr": "tr td th",
+    "td": "td th",
+    "th": "td th",
+    "option": "option",
+}
 _ENDS_PARAGRAPH = set(
     "address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr "
     "main menu nav ol p pre section table ul".split()
