@@ -2,7 +2,9 @@
 
 import random
 
-from tradelake.llm.suffixes import without_repeats
+import numpy as np
+
+from tradelake.llm.suffixes import Runs, without_repeats
 
 
 def plain_cuts(rows):
@@ -50,3 +52,14 @@ def test_long_texts_are_cut_across_pieces(spark):
     rows = {r.doc_id: r for r in without_repeats(docs).collect()}
     assert (rows[1].n_removed, rows[2].n_removed, rows[2].n_spans) == (0, 1_400_000, 1)
     assert bytes(rows[2].kept) == b"newend"
+
+
+def test_different_texts_with_equal_first_hashes_stay(spark):
+    # Made-up strings, searched for because their first 64-bit hashes are equal.
+    one = "czmkshxkqrgrigsqehfcwwipdrcqculbmtcwwaighihqhmduab"
+    two = "hposwjjrieoqltulkjigyjlwtkrosaztkoilfsfmbeykdduqab"
+    texts = [one, two, "-" + one[1:], "-" + two[1:]]
+    assert len({int(Runs(np.frombuffer(t.encode(), dtype=np.uint8)).texts[0]) for t in texts}) == 3
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for parts in (1, 4):
+        assert [r.n_removed for r in without_repeats(docs.repartition(parts)).collect()] == [0] * 4

@@ -10,6 +10,10 @@ only repeated text reaches the last digits. The digits are hashes:
 2. the run's whole text. Equal runs repeat all their windows;
 3. the window itself, for runs that share their anchor but not all their text.
 
+Strings count as equal when two hashes are: a run's anchor and text, and two
+independent hashes of a window. One alone would take some different windows of a
+large corpus for equal.
+
 Equal groups after the last digit are exactly the repeated windows. The digits are
 sorted in numpy, in buckets whose number follows from the amount of text. Of equal
 texts in a batch of documents only the first document's is sent to a bucket, so
@@ -33,22 +37,22 @@ from tradelake.llm.tables import stored
 WINDOW = 50
 ANCHOR = 24
 _PIECE = 1 << 20
-_BASE = 0x9E3779B97F4A7C15
+_BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
 _LAST = (1 << 63) - 1
 _BUCKET_BYTES = 16 << 20
 
 
-@lru_cache(maxsize=1)
-def _powers() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Random numbers for the bytes, the powers of the hash base, and their inverses, modulo 2**64."""
-    values = np.random.default_rng(11).integers(0, 1 << 64, 256, dtype=np.uint64)
+@lru_cache(maxsize=len(_BASES))
+def _powers(number: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Random numbers for the bytes, the powers of a hash base, and their inverses, modulo 2**64."""
+    values = np.random.default_rng(11 + number).integers(0, 1 << 64, 256, dtype=np.uint64)
 
     def powers(base: int) -> np.ndarray:
         factors = np.full(_PIECE + WINDOW, base, dtype=np.uint64)
         factors[0] = 1
         return np.cumprod(factors, dtype=np.uint64)
 
-    return values, powers(_BASE), powers(pow(_BASE, -1, 1 << 64))
+    return values, powers(_BASES[number]), powers(pow(_BASES[number], -1, 1 << 64))
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -65,14 +69,24 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (width - reach)], values[width - reach :]) if width > reach else values
 
 
+class _Hashes:
+    """Hashes of all strings within a piece of text; each ``number`` gives independent ones."""
+
+    def __init__(self, data: np.ndarray, number: int) -> None:
+        values, powers, self.inverse = _powers(number)
+        self.sums = np.zeros(len(data) + 1, dtype=np.uint64)
+        np.cumsum(values[data] * powers[: len(data)], out=self.sums[1:])
+
+    def of(self, begins: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
+        return (self.sums[begins + sizes] - self.sums[begins]) * self.inverse[begins]
+
+
 class Runs:
     """The runs of a piece of text: windows that begin at ``first`` to ``last`` share an anchor."""
 
     def __init__(self, data: np.ndarray) -> None:
-        values, powers, self.inverse = _powers()
-        self.sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum(values[data] * powers[: len(data)], out=self.sums[1:])
-        grams = _mixed(self._hash(np.arange(len(data) - ANCHOR + 1), ANCHOR))
+        self.data, self.hashes = data, _Hashes(data, 0)
+        grams = _mixed(self.hashes.of(np.arange(len(data) - ANCHOR + 1), ANCHOR))
         places = np.arange(len(grams), dtype=np.uint64)
         order = (grams & ~np.uint64(_PIECE * 2 - 1)) | places
         anchors = (_smallest(order, WINDOW - ANCHOR + 1) & np.uint64(_PIECE * 2 - 1)).astype(np.int64)
@@ -81,18 +95,19 @@ class Runs:
         self.last = np.append(begins[1:], len(anchors)) - 1
         self.anchors = (grams[anchors[begins]] >> np.uint64(16)).astype(np.int64)
         sizes = self.last - self.first + WINDOW
-        text = self._hash(self.first, sizes) ^ (sizes.astype(np.uint64) << np.uint64(40))
+        text = self.hashes.of(self.first, sizes) ^ (sizes.astype(np.uint64) << np.uint64(40))
         self.texts = (_mixed(text) >> np.uint64(8)).astype(np.int64)
 
-    def _hash(self, begins: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
-        return (self.sums[begins + sizes] - self.sums[begins]) * self.inverse[begins]
-
     def windows(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the windows of the chosen runs begin, and their hashes."""
         sizes = (self.last - self.first + 1)[chosen]
         offsets = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         begins = np.repeat(self.first[chosen], sizes) + offsets
-        return begins, (_mixed(self._hash(begins, WINDOW)) >> np.uint64(8)).astype(np.int64)
+        return begins, (_mixed(self.hashes.of(begins, WINDOW)) >> np.uint64(8)).astype(np.int64)
+
+    def second_hashes(self, begins: np.ndarray) -> np.ndarray:
+        """Independent hashes of the windows that begin at ``begins``."""
+        return (_mixed(_Hashes(self.data, 1).of(begins, WINDOW)) >> np.uint64(16)).astype(np.int64)
 
 
 def pieces(text: bytes) -> Iterator[tuple[int, Runs]]:
@@ -123,27 +138,27 @@ _SENT = pa.schema(
 _TOLD = pa.schema([("id", pa.int64()), ("text", pa.int64()), ("repeated", pa.bool_())])
 
 
-def _to_buckets(texts: np.ndarray, ids: np.ndarray, anchors: np.ndarray | None, buckets: int, number: int) -> pa.RecordBatch:
+def _to_buckets(texts: np.ndarray, ids: np.ndarray, anchors: np.ndarray, buckets: int, number: int) -> pa.RecordBatch:
     """Send the digits of one batch of documents to their buckets.
 
+    Texts are equal if their ``anchors``, or second hashes in their place, are too.
     Of equal texts only the smallest document's goes there. The other documents'
     are repeated for certain; they are marked as known and spread evenly.
     """
     order = np.lexsort((ids, texts))
-    texts, ids = texts[order], ids[order]
-    anchors = None if anchors is None else anchors[order]
+    texts, ids, anchors = texts[order], ids[order], anchors[order]
     at = np.arange(len(ids))
-    new = np.diff(texts, prepend=-1) != 0
+    new = (np.diff(texts, prepend=-1) != 0) | (np.diff(anchors, prepend=-1) != 0)
     fresh = new | (np.diff(ids, prepend=-1) != 0)
     own = ids == ids[np.maximum.accumulate(np.where(new, at, 0))]
-    places = np.where(own, (texts if anchors is None else anchors) % buckets, (at // 4096 + number) % buckets)
+    places = np.where(own, anchors % buckets, (at // 4096 + number) % buckets)
     rows = []
     for known, kept in ((False, fresh & own), (True, fresh & ~own)):
         chosen = np.flatnonzero(kept)
         chosen = chosen[np.lexsort((ids[chosen], places[chosen]))]
         for part in np.split(chosen, np.flatnonzero(np.diff(places[chosen])) + 1):
             if len(part):
-                first = None if known or anchors is None else _planes(anchors[part], 6)
+                first = None if known else _planes(anchors[part], 6)
                 rows.append((int(places[part[0]]), known, first, _planes(texts[part], 7), _planes(ids[part])))
     columns = zip(*rows, strict=True) if rows else [[]] * len(_SENT)
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _SENT.types, strict=True)], schema=_SENT)
@@ -170,13 +185,13 @@ def _send_windows(buckets: int):
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, batch in enumerate(batches):
-            texts, ids = [], []
+            found = []
             for i, text, runs in zip(batch["id"].to_pylist(), _unpacked(batch["packed"]), _numbers(batch["runs"]), strict=True):
                 for _, piece in pieces(text):
-                    texts.append(piece.windows(np.isin(piece.texts, runs))[1])
-                    ids.append(np.full(len(texts[-1]), i))
-            if texts:
-                yield _to_buckets(np.concatenate(texts), np.concatenate(ids), None, buckets, number)
+                    begins, hashes = piece.windows(np.isin(piece.texts, runs))
+                    found.append((hashes, np.full(len(hashes), i), piece.second_hashes(begins)))
+            if found:
+                yield _to_buckets(*map(np.concatenate, zip(*found, strict=True)), buckets, number)
 
     return send
 
@@ -190,8 +205,7 @@ def _sort_bucket(table: pa.Table) -> pa.Table:
     rows = table.to_pylist()
     known, sent = [row for row in rows if row["known"]], [row for row in rows if not row["known"]]
     texts, ids = _values([r["texts"] for r in sent], 7), _values([r["ids"] for r in sent])
-    anchored = [r["anchors"] for r in sent if r["anchors"] is not None]
-    anchors = _values(anchored, 6) if anchored else texts
+    anchors = _values([r["anchors"] for r in sent], 6)
     order = np.lexsort((ids, texts, anchors))
     anchors, texts, ids = anchors[order], texts[order], ids[order]
     at = np.arange(len(ids))
