@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import random
 
 from tradelake.llm.warc import read_archives, salvage, write_archives
 
@@ -58,3 +59,29 @@ def test_salvage_recovers_records_behind_damage():
     assert [r["record_id"] for r in found if "record_id" in r] == ["<0>", "<2>", "<4>", "<5>"]
     assert [r["problem"] for r in found if "problem" in r] == ["member", "member"]
     assert list(salvage(b"")) == []
+
+
+def test_damage_costs_only_the_records_it_hits(spark, tmp_path):
+    noise = random.Random(3)
+    pages = [(i, f"http://x/{i}", "".join(noise.choices("abcdefgh", k=2000))) for i in range(40)]
+    pages.append((40, "http://x/40", "a" * (17 << 20)))
+    write_archives(spark.createDataFrame(pages, "id long, url string, payload string").coalesce(1), f"{tmp_path}/a", compression="gzip")
+    (data,) = [path.read_bytes() for path in tmp_path.glob("a/part-*")]
+    assert gzip.decompress(data).count(b"WARC/1.1\r\n") == 41
+    places = [r["offset"] for r in salvage(data)]
+    hurt = bytearray(data)
+    hurt[places[20] + 400] ^= 255
+    found = list(salvage(bytes(hurt)))
+    assert sum("problem" in r for r in found) == 1 and sum("record_id" in r for r in found) == 40
+
+
+def test_sound_records_of_a_damaged_member_are_kept():
+    noise = random.Random(4)
+    records = [made_record(i, "".join(noise.choices("abcdefgh", k=2000))) for i in range(30)]
+    member = gzip.compress(b"".join(records))
+    place = len(member) // 2
+    for hurt in (member[:place], member[:place] + bytes([member[place] ^ 255]) + member[place + 1 :]):
+        found = list(salvage(hurt + gzip.compress(records[0])))
+        names = [r["record_id"] for r in found if "record_id" in r]
+        assert names[:13] == [f"<{i}>" for i in range(13)] and names[-1] == "<0>"
+        assert [r["problem"] for r in found if "problem" in r] == ["member"]

@@ -3,6 +3,8 @@
 Archives are written by Spark's text writer with the record terminator as line
 separator, so they work on any store and survive lost executors like any other
 Spark output. Pages with the same payload are stored once; the others refer to it.
+In compressed archives every record is a gzip member of its own, so damage to one
+leaves the others readable.
 
 The reader checks every record: version line, headers, length, terminator and
 payload digest. When a check fails it searches for the next gzip member or
@@ -13,6 +15,7 @@ bytes in between as a gap with the reason.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import zlib
 from collections.abc import Iterator
@@ -21,6 +24,7 @@ from string import ascii_uppercase
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from tradelake.session import scratch_root
 
@@ -89,15 +93,42 @@ def record(kept: DataFrame) -> Column:
     )
 
 
+@F.arrow_udf(BinaryType())
+def _member(records: pa.Array) -> pa.Array:
+    """Each record, with its terminator, as a gzip member without its last byte, which is zero.
+
+    That byte is the highest of the content's size. Where it is not zero, an
+    empty member follows, whose size is.
+    """
+    members = []
+    for value in records.cast(pa.binary()):
+        member = gzip.compress(value.as_py() + _END, 6, mtime=0)
+        members.append((member if member[-1] == 0 else member + gzip.compress(b"", mtime=0))[:-1])
+    return pa.array(members, pa.binary())
+
+
 def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0, compression: str = "none") -> None:
-    """Write ``id, url, payload`` (text; null counts as empty) as WARC archives into the folder ``path``."""
+    """Write ``id, url, payload`` (text; null counts as empty) as WARC archives into the folder ``path``.
+
+    ``compression`` is ``none`` or ``gzip``.
+    """
+    if compression not in ("none", "gzip"):
+        raise ValueError(f"unknown compression: {compression}")
     kept = with_roles(pages, min_revisit_bytes)
-    texts = kept.select(record(kept).alias("value"))
-    texts.write.option("lineSep", _LINE * 2).option("compression", compression).text(path)
+    value, separator = record(kept), _LINE * 2
+    if compression == "gzip":
+        # The text writer needs a separator: it is the last byte of every member.
+        value, separator = _member(value).cast("string"), "\0"
+    kept.select(value.alias("value")).write.option("lineSep", separator).option("compression", "none").text(path)
 
 
 class Damaged(ValueError):
-    """A record or gzip member that fails a check; the message names the check."""
+    """A record or gzip member that fails a check; the message names the check.
+
+    ``content`` is what a damaged member held up to the place where unpacking failed.
+    """
+
+    content = b""
 
 
 def parse_record(data: bytes, at: int) -> tuple[dict, int]:
@@ -140,27 +171,51 @@ def parse_record(data: bytes, at: int) -> tuple[dict, int]:
 def unpack_member(data: bytes, at: int) -> tuple[bytes, int]:
     """The content of the gzip member at ``at`` and the place behind it."""
     unpacker, parts, place = zlib.decompressobj(31), [], at
+    damage = Damaged("member")
     while not unpacker.eof:
         piece = data[place : place + (1 << 20)]
         if not piece:
-            raise Damaged("member")
+            damage.content = b"".join(parts)
+            raise damage
+        before = unpacker.copy()
         try:
             parts.append(unpacker.decompress(piece))
         except zlib.error as error:
-            raise Damaged("member") from error
+            damage.content = b"".join([*parts, *_until_damage(before, piece)])
+            raise damage from error
         place += len(piece)
     return b"".join(parts), place - len(unpacker.unused_data)
 
 
+def _until_damage(unpacker, piece: bytes) -> Iterator[bytes]:
+    """What can be unpacked of a damaged piece, byte by byte."""
+    for place in range(len(piece)):
+        try:
+            yield unpacker.decompress(piece[place : place + 1])
+        except zlib.error:
+            return
+
+
+def _rescued(content: bytes) -> list[dict]:
+    """The sound records in the content of a damaged member.
+
+    Digests do not cover headers, so a record counts only if another one begins
+    right behind it: up to there the content was still, or again, in order.
+    """
+    found = [r for r in salvage(content, False) if "problem" not in r]
+    return [r for r in found if content.startswith(b"WARC/1.", r["offset"] + r["length"])]
+
+
 def salvage(data: bytes, packed: bool | None = None) -> Iterator[dict]:
     """Every sound record of an archive, and a row with a ``problem`` for every gap between them.
 
     Offsets are places in ``data``; records of one gzip member share the member's.
+    Records rescued from a damaged member share the place of its gap.
     """
     packed = data.startswith(b"\x1f\x8b") if packed is None else packed
     sign, at = (b"\x1f\x8b\x08" if packed else b"WARC/1."), 0
     while at < len(data):
-        begin, problem = at, None
+        begin, problem, rescued = at, None, []
         while True:
             try:
                 content, end = unpack_member(data, begin) if packed else parse_record(data, begin)
@@ -168,12 +223,16 @@ def salvage(data: bytes, packed: bool | None = None) -> Iterator[dict]:
                 break
             except Damaged as damage:
                 problem = problem or str(damage)
+                rescued += _rescued(damage.content)
                 begin = data.find(sign, begin + 1)
                 if begin < 0:
-                    yield {"offset": at, "length": len(data) - at, "problem": problem}
-                    return
+                    break
+        stop = begin if begin >= 0 else len(data)
         if problem:
-            yield {"offset": at, "length": begin - at, "problem": problem}
+            for found in [*rescued, {"problem": problem}]:
+                yield found | {"offset": at, "length": stop - at}
+        if begin < 0:
+            return
         for found in inner:
             yield found | {"offset": begin, "length": end - begin}
         at = end
