@@ -28,3 +28,15 @@ def test_short_and_odd_pages(spark):
     rows = spark.createDataFrame(list(enumerate(pages)), "page_id long, html string")
     got = dict(rows.select("page_id", extract_text("html")).collect())
     assert [got[i] for i in range(len(pages))] == want
+
+
+def test_wrappers_with_telling_names_keep_the_article():
+    comments = f'<div id="comments"><article class="comment"><p>{LONG}</p><p>{LONG}</p><p>{LONG}</p></article></div>'
+    text = f"<h1>Head</h1><p>{LONG}</p><p>{LONG}</p>"
+    want = f"Head\n\n{LONG}\n\n{LONG}"
+    for wrapper in ('div class="content has-sidebar"', 'form action="/"', 'div id="search-page"'):
+        end = wrapper.split()[0]
+        aside = f'<div class="sidebar">{MENU}</div><div class="ad">Buy now!</div>'
+        assert main_text(f"<body><{wrapper}><article>{text}</article>{aside}{comments}</{end}></body>") == want
+        assert main_text(f"<body><div>{MENU}</div><{wrapper}><div>{text}</div>{aside}</{end}></body>") == want
+    assert main_text(f"<body><main>{text}</main>{comments}{comments}</body>") == want

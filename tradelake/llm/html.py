@@ -6,7 +6,8 @@ element's children add up to its density sum, which is largest for the element
 that holds the article's paragraphs. The smallest density on the way from that
 element up to the body is the threshold for whatever stands beside it: a headline
 stays, a list of links goes. Elements that announce themselves as menus, notices,
-adverts, comments and the like are removed beforehand.
+adverts, comments and the like are removed beforehand, unless they hold the page's
+article or most of its text: a wrapper may be named after the sidebar beside the text.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ INLINE = set(
     "span strike strong sub sup time tt u var wbr".split()
 )
 OUTSIDE = set(
-    "head script style noscript template title nav aside footer form button select textarea dialog menu iframe object "
+    "head script style noscript template title nav aside footer button select textarea dialog menu iframe object "
     "svg canvas audio video".split()
 )
 # Words in a class, id or role that name such content.
@@ -60,7 +61,7 @@ class _Page(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.parents, self.tags, self.outside = [0], ["body"], [False]
+        self.parents, self.tags, self.outside, self.named = [0], ["body"], [False], [False]
         self.open: list[int] = [0]
         self.texts: list[tuple[int, int, str]] = []
         self.block = 0
@@ -80,7 +81,8 @@ class _Page(HTMLParser):
         number = len(self.tags)
         self.parents.append(self.open[-1])
         self.tags.append(tag)
-        self.outside.append(self._is_outside(tag, attrs))
+        self.outside.append(self.outside[self.open[-1]] or tag in OUTSIDE or (tag == "header" and not self.in_article))
+        self.named.append(self._is_named(attrs))
         if tag not in VOID:
             self.open.append(number)
             self.in_article += tag in ("article", "main")
@@ -94,11 +96,41 @@ class _Page(HTMLParser):
         if not self.outside[self.open[-1]]:
             self.texts.append((self.open[-1], self.block, data))
 
-    def _is_outside(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if self.outside[self.open[-1]] or tag in OUTSIDE or (tag == "header" and not self.in_article):
-            return True
+    def _is_named(self, attrs: list[tuple[str, str | None]]) -> bool:
         named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
-        return tag not in ("article", "main") and not NAMES.isdisjoint(_NAME.findall(named))
+        return not NAMES.isdisjoint(_NAME.findall(named))
+
+    def discard_named(self) -> None:
+        """Take forms and elements with telling names for no part of the article, unless they hold it.
+
+        The article is the longest ``article`` or ``main`` element without such a
+        name. If there is none with a tenth of the page's text, an element that
+        holds most of the text stays. Link text does not count.
+        """
+        count = len(self.tags)
+        doubtful = [t == "form" or (n and t not in ("article", "main")) for t, n in zip(self.tags, self.named, strict=True)]
+        if not any(doubtful):
+            return
+        linked, sizes = [False] * count, [0] * count
+        for n in range(1, count):
+            linked[n] = self.tags[n] == "a" or linked[self.parents[n]]
+        for n, _, data in self.texts:
+            if not linked[n]:
+                sizes[n] += len("".join(data.split()))
+        for n in range(count - 1, 0, -1):
+            sizes[self.parents[n]] += sizes[n]
+        articles = [n for n in range(count) if self.tags[n] in ("article", "main") and not self.named[n] and not self.outside[n]]
+        article = max(articles, key=sizes.__getitem__, default=0)
+        if sizes[article] * 10 < sizes[0]:
+            article = 0
+        holding, n = set(), article
+        while n:
+            n = self.parents[n]
+            holding.add(n)
+        for n in range(1, count):
+            stays = n in holding or (not article and sizes[n] * 2 > sizes[0])
+            self.outside[n] = self.outside[n] or self.outside[self.parents[n]] or (doubtful[n] and not stays)
+        self.texts = [text for text in self.texts if not self.outside[text[0]]]
 
     def _close(self, tags: set[str], scopes: set[str]) -> None:
         """End the innermost open element with one of ``tags``, and those within it, up to a scope."""
@@ -148,6 +180,7 @@ def main_text(html: str | None) -> str:
     page = _Page()
     page.feed(html or "")
     page.close()
+    page.discard_named()
     if not page.texts:
         return ""
     density, sums = densities(page)
