@@ -37,3 +37,21 @@ def test_redaction_covers_overlapping_spans(spark):
     docs = spark.createDataFrame([(text,), ("clean text",), (None,)], "text string")
     made = docs.select(redact(F.col("text"), find_secrets("text")).alias("text"))
     assert [r.text for r in made.collect()] == ["é key: [assign] end", "clean text", None]
+
+
+def test_private_keys_are_masked_whole(spark):
+    # Made-up key material.
+    first, last = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    fields = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B2C\n\n"
+    lines = "\n".join(["MIIEabc+/" * 7] * 4 + ["Qx=="])
+    texts = {
+        f"a {first}\n{lines}\n{last} b": "a [private_key] b",
+        f"a {first}\r\n{fields}{lines}\r\n{last}\nb": "a [private_key]\nb",
+        f"a '{first}\n{lines}\n{last}\n'".replace("\n", "\\n"): "a '[private_key]\\n'",
+        f"a {first}\n{fields}{lines}\n\n(cut off)": "a [private_key]\n\n(cut off)",
+        f"a {first} begins a key.\nThe rest": "a [private_key] begins a key.\nThe rest",
+        f"{first}\n{lines}\n{first}\n{lines}\n{last}": "[private_key]\n[private_key]",
+    }
+    docs = spark.createDataFrame([(text,) for text in texts], "text string")
+    made = docs.select("text", redact(F.col("text"), find_secrets("text")).alias("masked"))
+    assert {r.text: r.masked for r in made.collect()} == texts

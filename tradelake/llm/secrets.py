@@ -40,15 +40,23 @@ _KEY = rb"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A
 
 BASE_KINDS = ("assign", "access", "hex")
 
-_HEADER = rb"-----BEGIN [A-Z ]*PRIVATE KEY-----"
-
-# Credential assignments, access key ids, long hexadecimal runs, private key
-# headers and tokens of hosted git services.
+# A private key takes up everything from its first to its last line. If the last
+# line is missing, it takes up the base64 lines, whose first has at least 16
+# characters, and the header fields before them. Line breaks may be escaped.
+_SPACE = rb"""(?:[\x20\t\r\n"'+>#*,]|\\[nrt])*"""
+_BREAK = _SPACE + rb"(?:[\r\n]|\\n)" + _SPACE
+_FIELDS = rb"(?:" + _BREAK + rb"(?:Proc-Type|DEK-Info):[\x20A-Za-z0-9,-]+)*"
+_LINES = _BREAK + rb"[A-Za-z0-9+/=]{16,}(?:" + _BREAK + rb"[A-Za-z0-9+/=]+)*"
+_LAST = rb"(?:-{0,4}[^-\xff])*-----END [A-Z ]*PRIVATE KEY-----"
+_PRIVATE = rb"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:" + _LAST + rb"|" + _FIELDS + _LINES + rb")?"
+
+# Credential assignments, access key ids, long hexadecimal runs, private keys
+# and tokens of hosted git services.
 RULES = (
     Rule("assign", _KEY, _KEY + rb"+", _KEY + rb"{6,}"),
     Rule("access", rb"AKIA", rb"AKIA[A-Z0-9]+", rb"AKIA[A-Z0-9]{16,}"),
     Rule("hex", rb"[0-9a-f]{24}", rb"[0-9a-f]+", rb"[0-9a-f]{24,}"),
-    Rule("private_key", rb"-----BEGIN ", _HEADER, _HEADER),
+    Rule("private_key", rb"-----BEGIN ", _PRIVATE, _PRIVATE),
     Rule("git_token", rb"gh[opsur]_", rb"gh[opsur]_[A-Za-z0-9]+", rb"gh[opsur]_[A-Za-z0-9]{36,}"),
 )
 
