@@ -85,3 +85,9 @@ def test_sound_records_of_a_damaged_member_are_kept():
         names = [r["record_id"] for r in found if "record_id" in r]
         assert names[:13] == [f"<{i}>" for i in range(13)] and names[-1] == "<0>"
         assert [r["problem"] for r in found if "problem" in r] == ["member"]
+
+
+def test_headers_of_any_length_are_read():
+    record = made_record(1, "payload").replace(b"Content-Type", b"WARC-Target-URI: http://x/" + b"a" * (2 << 20) + b"\r\nContent-Type")
+    (found,) = salvage(record)
+    assert found["record_id"] == "<1>" and len(found["url"]) == (2 << 20) + 9

@@ -17,6 +17,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import re
 import zlib
 from collections.abc import Iterator
 from string import ascii_uppercase
@@ -30,7 +31,7 @@ from tradelake.session import scratch_root
 
 _END = b"\r\n\r\n"
 _LINE = "\r\n"
-_MAX_HEADER = 1 << 20
+_VERSION = re.compile(rb"WARC/1\.[0-9]+\r\n")
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORDS = (
     "path string, offset long, length long, problem string, record_id string, record_type string, url string, "
@@ -133,9 +134,9 @@ class Damaged(ValueError):
 
 def parse_record(data: bytes, at: int) -> tuple[dict, int]:
     """The record that begins at ``at`` and the place behind it; raises ``Damaged`` if it isn't sound."""
-    if not data.startswith(b"WARC/1.", at):
+    if not _VERSION.match(data, at):
         raise Damaged("version")
-    stop = data.find(_END, at, at + _MAX_HEADER)
+    stop = data.find(_END, at)
     if stop < 0:
         raise Damaged("header")
     lines = data[at:stop].decode("utf-8", "replace").split(_LINE)[1:]
