@@ -1,4 +1,4 @@
-"""Removal of byte strings that an earlier document holds already, by radix sorting of suffixes.
+"""Removal of byte strings that an earlier document holds already, by sorting hashes of strings.
 
 Documents are compared by all their suffixes, but only through the first
 ``WINDOW`` bytes, and digit by digit from the most significant one. Suffixes that
