@@ -3,12 +3,15 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from tradelake.llm import suffixes
 from tradelake.llm.suffixes import Runs, without_repeats
 
 
 def plain_cuts(rows):
     """What is left of every text, and how many spans went, by looking up each string."""
+    rows = list(rows)
     order = sorted(rows, key=lambda r: (r[0] is None, r[0]))
     firsts = {}
     for number, text in order:
@@ -45,6 +48,19 @@ def test_cuts_equal_brute_force(spark):
     assert without_repeats(docs.limit(0)).count() == 0
 
 
+def test_common_phrases_are_spread_over_buckets(spark, monkeypatch):
+    draw = random.Random(10)
+    phrase = "a phrase of 45 bytes that is in all documents"
+    texts = [f"{draw.randbytes(20).hex()} {phrase}{draw.randbytes(20).hex()}" for _ in range(300)]
+    texts += ["=" * 30 + t[30:] for t in texts[:20]] + texts[:5]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    binary = docs.select(F.col("doc_id").alias("id"), F.col("text").cast("binary").alias("text"))
+    assert len(suffixes._common_anchors(binary, 1)) > 0
+    monkeypatch.setattr(suffixes, "_BUCKET_BYTES", 4096)
+    got = [(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in without_repeats(docs).collect()]
+    assert sorted(got) == sorted(plain_cuts(enumerate(texts)))
+
+
 def test_long_texts_are_cut_across_pieces(spark):
     draw = random.Random(9)
     long = "".join(draw.choices("abcdfgh", k=2_300_000))

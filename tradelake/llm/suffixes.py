@@ -16,8 +16,11 @@ large corpus for equal.
 
 Equal groups after the last digit are exactly the repeated windows. The digits are
 sorted in numpy, in buckets whose number follows from the amount of text. Of equal
-texts in a batch of documents only the first document's is sent to a bucket, so
-text that a large part of the corpus shares does not pile up in one.
+texts in a unit of bounded size only the first document's is sent to a bucket, so
+text that a large part of the corpus shares does not pile up in one. Runs that share
+an anchor meet in one bucket, except for the anchors of common phrases: a sample of
+the texts tells which these are, their runs are spread by their texts, and all their
+windows are compared.
 """
 
 from __future__ import annotations
@@ -36,10 +39,14 @@ from tradelake.llm.tables import stored
 
 WINDOW = 50
 ANCHOR = 24
-_PIECE = 1 << 20
+_PIECE = 1 << 18
 _BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
 _LAST = (1 << 63) - 1
 _BUCKET_BYTES = 16 << 20
+_UNIT = 400_000
+# How much text is looked through for common anchors, and how many different runs make one common.
+SAMPLE_BYTES = 32 << 20
+COMMON = 64
 
 
 @lru_cache(maxsize=len(_BASES))
@@ -138,8 +145,10 @@ _SENT = pa.schema(
 _TOLD = pa.schema([("id", pa.int64()), ("text", pa.int64()), ("repeated", pa.bool_())])
 
 
-def _to_buckets(texts: np.ndarray, ids: np.ndarray, anchors: np.ndarray, buckets: int, number: int) -> pa.RecordBatch:
-    """Send the digits of one batch of documents to their buckets.
+def _to_buckets(
+    texts: np.ndarray, ids: np.ndarray, anchors: np.ndarray, buckets: int, number: int, common: np.ndarray
+) -> pa.RecordBatch:
+    """Send the digits of one unit of documents to their buckets.
 
     Texts are equal if their ``anchors``, or second hashes in their place, are too.
     Of equal texts only the smallest document's goes there. The other documents'
@@ -151,7 +160,8 @@ def _to_buckets(texts: np.ndarray, ids: np.ndarray, anchors: np.ndarray, buckets
     new = (np.diff(texts, prepend=-1) != 0) | (np.diff(anchors, prepend=-1) != 0)
     fresh = new | (np.diff(ids, prepend=-1) != 0)
     own = ids == ids[np.maximum.accumulate(np.where(new, at, 0))]
-    places = np.where(own, anchors % buckets, (at // 4096 + number) % buckets)
+    meeting = np.where(np.isin(anchors, common), texts, anchors)
+    places = np.where(own, meeting % buckets, (at // 4096 + number) % buckets)
     rows = []
     for known, kept in ((False, fresh & own), (True, fresh & ~own)):
         chosen = np.flatnonzero(kept)
@@ -164,43 +174,77 @@ def _to_buckets(texts: np.ndarray, ids: np.ndarray, anchors: np.ndarray, buckets
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _SENT.types, strict=True)], schema=_SENT)
 
 
-def _send_runs(buckets: int):
-    """First digits: sends the anchor and text of every run."""
+Digits = tuple[np.ndarray, np.ndarray, np.ndarray]
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, batch in enumerate(batches):
-            found = [
-                (runs.texts, np.full(len(runs.texts), i), runs.anchors)
-                for i, text in zip(batch["id"].to_pylist(), batch["text"], strict=True)
-                for _, runs in pieces(text.as_py())
-            ]
-            if found:
-                yield _to_buckets(*map(np.concatenate, zip(*found, strict=True)), buckets, number)
 
-    return send
+def _in_units(found: Iterator[Digits]) -> Iterator[Digits]:
+    """Join the digits of neighbouring pieces of text until there are enough to send, which bounds the memory."""
+    unit, size = [], 0
+    for digits in found:
+        unit.append(digits)
+        size += len(digits[0])
+        if size >= _UNIT:
+            yield tuple(map(np.concatenate, zip(*unit, strict=True)))
+            unit, size = [], 0
+    if size:
+        yield tuple(map(np.concatenate, zip(*unit, strict=True)))
+
+
+def _runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[Digits]:
+    """The text, document and anchor of every run."""
+    for batch in batches:
+        for i, text in zip(batch["id"].to_pylist(), batch["text"], strict=True):
+            for _, runs in pieces(text.as_py()):
+                yield runs.texts, np.full(len(runs.texts), i), runs.anchors
 
 
-def _send_windows(buckets: int):
-    """Last digits: sends every window of the runs that share only their anchor."""
+def _windows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[Digits]:
+    """The hashes and document of every window of the runs that share only their anchor."""
+    for batch in batches:
+        for i, text, runs in zip(batch["id"].to_pylist(), _unpacked(batch["packed"]), _numbers(batch["runs"]), strict=True):
+            for _, piece in pieces(text):
+                begins, hashes = piece.windows(np.isin(piece.texts, runs))
+                yield hashes, np.full(len(hashes), i), piece.second_hashes(begins)
+
+
+def _send(digits, buckets: int, common: np.ndarray):
+    """Sends the digits that ``digits`` finds in batches of documents."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, batch in enumerate(batches):
-            found = []
-            for i, text, runs in zip(batch["id"].to_pylist(), _unpacked(batch["packed"]), _numbers(batch["runs"]), strict=True):
-                for _, piece in pieces(text):
-                    begins, hashes = piece.windows(np.isin(piece.texts, runs))
-                    found.append((hashes, np.full(len(hashes), i), piece.second_hashes(begins)))
-            if found:
-                yield _to_buckets(*map(np.concatenate, zip(*found, strict=True)), buckets, number)
+        for number, unit in enumerate(_in_units(digits(batches))):
+            yield _to_buckets(*unit, buckets, number, common)
 
     return send
 
 
-def _sort_bucket(table: pa.Table) -> pa.Table:
+def _several_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Anchors with several different runs in a unit, and their number."""
+    for texts, _, anchors in _in_units(_runs_of(batches)):
+        different = np.unique(np.column_stack([anchors, texts]), axis=0)[:, 0]
+        found, counts = np.unique(different, return_counts=True)
+        several = counts > 3
+        yield pa.RecordBatch.from_arrays([pa.array(found[several]), pa.array(counts[several])], names=["anchor", "n"])
+
+
+def _common_anchors(texts: DataFrame, size: int) -> np.ndarray:
+    """Anchors of phrases that stand in many different surroundings, from a sample of the texts.
+
+    The sample decides only where runs meet, never what counts as repeated.
+    """
+    sample = texts.sample(min(1.0, SAMPLE_BYTES / max(size, 1)), seed=7)
+    counts = sample.mapInArrow(_several_runs, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+    return np.array([row["anchor"] for row in counts.where(F.col("n") >= COMMON).collect()], dtype=np.int64)
+
+
+def _sort_buckets(common: np.ndarray):
+    return lambda table: _sort_bucket(table, common)
+
+
+def _sort_bucket(table: pa.Table, common: np.ndarray) -> pa.Table:
     """Sort the digits of a bucket and tell which texts are repeated.
 
     A text that is not, but shares its anchor with others, is told as such: its
-    windows have to be compared.
+    windows have to be compared. So are those of texts with a common anchor.
     """
     rows = table.to_pylist()
     known, sent = [row for row in rows if row["known"]], [row for row in rows if not row["known"]]
@@ -214,7 +258,7 @@ def _sort_bucket(table: pa.Table) -> pa.Table:
     repeated = ids > ids[np.maximum.accumulate(np.where(new_text, at, 0))] if len(ids) else at > 0
     group = np.cumsum(new_anchor) - 1
     several = np.bincount(group, new_text) > 1 if len(ids) else new_anchor
-    told = repeated | several[group]
+    told = repeated | several[group] | np.isin(anchors, common)
     known_texts, known_ids = _values([r["texts"] for r in known], 7), _values([r["ids"] for r in known])
     columns = (
         np.concatenate([known_ids, ids[told]]),
@@ -274,13 +318,15 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = size // _BUCKET_BYTES + 1
     sent, told = "bucket long, known boolean, anchors binary, texts binary, ids binary", "id long, text long, repeated boolean"
-    runs = texts.select("id", F.col("text").cast("binary").alias("text")).mapInArrow(_send_runs(buckets), sent)
-    sorted_runs = stored(runs.groupBy("bucket").applyInArrow(_sort_bucket, told), "runs")
+    binary = texts.select("id", F.col("text").cast("binary").alias("text"))
+    common, none = _common_anchors(binary, size), np.zeros(0, dtype=np.int64)
+    runs = binary.mapInArrow(_send(_runs_of, buckets, common), sent)
+    sorted_runs = stored(runs.groupBy("bucket").applyInArrow(_sort_buckets(common), told), "runs")
     packed = texts.select("id", "doc_id", _packed("text").alias("packed"))
 
     unsure = sorted_runs.where("not repeated").groupBy("id").agg(F.collect_set("text").alias("runs"))
-    windows = packed.join(unsure, "id").select("id", "packed", "runs").mapInArrow(_send_windows(buckets), sent)
-    sorted_windows = windows.groupBy("bucket").applyInArrow(_sort_bucket, told).where("repeated")
+    windows = packed.join(unsure, "id").select("id", "packed", "runs").mapInArrow(_send(_windows_of, buckets, none), sent)
+    sorted_windows = windows.groupBy("bucket").applyInArrow(_sort_buckets(none), told).where("repeated")
 
     whole = sorted_runs.where("repeated").groupBy("id").agg(F.collect_set("text").alias("runs"))
     single = sorted_windows.groupBy("id").agg(F.collect_set("text").alias("windows"))
