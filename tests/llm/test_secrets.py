@@ -2,10 +2,11 @@
 
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
-from tradelake.llm.secrets import BASE_KINDS, find_secrets, redact
+from tradelake.llm.secrets import BASE_KINDS, RULES, _matches, find_secrets, redact
 
 ASSIGN = re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 PIECES = ["password", "Passwd", "secret", "TOKEN", "api_key", "apikey", "_", '"', "'", " ", ":", "=", "AKIA"]
@@ -32,6 +33,17 @@ def test_spans_equal_regular_expressions(spark):
         assert got == expected(texts[row.doc_id] or ""), texts[row.doc_id]
 
 
+def test_long_runs_take_linear_time():
+    header = "-----BEGIN PRIVATE KEY-----"
+    texts = ["0123456789abcdef" * 65_536, "token=" * 100_000, f"{header} " * 20_000, "password " * 100_000 + "AKIA" * 100_000]
+    texts += ["deadbeef" * 3000 + " " + "api_key" * 20_000 + "=" + "a" * 200_000]
+    for text in texts:
+        begun = time.process_time()
+        got = [found for found in _matches(text.encode(), RULES) if found[1] < len(BASE_KINDS)]
+        assert time.process_time() - begun < 20
+        assert sorted(got) == expected(text)
+
+
 def test_redaction_covers_overlapping_spans(spark):
     text = "é key: token=0123456789abcdef01234567 end"
     docs = spark.createDataFrame([(text,), ("clean text",), (None,)], "text string")

@@ -99,36 +99,65 @@ def _holding(texts: list[bytes], automaton: ByteAutomaton, few: int = 48) -> lis
     return [order[i] for i in np.flatnonzero(ended[state])]
 
 
-def _matches(text: bytes, rules: tuple[Rule, ...], automaton: ByteAutomaton) -> list[tuple[int, int, int]]:
-    """(start, rule number, end) of every reported match, in bytes."""
-    rows, ends, count = automaton.table.tolist(), automaton.ends, len(rules)
+@lru_cache(maxsize=4)
+def _ahead(rules: tuple[Rule, ...]) -> list[int]:
+    """For every state of the anchored automaton the rules that can still end from it, as bits."""
+    automaton, count = _compiled(rules)[1], len(rules)
+    ahead = np.array([sum({1 << n % count for n in ended}) for ended in automaton.ends])
+    before = None
+    while before is None or (ahead != before).any():
+        before = ahead
+        ahead = ahead | np.bitwise_or.reduce(ahead[automaton.table], axis=1)
+    return ahead.tolist()
+
+
+_STRIDE = 1024
+
+
+def _matches(text: bytes, rules: tuple[Rule, ...]) -> list[tuple[int, int, int]]:
+    """(start, rule number, end) of every reported match, in bytes.
+
+    A walk ends where only rules go on whose last match covers its start. Long walks
+    leave their results at every ``_STRIDE`` bytes for later ones that pass in the
+    same state, so the time grows with the text even if matches begin everywhere.
+    """
+    automaton, ahead, count = _compiled(rules)[1], _ahead(rules), len(rules)
+    rows, ends = automaton.table.tolist(), automaton.ends
     data = text.translate(automaton.classes)
     begins = automaton.table[1] != 0
     free, found = [0] * count, []
+    known: dict[tuple[int, int], dict[int, int]] = {}
+    covered, changes = 0, 0
     for start in np.flatnonzero(begins[np.frombuffer(data, dtype=np.uint8)]).tolist():
-        at, place, longest = 1, start, {}
-        for byte in data[start:] if len(data) - start < 256 else _from(data, start):
-            at = rows[at][byte]
-            if not at:
-                break
-            place += 1
+        if start >= changes:
+            covered = sum(1 << n for n in range(count) if free[n] > start)
+            changes = min((end for end in free if end > start), default=len(data))
+        at, place, longest, passed = rows[1][data[start]], start + 1, {}, []
+        while at and ahead[at] & ~covered:
             for number in ends[at]:
                 longest[number] = place
+            if place == len(data):
+                break
+            if place % _STRIDE == 0:
+                if (place, at) in known:
+                    longest.update(known[place, at])
+                    break
+                passed.append((place, at))
+            at = rows[at][data[place]]
+            place += 1
+        else:
+            passed = passed if not at else []
+        for reached in passed:
+            known[reached] = {number: end for number, end in longest.items() if end >= reached[0]}
         for number in range(count):
             end = longest.get(number)
             if end and start >= free[number]:
-                free[number] = end
+                free[number], changes = end, start
                 if longest.get(number + count) == end:
                     found.append((start, number, end))
     return found
 
 
-def _from(data: bytes, start: int):
-    """The bytes of ``data`` from ``start``, in pieces, so that no long tail is copied."""
-    for begin in range(start, len(data), 256):
-        yield from data[begin : begin + 256]
-
-
 def find_secrets(text: Column | str, rules: tuple[Rule, ...] = RULES) -> Column:
     """All secrets of a text as an array of (kind, start, end).
 
@@ -138,11 +167,11 @@ def find_secrets(text: Column | str, rules: tuple[Rule, ...] = RULES) -> Column:
 
     @F.arrow_udf(SPANS)
     def scan(column: pa.Array) -> pa.Array:
-        search, anchored = _compiled(rules)
+        search = _compiled(rules)[0]
         texts = [value or b"" for value in column.cast(pa.binary()).to_pylist()]
         spans = [[] for _ in texts]
         for i in _holding(texts, search):
-            found = _matches(texts[i], rules, anchored)
+            found = _matches(texts[i], rules)
             if not texts[i].isascii():
                 points = np.cumsum((np.frombuffer(texts[i], dtype=np.uint8) & 0xC0) != 0x80)
                 before = np.concatenate([[0], points])
