@@ -1,5 +1,7 @@
 """Main-text extraction from made-up pages whose article is known."""
 
+import time
+
 from tradelake.llm.html import extract_text, main_text
 
 LONG = "Some words of the article that go on for a while, so that it reads like a paragraph."
@@ -40,3 +42,32 @@ def test_wrappers_with_telling_names_keep_the_article():
         assert main_text(f"<body><{wrapper}><article>{text}</article>{aside}{comments}</{end}></body>") == want
         assert main_text(f"<body><div>{MENU}</div><{wrapper}><div>{text}</div>{aside}</{end}></body>") == want
     assert main_text(f"<body><main>{text}</main>{comments}{comments}</body>") == want
+
+
+def test_articles_keep_all_their_sections():
+    sections = "".join(f"<section><h2>Part {n}</h2><p>{LONG * n}</p><p>{LONG}</p></section>" for n in range(1, 5))
+    want = ["Title", *(line for n in range(1, 5) for line in (f"Part {n}", LONG * n, LONG))]
+    related = f"<div><h3>Related</h3>{MENU}</div>"
+    for tag in ("article", "div"):
+        page = f"<body>{MENU}<{tag}><h1>Title</h1>{sections}</{tag}>{related}<footer>us</footer></body>"
+        assert main_text(page).split("\n\n") == want
+    short = f"<body>{MENU}<article><h1>Title</h1><p>By me</p><div><p>{LONG}</p><p>{LONG}</p></div><div><p>Done.</p>{MENU}</div></article></body>"
+    assert main_text(short).split("\n\n") == ["Title", "By me", LONG, LONG, "Done."]
+
+
+def test_comments_go_even_if_they_are_longer_than_the_post():
+    comments = "".join(f'<div class="comment-body"><p>{LONG} {LONG}</p></div>' for _ in range(8))
+    for name in ('id="comments"', 'class="post-footer comments-area"', 'class="replies"'):
+        page = f'<body class="with-comments"><div class="post"><h1>Post</h1><p>{LONG}</p></div><div {name}>{comments}</div></body>'
+        assert main_text(page) == f"Post\n\n{LONG}"
+    page = f'<body><div class="post has-comments"><h1>Post</h1><p>{LONG}</p><div class="comments">{comments}</div></div></body>'
+    assert main_text(page) == f"Post\n\n{LONG}"
+
+
+def test_unclosed_and_stray_tags_take_linear_time():
+    count = 60_000
+    pages = ["<div>" * count + "deep" + "</span>" * count, "<p><div>" + "<b>" * count + "<p>x</p>" * count]
+    for page in pages:
+        begun = time.process_time()
+        assert main_text(page)
+        assert time.process_time() - begun < 15

@@ -4,10 +4,13 @@ Every element's density is its characters per tag, adjusted for links: text
 without links makes it grow, link text makes it shrink. The densities of an
 element's children add up to its density sum, which is largest for the element
 that holds the article's paragraphs. The smallest density on the way from that
-element up to the body is the threshold for whatever stands beside it: a headline
-stays, a list of links goes. Elements that announce themselves as menus, notices,
-adverts, comments and the like are removed beforehand, unless they hold the page's
-article or most of its text: a wrapper may be named after the sidebar beside the text.
+element up to the body is the threshold for whatever stands beside it: of every other
+element that reaches it, the part with the largest density sum stays as well. Short blocks
+are thin: headings stay where kept text follows them, and an ``article`` or ``main`` element
+around the paragraphs keeps all blocks that are not mostly links. Elements that announce themselves
+as menus, notices, adverts and the like are removed beforehand, unless they hold the
+page's article or most of its text: a wrapper may be named after the sidebar beside the
+text. Elements named as readers' comments always go.
 """
 
 from __future__ import annotations
@@ -37,6 +40,9 @@ NAMES = set(
     "breadcrumb breadcrumbs footer cookie cookies consent notice popup modal newsletter subscribe subscription share "
     "sharing social related recommended comment comments reply replies disqus complementary contentinfo search".split()
 )
+# What the class or id of readers' comments begins with; a page "with-comments" is none.
+COMMENTS = re.compile(r"(?:^|\s)(?:comments?|replies|reply|respond|disqus)(?![a-z])")
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 # Elements that a new element of the given kinds ends.
 ENDS = {
     "p": "p",
@@ -63,6 +69,8 @@ class _Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.parents, self.tags, self.outside, self.named = [0], ["body"], [False], [False]
         self.open: list[int] = [0]
+        # How deep the open elements of every tag lie.
+        self.depths: dict[str, list[int]] = {}
         self.texts: list[tuple[int, int, str]] = []
         self.block = 0
         self.in_article = 0
@@ -81,9 +89,12 @@ class _Page(HTMLParser):
         number = len(self.tags)
         self.parents.append(self.open[-1])
         self.tags.append(tag)
-        self.outside.append(self.outside[self.open[-1]] or tag in OUTSIDE or (tag == "header" and not self.in_article))
-        self.named.append(self._is_named(attrs))
+        named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
+        outside = tag in OUTSIDE or (tag == "header" and not self.in_article) or COMMENTS.search(named) is not None
+        self.outside.append(self.outside[self.open[-1]] or outside)
+        self.named.append(not NAMES.isdisjoint(_NAME.findall(named)))
         if tag not in VOID:
+            self.depths.setdefault(tag, []).append(len(self.open))
             self.open.append(number)
             self.in_article += tag in ("article", "main")
 
@@ -96,10 +107,6 @@ class _Page(HTMLParser):
         if not self.outside[self.open[-1]]:
             self.texts.append((self.open[-1], self.block, data))
 
-    def _is_named(self, attrs: list[tuple[str, str | None]]) -> bool:
-        named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
-        return not NAMES.isdisjoint(_NAME.findall(named))
-
     def discard_named(self) -> None:
         """Take forms and elements with telling names for no part of the article, unless they hold it.
 
@@ -111,9 +118,7 @@ class _Page(HTMLParser):
         doubtful = [t == "form" or (n and t not in ("article", "main")) for t, n in zip(self.tags, self.named, strict=True)]
         if not any(doubtful):
             return
-        linked, sizes = [False] * count, [0] * count
-        for n in range(1, count):
-            linked[n] = self.tags[n] == "a" or linked[self.parents[n]]
+        linked, sizes = self.within({"a"}), [0] * count
         for n, _, data in self.texts:
             if not linked[n]:
                 sizes[n] += len("".join(data.split()))
@@ -132,25 +137,31 @@ class _Page(HTMLParser):
             self.outside[n] = self.outside[n] or self.outside[self.parents[n]] or (doubtful[n] and not stays)
         self.texts = [text for text in self.texts if not self.outside[text[0]]]
 
+    def within(self, tags: set[str]) -> list[bool]:
+        """Whether every element is one of ``tags`` or within one."""
+        found = [tag in tags for tag in self.tags]
+        for n in range(1, len(found)):
+            found[n] = found[n] or found[self.parents[n]]
+        return found
+
     def _close(self, tags: set[str], scopes: set[str]) -> None:
         """End the innermost open element with one of ``tags``, and those within it, up to a scope."""
-        for depth in range(len(self.open) - 1, 0, -1):
-            tag = self.tags[self.open[depth]]
-            if tag in tags:
-                self.in_article -= sum(self.tags[n] in ("article", "main") for n in self.open[depth:])
-                del self.open[depth:]
-                return
-            if tag in scopes:
-                return
+        depth = self._innermost(tags)
+        if depth and depth >= self._innermost(scopes):
+            for number in self.open[depth:]:
+                self.depths[self.tags[number]].pop()
+                self.in_article -= self.tags[number] in ("article", "main")
+            del self.open[depth:]
+
+    def _innermost(self, tags: set[str]) -> int:
+        return max((self.depths[tag][-1] for tag in tags if self.depths.get(tag)), default=0)
 
 
 def densities(page: _Page) -> tuple[np.ndarray, np.ndarray]:
     """The composite text density and the density sum of every element."""
     count = len(page.tags)
     chars, link_chars, tags, link_tags = (np.zeros(count) for _ in range(4))
-    linked = [False] * count
-    for n in range(1, count):
-        linked[n] = page.tags[n] == "a" or linked[page.parents[n]]
+    linked = page.within({"a"})
     for n, _, data in page.texts:
         size = len(data) if data.isalnum() else len("".join(data.split()))
         chars[n] += size
@@ -175,6 +186,36 @@ def densities(page: _Page) -> tuple[np.ndarray, np.ndarray]:
     return density, sums
 
 
+def kept_elements(page: _Page) -> tuple[list[bool], list[bool]]:
+    """Which elements belong to the article by their densities, and which lie in an element that declares it.
+
+    Within the whole page and within every element that reaches the threshold, the
+    part with the largest density sum is kept with all it holds.
+    """
+    density, sums = densities(page)
+    count = len(page.tags)
+    # The element with the largest density sum within every element, itself included.
+    largest = list(range(count))
+    for n in range(count - 1, 0, -1):
+        up = page.parents[n]
+        if page.tags[n] not in INLINE and sums[largest[n]] > sums[largest[up]]:
+            largest[up] = largest[n]
+    threshold, n, article = density[largest[0]], largest[0], 0
+    while n:
+        article = n if page.tags[n] in ("article", "main") else article
+        n = page.parents[n]
+        threshold = min(threshold, density[n])
+    kept, thin = [False] * count, INLINE | HEADINGS
+    for n in range(count):
+        if n == 0 or (page.tags[n] not in thin and density[n] >= threshold):
+            kept[largest[n]] = True
+    declared = [n == article and n > 0 for n in range(count)]
+    for n in range(1, count):
+        kept[n] = kept[n] or kept[page.parents[n]]
+        declared[n] = declared[n] or declared[page.parents[n]]
+    return kept, declared
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks of text, each on one line, with an empty line between them."""
     page = _Page()
@@ -183,25 +224,21 @@ def main_text(html: str | None) -> str:
     page.discard_named()
     if not page.texts:
         return ""
-    density, sums = densities(page)
-    best = int(np.argmax(sums))
-    way, n = {best}, best
-    while n:
-        n = page.parents[n]
-        way.add(n)
-    threshold = min(density[n] for n in way)
-    kept = [True] * len(page.tags)
-    inside = [n == best for n in range(len(page.tags))]
-    for n in range(1, len(page.tags)):
-        up = page.parents[n]
-        inside[n] = inside[n] or inside[up]
-        kept[n] = kept[up] and (inside[n] or n in way or page.tags[n] in INLINE or density[n] >= threshold)
-    blocks: dict[int, list[str]] = {}
+    kept, declared = kept_elements(page)
+    headed, linked = page.within(HEADINGS), page.within({"a"})
+    blocks: dict[int, list[tuple[int, str]]] = {}
     for n, block, data in page.texts:
-        if kept[n]:
-            blocks.setdefault(block, []).append(data)
-    lines = (" ".join("".join(parts).split()) for parts in blocks.values())
-    return "\n\n".join(line for line in lines if line)
+        blocks.setdefault(block, []).append((n, data))
+    lines, follows = [], False
+    for parts in reversed(blocks.values()):
+        line = " ".join("".join(data for _, data in parts).split())
+        if line:
+            plain = sum(len(data) * (-1 if linked[n] else 1) for n, data in parts) >= 0
+            stays = any(kept[n] or (declared[n] and plain) for n, _ in parts)
+            follows = stays or (follows and any(headed[n] for n, _ in parts))
+            if follows:
+                lines.append(line)
+    return "\n\n".join(reversed(lines))
 
 
 def extract_text(html: Column | str) -> Column:
