@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import hashlib
 import re
+import time
 import uuid
 from types import SimpleNamespace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.operators.components import connected_components
@@ -23,12 +24,14 @@ from tradelake.plans import dimensions as dims
 from tradelake.plans import warehouse as whs
 from tradelake.plans.staging import normalize_trades as _normalize
 from tradelake.plans.stores import AccountStore, CustomerStore, TierHistoryStore, extend_fact, fed_trades
+from tradelake.plans.sync import SyncedWarehouse
+from tradelake.plans.versions import publish, published
 from tradelake.session import scratch_root, warehouse_root
 from tradelake.sources import collections as src
 
 
-# Warehouses built in this process, by (application, folder, input signature).
-_BUILT: dict[tuple, whs.StoredWarehouse] = {}
+# Warehouses opened in this process, by (application, folder, input signature).
+_OPENED: dict[tuple, whs.StoredWarehouse] = {}
 
 
 def _input_signature(spark: SparkSession, folder: str) -> str:
@@ -56,31 +59,51 @@ def warehouse_folder(spark: SparkSession, folder: str) -> str:
 def refresh(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Build a new version of the warehouse of ``folder`` and answer later questions from it.
 
-    Each version has its own folder. The switch to it follows after all its
-    tables are written and its foreign keys checked, so a refresh that fails
-    leaves the version before it in use.
+    Each version has its own folder. It is listed after all its tables are written
+    and its foreign keys checked, so a refresh that fails leaves the version before
+    it in use, and later sessions find the newest one.
     """
-    root = f"{warehouse_folder(spark, folder)}/version-{uuid.uuid4().hex[:12]}"
-    written = whs.refresh_warehouse(spark, folder, root)
-    _BUILT[_built_key(spark, folder)] = whs.open_warehouse(spark, folder, root)
+    written, root = _refreshed(spark, folder, "refreshed")
+    _OPENED[_opened_key(spark, folder)] = whs.open_warehouse(spark, folder, root)
     return written
 
 
-def _built_key(spark: SparkSession, folder: str) -> tuple[str, str, str]:
+def _refreshed(spark: SparkSession, folder: str, use: str) -> tuple[dict[str, DataFrame], str]:
+    """Build a warehouse and list it for ``use``; returns its tables and folder."""
+    base = warehouse_folder(spark, folder)
+    root = f"{base}/version-{uuid.uuid4().hex[:12]}"
+    written = whs.refresh_warehouse(spark, folder, root)
+    entry = Row(number=time.time_ns(), root=root, signature=_input_signature(spark, folder))
+    publish(spark, f"{base}/{use}", entry)
+    return written, root
+
+
+def _newest(spark: SparkSession, folder: str, use: str) -> str | None:
+    """The folder of the newest warehouse that was built for ``use`` from the present input, by any session."""
+    signature = _input_signature(spark, folder)
+    listed = published(spark, f"{warehouse_folder(spark, folder)}/{use}")
+    return next((entry["root"] for entry in reversed(listed) if entry["signature"] == signature), None)
+
+
+def _opened_key(spark: SparkSession, folder: str) -> tuple[str, str, str]:
     return spark.sparkContext.applicationId, folder, _input_signature(spark, folder)
 
 
 def _wh(spark: SparkSession, folder: str) -> whs.StoredWarehouse:
     """The warehouse of ``folder``, built once per input and reused by questions.
 
-    Questions over the warehouse read its written tables, as they would after a
-    nightly load; the first question of a session (or a changed input) runs the
-    load.
+    Questions over the warehouse read the tables of its newest refresh, as they
+    would after a nightly load; the first question over a new or changed input runs
+    the load. Feeds extend a warehouse of their own and never change these tables.
     """
-    key = _built_key(spark, folder)
-    if key not in _BUILT:
-        refresh(spark, folder)
-    return _BUILT[key]
+    key = _opened_key(spark, folder)
+    if key not in _OPENED:
+        root = _newest(spark, folder, "refreshed")
+        if root is None:
+            refresh(spark, folder)
+        else:
+            _OPENED[key] = whs.open_warehouse(spark, folder, root)
+    return _OPENED[key]
 
 
 # --- sources and loads -------------------------------------------------------------
@@ -526,8 +549,11 @@ def feed_trade_append(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _applied_trades(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Append the trades of a feed table to the warehouse of ``folder`` and return the loaded ones."""
-    root = _wh(spark, folder).root
+    """Append the trades of a feed table to the fed warehouse of ``folder`` and return the loaded ones.
+
+    That warehouse is kept apart from the refreshed one and found again by later sessions.
+    """
+    root = _newest(spark, folder, "fed") or _refreshed(spark, folder, "fed")[1]
     extend_fact(spark, root, src.read_feed(spark, folder, table), source=table)
     return fed_trades(spark, root, table).where("reason is null")
 
@@ -568,6 +594,14 @@ def fact_increment_apply(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def warehouse_sync(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring the stored warehouse up to date with the change feed; each customer's holdings and trading."""
+    store = SyncedWarehouse(spark, _store_folder(spark, folder, "synced"))
+    store.start(_wh(spark, folder))
+    store.merge(src.read_feed(spark, folder, "doc_changes"), "doc_changes")
+    return store.holdings()
+
+
 def streaming_symbol_day_volume(spark: SparkSession, folder: str) -> DataFrame:
     from tradelake.streaming.feed_streams import run_symbol_day_volume
 

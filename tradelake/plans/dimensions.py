@@ -61,8 +61,11 @@ def valid_customer_docs(customers: DataFrame) -> DataFrame:
     )
 
 
-def customer_attributes(docs: DataFrame) -> DataFrame:
-    """Derive birth date, current tier and benefits from customer documents."""
+def customer_attributes(docs: DataFrame, *carry: str) -> DataFrame:
+    """Derive birth date, current tier and benefits from customer documents.
+
+    ``carry`` names further columns to keep.
+    """
     return docs.select(
         "doc_seq",
         "customer_natural_key",
@@ -71,6 +74,7 @@ def customer_attributes(docs: DataFrame) -> DataFrame:
         F.to_date(extended_json_timestamp("birthdate")).alias("birthdate"),
         current_tier().alias("tier"),
         active_benefits().alias("benefits"),
+        *carry,
     )
 
 
