@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.operators.components import connected_components
-from tradelake.plans import analytics, feed, profiles
+from tradelake.plans import analytics, feed, gains, profiles
 from tradelake.plans import dimensions as dims
 from tradelake.plans import warehouse as whs
 from tradelake.plans.staging import normalize_trades as _normalize
@@ -289,6 +289,11 @@ def rolling_30d_symbol_volume(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.rolling_30d_symbol_volume(_wh(spark, folder))
 
 
+def realized_gains(spark: SparkSession, folder: str) -> DataFrame:
+    """Shares sold and held per account and symbol, matched first in, first out."""
+    return gains.realized_gains(gains.warehouse_trades(_wh(spark, folder)))
+
+
 def approx_amount_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.approx_amount_percentiles(_wh(spark, folder))
 
