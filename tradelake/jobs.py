@@ -22,6 +22,7 @@ from tradelake.operators.components import connected_components
 from tradelake.plans import analytics, feed, gains, profiles
 from tradelake.plans import dimensions as dims
 from tradelake.plans import warehouse as whs
+from tradelake.plans.account_versions import AccountVersions
 from tradelake.plans.staging import normalize_trades as _normalize
 from tradelake.plans.stores import AccountStore, CustomerStore, TierHistoryStore, extend_fact, fed_trades
 from tradelake.plans.sync import SyncedWarehouse
@@ -599,6 +600,14 @@ def fact_increment_apply(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def account_store_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the change feed month by month; every stored account document with the versions that hold it."""
+    store = AccountVersions(spark, _store_folder(spark, folder, "account_versions"))
+    store.start(src.read_accounts(spark, folder))
+    store.merge(src.read_feed(spark, folder, "doc_changes"))
+    return store.history()
+
+
 def warehouse_sync(spark: SparkSession, folder: str) -> DataFrame:
     """Bring the stored warehouse up to date with the change feed; each customer's holdings and trading."""
     store = SyncedWarehouse(spark, _store_folder(spark, folder, "synced"))

@@ -115,7 +115,7 @@ class Change:
     made: list[tuple[str, str, str]] = field(default_factory=list)
 
     def _write(self, name: str, kind: str, rows: DataFrame) -> DataFrame:
-        path = f"{self.folder}/{name}-{kind}-{len(self.made)}"
+        path = f"{self.folder}/{name}-{kind}-{uuid.uuid4().hex[:6]}"
         rows.withColumn(SINCE if kind == "added" else UNTIL, F.lit(self.number)).write.parquet(path)
         self._note(name, kind, path)
         return self.tables.spark.read.parquet(path).drop(SINCE, UNTIL)
