@@ -15,6 +15,7 @@ from tests import replay
 from tests.compare import duck, rows_of_spark
 from tradelake import jobs
 from tradelake.functions.parsing import extended_json_timestamp
+from tradelake.plans import analytics
 from tradelake.plans import warehouse as whs
 from tradelake.sql import reference_queries
 
@@ -335,7 +336,7 @@ PROFILES = [
 
 
 def test_reports_hold_the_answers_of_their_single_questions(spark, tiny_dir):
-    questions = [name for name, _ in jobs.REPORT_QUESTIONS]
+    questions = [question.__name__ for question in analytics.QUESTIONS]
     for report, names in ((jobs.warehouse_report, questions), (jobs.raw_profile_report, PROFILES)):
         answers = report(spark, tiny_dir).collect()
         assert {row[0] for row in answers} <= set(names)

@@ -37,13 +37,11 @@ _OPENED: dict[tuple, whs.StoredWarehouse] = {}
 
 def _input_signature(spark: SparkSession, folder: str) -> str:
     """A digest of the names, sizes and modification times of the source tables' files, on any store."""
-    jvm, listed = spark._jvm, []
+    listed = []
     for table in ("customer_docs", "account_docs", "trade_buckets"):
-        path = jvm.org.apache.hadoop.fs.Path(src.table_path(folder, table))
-        files = path.getFileSystem(spark._jsc.hadoopConfiguration())
-        if files.exists(path):
-            listed += [table, *(status.toString() for status in files.listStatus(path))]
-    return hashlib.sha1(re.sub(r"access_time=\d+", "", "\n".join(listed)).encode()).hexdigest()[:12]
+        found = src.file_listing(spark, src.table_path(folder, table))
+        listed += [table, *found] if found else []
+    return hashlib.sha1("\n".join(listed).encode()).hexdigest()[:12]
 
 
 def _folder_slug(folder: str) -> str:
@@ -330,37 +328,12 @@ def warehouse_partitioned_export(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-REPORT_QUESTIONS = [
-    ("account_limit_stats", analytics.account_limit_stats),
-    ("multi_account_customers", analytics.multi_account_customers),
-    ("month_activity", analytics.month_activity),
-    ("widest_amount_range_account", analytics.widest_amount_range_account),
-    ("accounts_with_product", analytics.accounts_with_product),
-    ("top_seller", analytics.top_seller),
-    ("top_average_buyer", analytics.top_average_buyer),
-    ("buy_sell_averages", analytics.buy_sell_averages),
-    ("tier_benefits", analytics.tier_benefits),
-    ("buyers_by_age_band", analytics.buyers_by_age_band),
-]
-
-
-def _as_answers(label: str, df: DataFrame) -> DataFrame:
-    return df.select(
-        F.lit(label).alias("question"), F.to_json(F.struct(*df.columns)).alias("answer")
-    )
-
-
 def warehouse_report(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh the warehouse, then answer the ten business questions over it.
 
     One row per answer row: the question's name and the row as JSON text.
     """
-    tables = SimpleNamespace(**refresh(spark, folder))
-    result = None
-    for label, question in REPORT_QUESTIONS:
-        part = _as_answers(label, question(tables))
-        result = part if result is None else result.unionByName(part)
-    return result
+    return analytics.answers(SimpleNamespace(**refresh(spark, folder)))
 
 
 def raw_profile_report(spark: SparkSession, folder: str) -> DataFrame:

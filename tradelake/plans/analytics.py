@@ -506,3 +506,27 @@ def trade_sample_by_symbol(wh, fraction: float = 0.01, seed: int = 7) -> DataFra
     """
     u = F.pmod(F.xxhash64(F.col("id_transaction"), F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
     return fact_with_symbols(wh).where(u < fraction).select("id_transaction", "name_symbol")
+
+
+QUESTIONS = [
+    account_limit_stats,
+    multi_account_customers,
+    month_activity,
+    widest_amount_range_account,
+    accounts_with_product,
+    top_seller,
+    top_average_buyer,
+    buy_sell_averages,
+    tier_benefits,
+    buyers_by_age_band,
+]
+
+
+def answers(wh) -> DataFrame:
+    """The ten business questions answered: the question's name and each answer row as JSON text."""
+    result = None
+    for question in QUESTIONS:
+        found = question(wh)
+        part = found.select(F.lit(question.__name__).alias("question"), F.to_json(F.struct(*found.columns)).alias("answer"))
+        result = part if result is None else result.unionByName(part)
+    return result

@@ -8,6 +8,7 @@ the job. Document order is carried by the ``doc_seq`` column of every row.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -132,3 +133,12 @@ def source_presence(spark: SparkSession, folder: str) -> DataFrame:
         parts.append(part)
     result = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return result.withColumn("present", F.col("n_docs") > 0)
+
+
+def file_listing(spark: SparkSession, path: str) -> list[str]:
+    """Names, sizes and modification times of the files at ``path`` on any store; empty if there are none."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(place):
+        return []
+    return [re.sub(r"access_time=\d+", "", status.toString()) for status in files.listStatus(place)]
