@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.operators.components import connected_components
-from tradelake.plans import analytics, feed, gains, profiles
+from tradelake.plans import analytics, clustering, feed, gains, profiles, similar, stray_trades
 from tradelake.plans import dimensions as dims
 from tradelake.plans import warehouse as whs
 from tradelake.plans.account_versions import AccountVersions
+from tradelake.plans.round_trips import round_trips
 from tradelake.plans.staging import normalize_trades as _normalize
 from tradelake.plans.stores import AccountStore, CustomerStore, TierHistoryStore, extend_fact, fed_trades
 from tradelake.plans.sync import SyncedWarehouse
@@ -293,6 +294,23 @@ def realized_gains(spark: SparkSession, folder: str) -> DataFrame:
     return gains.realized_gains(gains.warehouse_trades(_wh(spark, folder)))
 
 
+def round_trip_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """Shares bought, sold and bought back within 30 days in the same account."""
+    return round_trips(analytics.account_trades(_wh(spark, folder)))
+
+
+def clustered_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the fact clustered by account, symbol and day; the range of each in every file.
+
+    Every run writes a folder of its own and then lists it as the newest.
+    """
+    base, columns = warehouse_folder(spark, folder), ["account_id", "symbol_id", "date_id"]
+    path = f"{base}/clustered-{uuid.uuid4().hex[:12]}"
+    stored = clustering.write_clustered(_wh(spark, folder).fact_transactions, columns, "id_transaction", path)
+    publish(spark, f"{base}/clustered", Row(number=time.time_ns(), root=path))
+    return clustering.file_ranges(stored, columns)
+
+
 def approx_amount_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.approx_amount_percentiles(_wh(spark, folder))
 
@@ -418,6 +436,17 @@ def trades_outside_bucket(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.trades_outside_bucket(src.read_buckets(spark, folder))
 
 
+def bucket_for_stray_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """A covering bucket for each trade outside its bucket's period; the repaired buckets are written as a table."""
+    buckets, base = src.read_buckets(spark, folder), warehouse_folder(spark, folder)
+    name = uuid.uuid4().hex[:12]
+    stray_trades.homes_of_stray_trades(buckets).write.parquet(f"{base}/stray-{name}")
+    homes = spark.read.parquet(f"{base}/stray-{name}")
+    stray_trades.repaired_buckets(buckets, homes).write.parquet(f"{base}/repaired-{name}")
+    publish(spark, f"{base}/repaired", Row(number=time.time_ns(), root=f"{base}/repaired-{name}"))
+    return homes
+
+
 def orphan_buckets(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.orphan_buckets(src.read_buckets(spark, folder), src.read_accounts(spark, folder))
 
@@ -432,6 +461,12 @@ def contested_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.contested_accounts(src.read_customers(spark, folder))
 
 
+def similar_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of stored and arriving customers whose identities are nearly the same."""
+    feeds = [src.read_feed(spark, folder, table) for table in ("doc_feed", "doc_changes")]
+    return similar.similar_identities(similar.customer_identities(src.read_customers(spark, folder), feeds))
+
+
 def duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.duplicate_customers(src.read_customers(spark, folder))
 

@@ -41,6 +41,21 @@ def fact_with_symbols(wh) -> DataFrame:
     )
 
 
+def account_trades(wh) -> DataFrame:
+    """The fact's buys and sells of a symbol with their natural account and the symbol's name."""
+    trades = wh.fact_transactions.where("transaction_code in ('buy', 'sell')")
+    accounts = wh.dim_accounts.select(F.col("id_account_unique").alias("account_id"), "id_account")
+    return trades.join(accounts, "account_id").join(wh.dim_symbol, F.col("symbol_id") == F.col("id_symbol")).select(
+        "id_account",
+        "name_symbol",
+        "transaction_date",
+        "id_transaction",
+        (F.col("transaction_code") == "sell").alias("is_sale"),
+        F.col("amount").alias("shares"),
+        "price",
+    )
+
+
 def account_limit_stats(wh) -> DataFrame:
     """Mean, min, max and population standard deviation of non-null limits."""
     limits = wh.dim_accounts.where(F.col("limit_budget").isNotNull())

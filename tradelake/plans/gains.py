@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.operators.scans import ordered_chunks, scan_in_chunks
+from tradelake.plans.analytics import account_trades
 
 KEYS = ["id_account", "name_symbol"]
 
@@ -86,13 +87,8 @@ def matched_lots(stretches: DataFrame) -> DataFrame:
 
 
 def warehouse_trades(wh) -> DataFrame:
-    """The fact's priced buys and sales of a symbol, by natural account."""
-    fact = wh.fact_transactions.where("price is not null and amount > 0 and transaction_code in ('buy', 'sell')")
-    accounts = wh.dim_accounts.select(F.col("id_account_unique").alias("account_id"), "id_account")
-    return fact.join(accounts, "account_id").join(wh.dim_symbol, F.col("symbol_id") == F.col("id_symbol")).select(
-        *KEYS, "transaction_date", "id_transaction", (F.col("transaction_code") == "sell").alias("is_sale"),
-        F.col("amount").alias("shares"), "price",
-    )
+    """The fact's buys and sells of a symbol that have a price and shares, by natural account."""
+    return account_trades(wh).where("price is not null and shares > 0")
 
 
 def realized_gains(trades: DataFrame) -> DataFrame:
