@@ -1,100 +1,104 @@
 """Stored tables that feed events merge into, without rebuilding from the base.
 
-A store keeps its starting documents and every distinct event delivered so far,
-both as Parquet tables partitioned by a hash bucket of the key. An event is known
-by the content of its feed row, so a repeated delivery changes nothing, whichever
-batch it comes in; only if it turns out to be the earlier one does the event move
-to that time. A merge reads and rewrites just the buckets that its events touch.
-The result depends only on the set of events delivered, so any split of the feed
-into batches, in any order and with any repetition, gives the same table.
+A store keeps its starting documents, every distinct event delivered so far and the
+table that follows from them, all partitioned by a hash bucket of the key. An event is
+known by the content of its feed row, so a repeated delivery changes nothing, whichever
+batch it comes in; only if it turns out to be the earlier one does the event move to
+that time. A merge reads just the buckets that its events touch and writes them anew.
+The result depends only on the set of events delivered, so any split of the feed into
+batches, in any order and with any repetition, gives the same table.
+
+New buckets are written to a folder of their own and count from the moment they are
+listed, events and table together. A merge that stops midway has no effect.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import json
+import uuid
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.types import StructType
 
 from tradelake.functions.parsing import date_key
 from tradelake.operators.ordering import number_in_order
 from tradelake.plans import feed
 from tradelake.plans.dimensions import account_key_map
+from tradelake.plans.versions import publish, published, read_if_present
 from tradelake.session import checkpoint_dir
 
-DEFAULT_BUCKETS = 64
+MIN_BUCKETS, ROWS_PER_BUCKET = 8, 250_000
 
 
 def key_bucket(key: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-
-
-def rewrite_buckets(df: DataFrame, path: str, reads_target: bool = True) -> None:
-    """Replace the buckets present in ``df`` under ``path``; others stay.
+class EventStore:
+    """Starting documents, the distinct events of each key and their result, in buckets of the key.
 
-    When ``df`` reads files under ``path`` (``reads_target``), it is
-    checkpointed first, so the overwrite never deletes files its own plan still
-    reads. Rows are rebalanced by bucket: usually one task and one file per
-    bucket, while AQE splits a bucket holding a hot key over several tasks.
+    The number of buckets follows from the number of starting documents unless it is given.
     """
-    frozen = df.hint("rebalance", "bucket")
-    if reads_target:
-        checkpoint_dir(df.sparkSession)
-        frozen = frozen.checkpoint()
-    (
-        frozen.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
-
-
-class EventStore:
-    """Starting documents and the distinct events of each key, in buckets of the key."""
 
     key: str
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         self.spark, self.path, self.buckets = spark, path.rstrip("/"), buckets
 
-    def _p(self, name: str) -> str:
-        return f"{self.path}/{name}"
-
-    def _bucketed(self, df: DataFrame) -> DataFrame:
-        return df.withColumn("bucket", key_bucket(F.col(self.key), self.buckets))
+    def _changes(self) -> list[Row]:
+        return published(self.spark, f"{self.path}/changes")
 
     def _stored(self, name: str, buckets: list[int] | None = None) -> DataFrame | None:
         """A stored table, or just some of its buckets, which is all that is then read."""
-        table = _read(self.spark, self._p(name))
-        return table if table is None or buckets is None else table.where(F.col("bucket").isin(buckets))
-
-    def _start(self, documents: DataFrame) -> bool:
-        """Write the starting documents unless the store exists; tells whether it did."""
-        if self._stored("base") is not None:
-            return False
-        rewrite_buckets(self._bucketed(documents), self._p("base"), reads_target=False)
-        return True
+        newest = {}
+        for change in self._changes():
+            if name in change["schemas"]:
+                newest |= {bucket: change for bucket in change["buckets"]}
+        table, roots = None, {change["root"]: change for change in newest.values()}
+        for root, change in roots.items():
+            wanted = [b for b, of in newest.items() if of["root"] == root and (buckets is None or b in buckets)]
+            if wanted or table is None:
+                schema = StructType.fromJson(json.loads(change["schemas"][name]))
+                part = self.spark.read.schema(schema).parquet(f"{root}/{name}").where(F.col("bucket").isin(wanted))
+                table = part if table is None else table.unionByName(part)
+        return table
+
+    def _write(self, tables: dict[str, DataFrame], buckets: list[int], count: int) -> None:
+        """Write whole buckets of some tables and list them as the newest ones.
+
+        Rows are rebalanced by bucket: usually one file for each, several for a hot key.
+        """
+        root, schemas = f"{self.path}/{uuid.uuid4().hex[:12]}", {}
+        for name, rows in tables.items():
+            rows = rows.drop("bucket").withColumn("bucket", key_bucket(F.col(self.key), count))
+            schemas[name] = rows.schema.json()
+            rows.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{root}/{name}")
+        entry = Row(number=len(self._changes()), root=root, schemas=schemas, buckets=buckets)
+        publish(self.spark, f"{self.path}/changes", entry)
+
+    def _start(self, documents: DataFrame) -> None:
+        """Write the starting documents and their result unless the store exists."""
+        if self._changes():
+            return
+        checkpoint_dir(self.spark)
+        documents = documents.checkpoint()
+        count = self.buckets or max(MIN_BUCKETS, documents.count() // ROWS_PER_BUCKET)
+        self._write({"base": documents, "result": self._result(documents, None)}, list(range(count)), count)
 
     def _events(self, feed_rows: DataFrame) -> DataFrame:
         raise NotImplementedError
 
-    def _publish(self, events: DataFrame, buckets: list[int]) -> None:
-        """Bring tables derived from the events of some buckets up to date."""
+    def _result(self, documents: DataFrame, events: DataFrame | None) -> DataFrame:
+        """The stored table that follows from the starting documents and all events of some keys."""
+        raise NotImplementedError
 
     def merge(self, feed_rows: DataFrame) -> int:
         """Merge the usable events of ``feed_rows``; returns how many were new or moved."""
         checkpoint_dir(self.spark)
-        events = self._bucketed(self._events(feed_rows)).checkpoint()
-        buckets = [r["bucket"] for r in events.select("bucket").distinct().collect()]
-        stored = self._stored("events", buckets)
+        count = len(self._changes()[0]["buckets"])
+        events = self._events(feed_rows).withColumn("bucket", key_bucket(F.col(self.key), count)).checkpoint()
+        stored = self._stored("events", [r["bucket"] for r in events.select("bucket").distinct().collect()])
         if stored is not None:
             known = stored.select("bucket", "content", F.struct("received_at", "feed_seq").alias("known"))
             moved = F.col("known").isNull() | (F.struct("received_at", "feed_seq") < F.col("known"))
@@ -106,10 +110,8 @@ class EventStore:
         if stored is not None:
             others = stored.where(F.col("bucket").isin(changed)).join(events, ["bucket", "content"], "left_anti")
             everything = others.unionByName(events).checkpoint()
-        # The events are written last: a merge that stops before has no effect
-        # on what the next one takes for new, and is simply repeated.
-        self._publish(everything, changed)
-        rewrite_buckets(everything, self._p("events"), reads_target=False)
+        documents = self._stored("base", changed).drop("bucket")
+        self._write({"events": everything, "result": self._result(documents, everything.drop("bucket"))}, changed, count)
         return events.count()
 
 
@@ -125,11 +127,11 @@ class AccountStore(EventStore):
     def _events(self, feed_rows: DataFrame) -> DataFrame:
         return feed.account_events(feed_rows)
 
+    def _result(self, documents: DataFrame, events: DataFrame | None) -> DataFrame:
+        return documents if events is None else feed.merge_accounts(documents, None, events)[0]
+
     def current(self) -> DataFrame:
-        documents, events = self._stored("base"), self._stored("events")
-        if events is not None:
-            documents, _ = feed.merge_accounts(documents, None, events)
-        return documents.select("origin", "origin_seq", "account_id", "limit_budget", "products")
+        return self._stored("result").select("origin", "origin_seq", "account_id", "limit_budget", "products")
 
 
 class CustomerStore(EventStore):
@@ -143,11 +145,11 @@ class CustomerStore(EventStore):
     def _events(self, feed_rows: DataFrame) -> DataFrame:
         return feed.customer_events(feed_rows)
 
+    def _result(self, documents: DataFrame, events: DataFrame | None) -> DataFrame:
+        return documents if events is None else feed.merge_customers(documents, events)
+
     def current(self) -> DataFrame:
-        documents, events = self._stored("base"), self._stored("events")
-        if events is not None:
-            documents = feed.merge_customers(documents, events)
-        return documents.select(*feed.CUSTOMER_STATE_COLUMNS)
+        return self._stored("result").drop("bucket")
 
 
 class TierHistoryStore(CustomerStore):
@@ -157,20 +159,8 @@ class TierHistoryStore(CustomerStore):
     and every event of those keys, so late events still land in the right place.
     """
 
-    def initialize(self, customers_dim: DataFrame) -> None:
-        if self._start(customers_dim.select(*feed.CUSTOMER_STATE_COLUMNS)):
-            # The history starts from the written base, so the customer
-            # dimension is computed once.
-            history = feed.customer_tier_history_from_events(self._stored("base").drop("bucket"), None)
-            rewrite_buckets(self._bucketed(history), self._p("history"), reads_target=False)
-
-    def _publish(self, events: DataFrame, buckets: list[int]) -> None:
-        base = self._stored("base", buckets).drop("bucket")
-        history = feed.customer_tier_history_from_events(base, events.drop("bucket"))
-        rewrite_buckets(self._bucketed(history), self._p("history"), reads_target=False)
-
-    def current(self) -> DataFrame:
-        return self._stored("history").drop("bucket")
+    def _result(self, documents: DataFrame, events: DataFrame | None) -> DataFrame:
+        return feed.customer_tier_history_from_events(documents, events)
 
 
 def _append_names(dim: DataFrame, names: DataFrame, id_col: str, name_col: str) -> DataFrame:
@@ -207,7 +197,7 @@ def extend_fact(spark: SparkSession, root: str, feed_rows: DataFrame, source: st
 
     checkpoint_dir(spark)
     deliveries = feed.first_ok_deliveries(feed_rows, "transactions")
-    fed = _read(spark, f"{root}/{FED_TRADES}")
+    fed = read_if_present(spark, f"{root}/{FED_TRADES}")
     if fed is not None:
         applied = fed.where(F.col("source") == source).select("content").distinct()
         deliveries = deliveries.join(applied, "content", "left_anti")
