@@ -54,3 +54,21 @@ def test_proximity_matches(spark):
     anchors = rarest_terms(windows, docs)
     near = look_up(build_index(docs, anchors), anchors, slop=2).collect()
     assert sorted((r.doc_id, r.gap) for r in near) == [(0, 0), (1, 1)]
+
+
+def test_edited_passages_are_near_matches(spark):
+    draw = random.Random(3)
+    words = [f"w{n}" for n in range(300)]
+    passage = draw.sample(words, 10)
+    changed, longer, shorter, swapped = passage.copy(), passage.copy(), passage.copy(), passage.copy()
+    changed[4] = "other"
+    longer.insert(5, "more")
+    del shorter[5]
+    swapped[3:5] = swapped[4], swapped[3]
+    texts = [passage, changed, longer, shorter, swapped, passage[:5], passage[3:6] * 9, passage[:5] + ["x"] * 5 + passage[5:]]
+    texts = [" ".join(draw.choices(words, k=20) + text + draw.choices(words, k=20)) for text in texts] + [" ".join(changed), None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = with_benchmark_hits(docs, spark.createDataFrame([(5, " ".join(passage))], "item_id long, text string"))
+    got = {r.doc_id: (r.benchmark_hits["items"], r.benchmark_hits.near_items) for r in found.collect()}
+    assert got[0] == (["5"], [])
+    assert {n: got[n] for n in range(1, 10)} == {n: ([], ["5"] if n in (1, 2, 3, 4, 8) else []) for n in range(1, 10)}

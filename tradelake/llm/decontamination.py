@@ -5,8 +5,9 @@ the two terms that are rarest in the corpus stand for it. The index stores where
 those terms occur in the documents: term, document and position. A window is
 looked up by shifting the position lists of its two terms by their places in the
 window and intersecting them: equal shifted positions are phrase candidates,
-positions that differ a little are proximity matches. Phrase candidates are then
-confirmed on all words of the window.
+positions that differ a little are proximity candidates. Phrases are then confirmed on
+all words of the window, and proximity matches on most of them: they show passages
+that were edited after they were copied.
 
 Everything runs on built-in functions. Frequent words cost nothing in the index,
 because only the rarest terms of a window are stored, and a passage that a third
@@ -23,6 +24,8 @@ from pyspark.sql import functions as F
 from tradelake.llm.tables import small, stored
 
 WINDOW_WORDS = 10
+# How far the rarest terms of a proximity match may be off their places, and how many tenths of its words it holds.
+SLOP, SHARED_TENTHS = 2, 8
 _BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -105,36 +108,45 @@ def look_up(index: DataFrame, anchors: DataFrame, slop: int = 0) -> DataFrame:
 def with_benchmark_hits(documents: DataFrame, items: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     """``documents`` with one more column, the struct ``benchmark_hits``.
 
-    Its fields are ``n_words``, ``n_hit`` (words inside a benchmark window) and
-    ``items``, the sorted ids of the items that share a window with the document.
-    Null texts have no words. Items without an id count towards ``n_hit`` but
+    Its fields are ``n_words``, ``n_hit`` (words inside a benchmark window), ``items``,
+    the sorted ids of the items that share a window with the document, and
+    ``near_items``, those of which it only holds an edited window: both rarest terms
+    at most ``SLOP`` words off and at least eight tenths of all terms. Null texts have no words. Items without an id count towards ``n_hit`` but
     cannot be listed. A column of that name in ``documents`` is replaced.
     """
     windows = stored(item_windows(items, size), "windows")
     anchors = stored(rarest_terms(windows, documents), "anchors")
-    candidates = look_up(build_index(documents, anchors), anchors)
-    lengths = small(windows.select("window_id", F.size("terms").alias("length"), "items"), 50_000)
+    candidates = look_up(build_index(documents, anchors), anchors, SLOP)
+    marks = F.transform("terms", lambda term: F.hash(term)).alias("marks")
+    lengths = small(windows.select("window_id", F.size("terms").alias("length"), marks, "items"), 50_000)
     found = candidates.join(lengths, "window_id").groupBy("doc_id", "version").agg(
-        F.collect_list(F.struct("window_id", "start", "length", "items")).alias("_candidates")
+        F.collect_list(F.struct("window_id", "start", "length", "marks", "items")).alias("_candidates")
     )
     found = found.withColumnsRenamed({"doc_id": "_found_in", "version": "_found_version"})
     same = F.col("doc_id").eqNullSafe(F.col("_found_in")) & (F.xxhash64("text") == F.col("_found_version"))
     held = documents.drop("benchmark_hits").join(found, same, "left").withColumn("_words", words(F.col("text")))
 
     def confirmed(match: Column) -> Column:
-        return F.xxhash64(F.slice("_words", match["start"] + 1, match["length"])) == match["window_id"]
+        phrase = F.slice("_words", F.greatest(match["start"], F.lit(0)) + 1, match["length"])
+        return (match["start"] >= 0) & (F.xxhash64(phrase) == match["window_id"])
+
+    def nearly(match: Column) -> Column:
+        stretch = F.slice("_words", F.greatest(match["start"], F.lit(0)) + 1, match["length"] + SLOP)
+        shared = F.size(F.array_intersect(F.transform(stretch, lambda word: F.hash(word)), match["marks"]))
+        return ~confirmed(match) & (shared * 10 >= F.size(F.array_distinct(match["marks"])) * SHARED_TENTHS)
 
     def places(match: Column) -> Column:
         return F.sequence(match["start"], match["start"] + match["length"] - 1)
 
     nothing = F.array().cast("array<string>")
-    hits = held.withColumn("_hits", F.filter("_candidates", confirmed))
+    hits = held.withColumns({"_hits": F.filter("_candidates", confirmed), "_near": F.filter("_candidates", nearly)})
     summary = F.struct(
         F.size("_words").cast("long").alias("n_words"),
         F.coalesce(F.size(F.array_distinct(F.flatten(F.transform("_hits", places)))), F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce(F.array_sort(F.array_distinct(F.flatten("_hits.items"))), nothing).alias("items"),
+        F.coalesce(F.array_sort(F.array_except(F.flatten("_near.items"), F.flatten("_hits.items"))), nothing).alias("near_items"),
     )
-    return hits.withColumn("benchmark_hits", summary).drop("_found_in", "_found_version", "_candidates", "_words", "_hits")
+    return hits.withColumn("benchmark_hits", summary).drop("_found_in", "_found_version", "_candidates", "_words", "_hits", "_near")
 
 
 def contamination_of_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,4 +160,5 @@ def contamination_of_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
+        F.size("near_items").cast("long").alias("n_near_items"),
     )
