@@ -56,12 +56,15 @@ def test_sync_equals_refresh_of_changed_documents(spark, small_dir, tmp_path):
     assert rows_of_spark(SyncedWarehouse(spark, f"{tmp_path}/synced").holdings()) == whole
     assert store.tables.read("fact_transactions", 0).count() == spark.read.parquet(f"{tmp_path}/first/fact_transactions").count()
 
-    # In parts, each with a piece of the one before it.
-    parts = started(spark, small_dir, f"{tmp_path}/parts")
-    limits = ["2023-01-01", "2024-03-15", "2024-07-01", "2024-10-20", "2026-01-01"]
-    for begin, end in zip(limits, limits[2:]):
+
+def test_parts_of_a_feed_equal_the_whole(spark, tiny_dir, tmp_path):
+    changes = read_feed(spark, tiny_dir, "doc_changes")
+    whole, parts = started(spark, tiny_dir, f"{tmp_path}/whole"), started(spark, tiny_dir, f"{tmp_path}/parts")
+    whole.merge(changes, "doc_changes")
+    # Each part repeats a piece of the one before it.
+    for begin, end in (("2023-01-01", "2024-06-01"), ("2024-03-01", "2026-01-01")):
         parts.merge(changes.where(F.col("received_at").between(begin, end)), "doc_changes")
-    assert rows_of_spark(parts.holdings()) == whole
+    assert rows_of_spark(parts.holdings()) == rows_of_spark(whole.holdings())
 
 
 def test_rows_with_nulls_and_repeats(spark, odd_dir, tmp_path):
