@@ -546,9 +546,9 @@ def customer_tier_history(spark: SparkSession, folder: str) -> DataFrame:
     return store.current()
 
 
-def feed_source(folder: str) -> str:
-    """File-stream source pattern for the ``doc_feed`` table of a folder."""
-    return f"{folder.rstrip('/')}/doc_feed.parque[t]"
+def feed_source(folder: str, table: str = "doc_feed") -> str:
+    """File-stream source pattern for a feed table of a folder."""
+    return f"{folder.rstrip('/')}/{table}.parque[t]"
 
 
 def feed_trade_append(spark: SparkSession, folder: str) -> DataFrame:
@@ -640,6 +640,21 @@ def streaming_feed_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{base}/result")
 
 
+def live_trade_owners(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the change feed; the owner of every arriving trade document, or the first one within 30 days.
+
+    Documents that waited in vain are written as a table of their own.
+    """
+    from tradelake.streaming.feed_streams import live_owners, run_arrival_staging
+
+    base = scratch_root(spark, "live-owners")
+    run_arrival_staging(spark, feed_source(folder, "doc_changes"), f"{base}/staging", f"{base}/quarantine", f"{base}/checkpoint")
+    live_owners(src.read_customers(spark, folder), spark.read.parquet(f"{base}/staging")).write.parquet(f"{base}/owners")
+    owners = spark.read.parquet(f"{base}/owners")
+    owners.where("state = 'overdue'").write.parquet(f"{base}/overdue")
+    return owners.select(F.col("seq").alias("feed_seq"), "received_at", "account_id", "owner_key", "resolved_at")
+
+
 def tier_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted versus actual tier for held-out customers (see :mod:`tradelake.plans.learned`)."""
     from tradelake.plans.learned import tier_predictions

@@ -1,6 +1,6 @@
 """Structured Streaming jobs over the landing feed.
 
-All three jobs read the feed with its declared schema as a file stream and keep
+All jobs read the feed with its declared schema as a file stream and keep
 their progress in a checkpoint folder, so a stopped job resumes exactly where it
 left off: files already committed are not read again and state is restored.
 
@@ -9,6 +9,10 @@ left off: files already committed are not read again and state is restored.
   staging table with their content hash; :func:`staged_feed_trades` reduces them
   to the earliest delivery when the table is read, so the result does not depend
   on the order or the batches in which repeats arrive.
+* :func:`run_arrival_staging` stages, in the same way, what tells who owns an account
+  and which documents ask for its owner. :func:`live_owners` answers them from the
+  staged rows, so a change that comes late still corrects what it bears on, and
+  waiting documents take no memory of the stream.
 * :func:`run_symbol_day_volume` keeps a running count and sum per (trade day,
   symbol); late trades update earlier days.
 * :func:`run_feed_hourly_counts` counts rows and unusable rows per arrival hour
@@ -25,7 +29,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradelake.functions.customers import customer_key, is_valid_customer
 from tradelake.functions.parsing import decimal_number, extended_json_timestamp
+from tradelake.plans import owner_history
 from tradelake.plans.feed import STATUS_OK, delivery_order, feed_status
 from tradelake.sources import schemas
 
@@ -146,6 +152,58 @@ def staged_feed_trades(staged: DataFrame) -> DataFrame:
     return staged.join(first, ["content_hash", "feed_seq"], "left_semi").select(*STAGED_COLUMNS)
 
 
+def _arrivals(usable: DataFrame) -> DataFrame:
+    """Changes of customers, and transaction documents, as the owner history reads them."""
+    customer, trades = F.from_json("body", schemas.CUSTOMER_BODY), F.from_json("body", schemas.TRANSACTION_BODY)
+    is_customer, brings = F.col("collection") == "customers", F.col("op").isin("insert", "replace")
+    rows = usable.where(is_customer | ((F.col("collection") == "transactions") & brings)).select(
+        "received_at", F.col("feed_seq").alias("seq"), "op", "collection", _content_hash().alias("content_hash"),
+        F.when(is_customer, customer).alias("c"), F.when(~is_customer, trades["account_id"]).alias("account_id"),
+    )
+    valid = is_valid_customer("c.username", "c.name")
+    return rows.where(F.col("account_id").isNotNull() | valid).select(
+        "received_at", "seq", F.col("op").isin("replace", "delete").alias("ends"),
+        F.when(valid, customer_key("c.username", "c.name")).alias("customer_natural_key"),
+        F.when(brings, F.col("c.accounts")).alias("accounts"), "account_id", "content_hash",
+    )
+
+
+def run_arrival_staging(
+    spark: SparkSession, source: str, staging: str, quarantine: str, checkpoint: str, max_files: int | None = None
+) -> None:
+    """Stage what newly arrived feed files tell and ask about account owners; stop when caught up.
+
+    Batches are written as in :func:`stage_feed_batch`, so a stop loses and repeats nothing.
+    """
+
+    def stage(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("status", feed_status(F.col("collection"), F.col("body"))).persist()
+        try:
+            _arrivals(rows.where(F.col("status") == STATUS_OK)).write.mode("overwrite").parquet(f"{staging}/batch_id={batch_id}")
+            rows.where(F.col("status") != STATUS_OK).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+        finally:
+            rows.unpersist()
+
+    stream = feed_stream(spark, source, max_files).writeStream.foreachBatch(stage)
+    stream.option("checkpointLocation", f"{checkpoint}/arrivals").trigger(availableNow=True).start().awaitTermination()
+
+
+def live_owners(customers: DataFrame, staged: DataFrame, max_wait: str = owner_history.MAX_WAIT) -> DataFrame:
+    """The owner of the account of every staged transaction document, as known so far.
+
+    ``customers`` are the documents from before the stream. Columns are those of
+    :func:`~tradelake.plans.owner_history.owners_on_arrival` and ``state``: ``owned``,
+    ``waiting``, or ``overdue`` if the newest staged row is later than the wait allows.
+    """
+    kept = ["received_at", "seq", "ends", "customer_natural_key", "accounts", "account_id"]
+    first = staged.groupBy("content_hash").agg(F.min_by(F.struct(*kept), F.struct("received_at", "seq")).alias("first"))
+    arrivals = owner_history.stored_customers(customers).unionByName(first.select("first.*"))
+    newest = staged.agg(F.max("received_at")).first()[0]
+    overdue = F.col("received_at") + F.expr(f"interval {max_wait}") < F.lit(newest).cast("timestamp_ntz")
+    state = F.when(F.col("owner_key").isNotNull(), "owned").when(overdue, "overdue").otherwise("waiting")
+    return owner_history.owners_on_arrival(arrivals, max_wait).withColumn("state", state)
+
+
 def _overwrite_sink(path: str):
     def write(batch: DataFrame, _epoch: int) -> None:
         batch.write.mode("overwrite").parquet(path)
