@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.operators.components import connected_components
-from tradelake.plans import analytics, clustering, feed, gains, profiles, similar, stray_trades
+from tradelake.plans import analytics, clustering, differences, feed, gains, profiles, similar, stray_trades
 from tradelake.plans import dimensions as dims
 from tradelake.plans import warehouse as whs
 from tradelake.plans.account_versions import AccountVersions
@@ -285,6 +285,10 @@ def trading_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.trading_cohorts(_wh(spark, folder))
 
 
+def customer_year_statements(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.customer_year_statements(_wh(spark, folder))
+
+
 def rolling_30d_symbol_volume(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.rolling_30d_symbol_volume(_wh(spark, folder))
 
@@ -616,12 +620,24 @@ def account_store_versions(spark: SparkSession, folder: str) -> DataFrame:
     return store.history()
 
 
-def warehouse_sync(spark: SparkSession, folder: str) -> DataFrame:
-    """Bring the stored warehouse up to date with the change feed; each customer's holdings and trading."""
+def _synced(spark: SparkSession, folder: str) -> SyncedWarehouse:
+    """The synchronised warehouse of ``folder``, up to date with its change feed."""
     store = SyncedWarehouse(spark, _store_folder(spark, folder, "synced"))
     store.start(_wh(spark, folder))
     store.merge(src.read_feed(spark, folder, "doc_changes"), "doc_changes")
-    return store.holdings()
+    return store
+
+
+def warehouse_sync(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring the stored warehouse up to date with the change feed; each customer's holdings and trading."""
+    return _synced(spark, folder).holdings()
+
+
+def warehouse_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows that the change feed added to and removed from each warehouse table; the rows are written as tables."""
+    store = _synced(spark, folder)
+    path = f"{warehouse_folder(spark, folder)}/differences-{uuid.uuid4().hex[:12]}"
+    return differences.write_differences(store, path, 0, store.tables.versions()[-1]["number"])
 
 
 def streaming_symbol_day_volume(spark: SparkSession, folder: str) -> DataFrame:

@@ -424,6 +424,40 @@ def trading_cohorts(wh) -> DataFrame:
     )
 
 
+def customer_year_statements(wh) -> DataFrame:
+    """Per customer and year from the first trade on: money spent and received, and the value of the shares held.
+
+    Years are those in which anyone trades. Shares are valued at the last price that
+    anyone paid for the symbol by the end of the year. Trades are reduced to one row per
+    customer, symbol and year before they meet the prices, of which there is one per
+    symbol and year.
+    """
+    trades = wh.fact_transactions.where("transaction_code in ('buy', 'sell') and symbol_id is not null and price is not null")
+    trades = trades.withColumn("traded", F.year("transaction_date"))
+    is_buy, money = F.col("transaction_code") == "buy", F.col("amount") * F.col("price")
+    moves = trades.groupBy("customer_id", "symbol_id", "traded").agg(
+        F.sum(F.when(is_buy, F.col("amount")).otherwise(-F.col("amount"))).alias("shares"),
+        F.sum(F.when(is_buy, money).otherwise(0.0)).alias("bought"),
+        F.sum(F.when(is_buy, 0.0).otherwise(money)).alias("sold"),
+    )
+    closing = trades.groupBy("symbol_id", F.col("traded").alias("since")).agg(
+        F.max_by("price", F.struct("transaction_date", "id_transaction")).alias("last_price")
+    )
+    closing = closing.withColumn("until", F.lead("since").over(Window.partitionBy("symbol_id").orderBy("since")))
+    # Calendar years bound this broadcast.
+    years = F.broadcast(trades.select(F.col("traded").alias("year")).distinct())
+    prices = closing.join(years, (F.col("year") >= F.col("since")) & (F.col("until").isNull() | (F.col("year") < F.col("until"))))
+    valued = moves.join(prices.select("symbol_id", "year", "last_price"), "symbol_id").where("year >= traded")
+    this_year = F.col("year") == F.col("traded")
+    statements = valued.groupBy("customer_id", "year").agg(
+        F.sum(F.when(this_year, F.col("bought")).otherwise(0.0)).alias("bought"),
+        F.sum(F.when(this_year, F.col("sold")).otherwise(0.0)).alias("sold"),
+        F.sum(F.col("shares") * F.col("last_price")).alias("market_value"),
+    )
+    names = wh.dim_customers.select(F.col("id_customer").alias("customer_id"), "customer_natural_key")
+    return statements.join(names, "customer_id").select("customer_natural_key", "year", "bought", "sold", "market_value")
+
+
 def rolling_30d_symbol_volume(wh, days: int = 30) -> DataFrame:
     """Trailing ``days``-day trade count and quantity per symbol on each trading day.
 

@@ -64,6 +64,11 @@ class VersionedTables:
         parts = [(v["number"], *part) for v in self.versions() for part in v["parts"]]
         return self.rows(name, [part for part in parts if version is None or part[0] <= version])
 
+    def written(self, name: str, kind: str, version: int) -> DataFrame | None:
+        """The rows that ``version`` itself ``added`` to or ``removed`` from a table; None if it wrote none."""
+        paths = [path for v in self.versions() if v["number"] == version for table, how, path in v["parts"] if (table, how) == (name, kind)]
+        return self.spark.read.parquet(*paths).drop(SINCE, UNTIL) if paths else None
+
     def history(self, name: str) -> DataFrame:
         """Every row that some version held, with its ``first_version`` and ``last_version``.
 
