@@ -5,7 +5,8 @@ import re
 
 import xxhash
 
-from tradelake.llm.simhash import near_duplicate_groups
+from tradelake.llm.simhash import near_duplicate_groups, near_links
+from tradelake.operators.components import linked_components
 
 
 def plain_fingerprint(text):
@@ -51,3 +52,19 @@ def test_repeated_and_missing_ids_keep_their_rows(spark):
     rows = near_duplicate_groups(docs).collect()
     assert sorted((r.doc_id or -1, r.component_id or -1) for r in rows) == [(-1, -1), (-1, 4), (4, 4), (4, 4)]
     assert near_duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_crowded_table_entries_lose_no_link(spark):
+    draw = random.Random(4)
+    family = [draw.getrandbits(64) for _ in range(3)]
+    # Many members of a family share a segment, and chains lead away from it.
+    prints = {f ^ sum(1 << b for b in draw.sample(range(64), draw.randint(0, 3))) for f in family for _ in range(150)}
+    prints = {p - (1 << 64) if p >> 63 else p for p in prints} | {0, 3, -1, 1 << 40}
+    want = plain_components({p: p % (1 << 64) for p in prints})
+    smallest = {}
+    for p, label in want.items():
+        smallest[label] = min(smallest.get(label, p), p)
+    nodes = spark.createDataFrame([(p,) for p in prints], "node long")
+    for crowded in (1, 10, 1000):
+        labels = {r.node: r.label for r in linked_components(near_links(nodes, crowded=crowded)).collect()}
+        assert {p: labels.get(p, p) for p in prints} == {p: smallest[want[p]] for p in prints}

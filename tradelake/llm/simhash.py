@@ -1,13 +1,16 @@
 """Near-duplicate detection by SimHash fingerprints and multi-index hashing.
 
 A document's fingerprint is the bitwise majority of the hashes of its word
-shingles. Fingerprints link when they differ in few bits. To find the links,
-every fingerprint is filed under the members of small Hamming balls: within each
-segment of its bits up to half of the allowed distance is flipped, while the
-other segments complete the key. Two fingerprints within the allowed distance
-always meet under a common key, and each is linked to the smallest fingerprint
-there after their complete distance is verified. A key therefore costs one link
-per member, however many documents share it; no pairs within a group are formed.
+shingles. Fingerprints link when they differ in few bits. Each is filed in one
+table per segment of its bits, under the segment's value. Of two linked
+fingerprints some segment differs in at most its share of the allowed bits, so
+looking up the small Hamming ball around each segment finds every link; complete
+distances are verified then.
+
+Large families of near copies crowd into one entry of a table, where lookups would
+form all their pairs. Fingerprints that meet such an entry are grouped by the members
+of the ball around their whole value instead: two within the allowed distance share a
+member, and each is linked to the smallest one there, at one link per member.
 """
 
 from __future__ import annotations
@@ -25,6 +28,8 @@ from tradelake.operators.components import linked_components
 BITS = 64
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
+SEGMENT_BITS = 32
+CROWDED = 64
 _BLOCK = 1 << 16
 
 
@@ -59,34 +64,45 @@ def fingerprint(text: Column | str, shingle: int = SHINGLE_WORDS) -> Column:
     return compute(F.col(text) if isinstance(text, str) else text)
 
 
-def ball_masks(max_distance: int) -> list[int]:
-    """The bit patterns, as signed longs, that lead to the keys of a fingerprint.
+def ball_masks(bits: int, radius: int) -> Column:
+    """All patterns of up to ``radius`` set bits among the lowest ``bits``, as an array of longs."""
+    patterns = [sum(1 << bit for bit in chosen) for size in range(radius + 1) for chosen in combinations(range(bits), size)]
+    return F.array(*[F.lit(p - (1 << BITS) if p >> (BITS - 1) else p).cast("long") for p in patterns])
+
+
+def _table_matches(fingerprints: DataFrame, radius: int, crowded: int) -> DataFrame:
+    """``node, other`` for all that lookups in the segment tables find; a crowded entry gives one null ``other``."""
+    low = F.col("node").bitwiseAND(F.lit((1 << SEGMENT_BITS) - 1))
+    filed = fingerprints.select("node", F.posexplode(F.array(low, F.shiftrightunsigned("node", SEGMENT_BITS))).alias("segment", "value"))
+    entry = ["segment", "value"]
+    full = filed.groupBy(*entry).count().where(F.col("count") > crowded).select(*entry).checkpoint()
+    table = filed.withColumnRenamed("node", "other").join(full, entry, "left_anti").unionByName(full, allowMissingColumns=True)
+    asked = filed.withColumn("mask", F.explode(ball_masks(SEGMENT_BITS, radius)))
+    return asked.select("node", "segment", F.col("value").bitwiseXOR(F.col("mask")).alias("value")).join(table, entry).select("node", "other")
 
-    With an allowed distance of two these are no change and every single flipped
-    bit of each segment: the differing bits of two linked fingerprints can be
-    shared out so that both reach the same key with half of them each.
-    """
-    if max_distance % 2:
-        raise ValueError("the allowed distance must be even")
-    patterns = [
-        sum(1 << bit for bit in bits) for size in range(max_distance // 2 + 1) for bits in combinations(range(BITS), size)
-    ]
-    return [p - (1 << BITS) if p >> (BITS - 1) else p for p in patterns]
 
+def _ball_links(fingerprints: DataFrame, radius: int) -> DataFrame:
+    """Link every fingerprint to the smallest one in each ball of ``radius`` bits that holds both."""
+    balls = fingerprints.select("node", F.explode(ball_masks(BITS, radius)).alias("mask"))
+    balls = balls.select("node", F.col("node").bitwiseXOR(F.col("mask")).alias("centre"))
+    return balls.select("node", F.min("node").over(Window.partitionBy("centre")).alias("other"))
 
-def near_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
+
+def near_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, crowded: int = CROWDED) -> DataFrame:
     """Links ``node, other`` that connect all distinct fingerprints within ``max_distance`` bits.
 
-    ``fingerprints`` has one column ``node`` of distinct longs. A key is shared
-    by the fingerprints of one ball at most: 65 of them for a distance of two.
+    ``fingerprints`` has one column ``node`` of distinct longs. ``max_distance`` must be
+    even. Entries of a segment table with more than ``crowded`` fingerprints are the
+    crowded ones; the number changes which links are returned, never what they connect.
     """
-    masks = F.array(*[F.lit(m).cast("long") for m in ball_masks(max_distance)])
-    filed = fingerprints.select("node", F.explode(masks).alias("mask")).select(
-        "node", F.col("node").bitwiseXOR(F.col("mask")).alias("key")
-    )
-    links = filed.select("node", F.min("node").over(Window.partitionBy("key")).alias("other")).where("node != other")
+    if max_distance % 2:
+        raise ValueError("the allowed distance must be even")
+    radius = max_distance // 2
+    matches = _table_matches(fingerprints, radius, crowded).where("other is null or node > other")
     complete = F.bit_count(F.col("node").bitwiseXOR(F.col("other"))) <= max_distance
-    return links.where(complete).select("node", "other").distinct()
+    matches = matches.where(F.col("other").isNull() | complete).distinct().checkpoint()
+    in_crowds = _ball_links(matches.where("other is null").select("node"), radius)
+    return matches.where("other is not null").unionByName(in_crowds.where("node != other").where(complete).distinct())
 
 
 def _row_key(number: Column, text: Column) -> Column:
