@@ -5,9 +5,11 @@ import random
 import unicodedata
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
 from tests.replay import first_deliveries
 from tradelake import jobs
-from tradelake.plans.similar import similar_identities
+from tradelake.plans.similar import _signatures, similar_identities
 
 
 def plain_pieces(identity):
@@ -45,6 +47,25 @@ def test_pairs_equal_a_comparison_of_all(spark):
     assert similar_identities(identities.limit(0)).collect() == []
 
 
+def test_long_identities_meet(spark):
+    draw = random.Random(3)
+    names = set()
+    for _ in range(12):
+        name = "".join(draw.choices("abcdefgh", k=draw.randint(55, 400)))
+        names |= {name, name[: len(name) * 9 // 10], name[: len(name) * 6 // 10], name[:30] + "x" + name[31:]}
+    identities = spark.createDataFrame([(n,) for n in sorted(names)], "identity string")
+    want = plain_pairs(names)
+    assert len(want) > 20 and pairs_of(similar_identities(identities)) == want
+
+
+def test_common_pieces_alone_bring_no_identities_together(spark):
+    """All forms hold the same ten pieces and four of their own, so a common one is among their five rarest."""
+    forms = [(i, [f"c{k}" for k in range(10)] + [f"r{i}-{k}" for k in range(4)]) for i in range(300)]
+    keys = _signatures(spark.createDataFrame(forms, "form long, pieces array<string>")).where("size = other")
+    shared = keys.groupBy("key").agg(F.countDistinct("form").alias("n")).where("n > 1")
+    assert keys.count() > 0 and shared.count() == 0
+
+
 def test_customers_of_the_tables(spark, tiny_dir):
     rows = spark.read.parquet(f"{tiny_dir}/customer_docs.parquet").select("username", "name").collect()
     for table in ("doc_feed", "doc_changes"):

@@ -1,9 +1,10 @@
 """Customers who are registered under slightly different identities.
 
 Identities are compared by their pieces of three characters, without case, accents and
-spacing. Two sets of pieces that share enough of them also share one of their rarest
-few, so only sets that meet in such a piece, and whose sizes allow it, are compared.
-Identities with equal pieces are compared once for all of them.
+spacing. Two sets of pieces that share enough of them also share two of their rarest
+few, so only sets of fitting sizes that meet in two such pieces are looked at. A bitmap
+of the pieces rules out nearly all other sets before any pair is written. Identities
+with equal pieces are compared once for all of them.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import unicodedata
 from collections.abc import Iterable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
@@ -22,6 +23,9 @@ from tradelake.session import checkpoint_dir
 
 TENTHS = 7
 
+# Pieces of two forms together from which on single pieces are their keys.
+LONG = 120
+
 
 def pieces_of(identity: str) -> list[str]:
     """The distinct runs of three characters of an identity, in lower case without marks, spaces and underscores.
@@ -47,9 +51,32 @@ def customer_identities(customers: DataFrame, feeds: Iterable[DataFrame]) -> Dat
     return found.distinct()
 
 
-def _at_least(size: Column) -> Column:
-    """How many of ``size`` pieces a similar set shares at least."""
-    return F.ceil(size * TENTHS / 10)
+def _signatures(forms: DataFrame) -> DataFrame:
+    """What similar forms have in common: ``key``, by ``form`` and its ``size``, with the size ``other`` it may meet.
+
+    If two forms of given sizes are similar, they share so many pieces that two of these
+    are among the first few of either form, rarest first. Every two of those make a key,
+    or each of them if the forms are long and would have too many twos.
+    ``low`` and ``high`` have a bit set for each piece.
+    """
+    listed = forms.select("form", F.size("pieces").alias("size"), F.explode("pieces").alias("piece"))
+    counts = listed.groupBy("piece").agg(F.count("*").alias("n"))
+    bit = F.pmod(F.xxhash64("piece"), F.lit(128)).cast("int")
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64)
+    ranked = listed.join(counts, "piece").groupBy("form", "size").agg(
+        F.array_sort(F.collect_list(F.struct("n", "piece"))).alias("ranked"),
+        *(F.bit_or(F.when(half, one).otherwise(F.lit(0).cast("long"))).alias(name) for name, half in (("low", bit < 64), ("high", bit >= 64))),
+    )
+    others = F.sequence(F.ceil(F.col("size") * TENTHS / 10).cast("int"), F.floor(F.col("size") * 10 / TENTHS).cast("int"))
+    sizes = ranked.withColumn("other", F.explode(others))
+    shared = F.ceil((F.col("size") + F.col("other")) * TENTHS / (10 + TENTHS))
+    first = F.slice("ranked", 1, (F.col("size") - shared + 2).cast("int"))
+    sizes = sizes.withColumn("first", F.transform(first, lambda p: F.xxhash64(p["piece"])))
+    pair = [F.greatest("size", "other"), F.least("size", "other")]
+    twos = F.transform("first", lambda x, i: F.transform(F.slice("first", i + 2, F.size("first")), lambda y: F.xxhash64(x, y, *pair)))
+    ones = F.transform("first", lambda x: F.xxhash64(x, *pair))
+    keys = F.when(F.col("size") + F.col("other") > LONG, ones).otherwise(F.flatten(twos))
+    return sizes.select(F.explode(keys).alias("key"), "form", "size", "other", "low", "high")
 
 
 def similar_identities(identities: DataFrame) -> DataFrame:
@@ -60,27 +87,29 @@ def similar_identities(identities: DataFrame) -> DataFrame:
     """
     checkpoint_dir(identities.sparkSession)
     named = identities.select("identity", _pieces("identity").alias("pieces")).where(F.size("pieces") > 0)
-    named = named.withColumn("form", F.md5(F.array_join("pieces", "\n"))).checkpoint()
-    forms = named.groupBy("form").agg(F.first("pieces").alias("pieces"))
-    listed = forms.select("form", F.size("pieces").alias("size"), F.explode("pieces").alias("piece"))
-    counts = listed.groupBy("piece").agg(F.count("*").alias("n"))
-    ranked = F.array_sort(F.collect_list(F.struct("n", "piece")))
-    # The rarest pieces of a form, one of which every similar form shares.
-    rare = listed.join(counts, "piece").groupBy("form", "size").agg(ranked.alias("all"))
-    rare = rare.select("form", "size", F.explode(F.slice("all", 1, F.col("size") - _at_least(F.col("size")) + 1)).alias("p"))
-    rare = rare.select("form", "size", "p.piece").checkpoint()
-
-    # A form looks for others of its own size or less, one size at a time, which divides common pieces.
-    smaller = rare.select(F.col("form").alias("a"), F.col("size").alias("size_a"), "piece", F.explode(F.sequence(_at_least(F.col("size")), "size")).alias("size"))
-    met = smaller.join(rare.withColumnRenamed("form", "b"), ["piece", "size"]).where((F.col("size_a") > F.col("size")) | (F.col("a") < F.col("b")))
-    pairs = met.select("a", "b").distinct()
-    pairs = pairs.join(forms.select(F.col("form").alias("a"), F.col("pieces").alias("pieces_a")), "a")
-    pairs = pairs.join(forms.select(F.col("form").alias("b"), F.col("pieces").alias("pieces_b")), "b")
+    named = named.withColumn("text", F.md5(F.array_join("pieces", "\n"))).checkpoint()
+    forms = named.groupBy("text").agg(F.first("pieces").alias("pieces"))
+    forms = forms.withColumn("form", F.monotonically_increasing_id()).checkpoint()
+
+    keys = _signatures(forms)
+    larger, smaller = (
+        keys.where(kind).select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("form", "size", "low", "high")))
+        for side, kind in (("a", "size >= other"), ("b", "size <= other"))
+    )
+    # Pieces that only one of two forms has set at least so many bits that differ.
+    differing = sum((F.bit_count(F.col(f"{half}_a").bitwiseXOR(F.col(f"{half}_b"))) for half in ("low", "high")), F.lit(0))
+    near = differing * (10 + TENTHS) <= (F.col("size_a") + F.col("size_b")) * (10 - TENTHS)
+    once = (F.col("size_a") > F.col("size_b")) | ((F.col("size_a") == F.col("size_b")) & (F.col("form_a") < F.col("form_b")))
+    # There are some hundred keys for each form, too many for a broadcast.
+    pairs = larger.join(smaller.hint("merge"), (larger["key"] == smaller["key"]) & once & near).select("form_a", "form_b").distinct()
+    for side in ("a", "b"):
+        pairs = pairs.join(forms.select(*(F.col(c).alias(f"{c}_{side}") for c in ("form", "text", "pieces"))), f"form_{side}")
     shared = F.size(F.array_intersect("pieces_a", "pieces_b"))
-    pairs = pairs.select("a", "b", shared.alias("shared"), (F.size("pieces_a") + F.size("pieces_b") - shared).alias("all"))
-    pairs = pairs.where(F.col("shared") * 10 >= F.col("all") * TENTHS).select("a", "b", (F.col("shared") / F.col("all")).alias("similarity"))
+    pairs = pairs.select("text_a", "text_b", shared.alias("shared"), (F.size("pieces_a") + F.size("pieces_b") - shared).alias("all"))
+    pairs = pairs.where(F.col("shared") * 10 >= F.col("all") * TENTHS)
+    pairs = pairs.select(F.col("text_a").alias("a"), F.col("text_b").alias("b"), (F.col("shared") / F.col("all")).alias("similarity"))
 
-    first, second = (named.select(F.col("form").alias(form), F.col("identity").alias(key)) for form, key in (("a", "x"), ("b", "y")))
+    first, second = (named.select(F.col("text").alias(text), F.col("identity").alias(key)) for text, key in (("a", "x"), ("b", "y")))
     alike = first.join(second, F.col("a") == F.col("b")).where("x < y").select("x", "y", F.lit(1.0).alias("similarity"))
     found = pairs.join(first, "a").join(second, "b").select("x", "y", "similarity").unionByName(alike)
     return found.select(F.least("x", "y").alias("key_a"), F.greatest("x", "y").alias("key_b"), "similarity")
