@@ -95,23 +95,30 @@ class MergeAutomaton:
         return found
 
     @cached_property
-    def longest(self) -> int:
-        return max(len(label.removesuffix(self.suffix)) for label in self.numbers if label not in self.special)
+    def reaches(self) -> dict[str, int]:
+        """The length of the longest token for each beginning of four letters that a token has."""
+        found: dict[str, int] = {}
+        for label in self.numbers:
+            if label not in self.special:
+                size = len(label.removesuffix(self.suffix))
+                if size > 3 and size > found.get(label[:4], 0):
+                    found[label[:4]] = size
+        return found
 
     def encode_word(self, word: str) -> list[int]:
         """The automaton's only path that spells ``word``, as token numbers.
 
-        ``word`` is in byte letters. Longer tokens are tried first. Every prefix
-        of a word has a single accepted path, so a position that was left again
+        ``word`` is in byte letters. Longer tokens are tried first, from the
+        longest one that begins like the rest of the word. Every prefix of a
+        word has a single accepted path, so a position that was left again
         never has to be entered a second time.
         """
-        numbers, parts, arcs, size = self.numbers, self.parts, self.arcs, len(word)
+        numbers, parts, arcs, reaches, size = self.numbers, self.parts, self.arcs, self.reaches, len(word)
         spelled = word + self.suffix
         path, ends, left = [-1], [0], {0}
-        reach = min(size, self.longest)
         while ends[-1] < size:
             begin, before = ends[-1], path[-1]
-            for end in range(min(size, begin + reach), begin, -1):
+            for end in range(min(size, begin + reaches.get(word[begin : begin + 4], 3)), begin, -1):
                 token = numbers.get(word[begin:end] if end < size else spelled[begin:])
                 if token is None or end in left or (end - begin > 1 and token not in parts):
                     continue
@@ -200,15 +207,19 @@ class _Encoder:
         return found[0] if len(found) == 1 else (b"".join([f[0] for f in found]), b"".join([f[1] for f in found]))
 
     def text(self, raw: bytes) -> dict:
-        known, found = self.pieces, []
-        for piece in raw.split():
-            made = known.get(piece)
-            if made is None:
-                made = self.piece(piece)
-                if len(known) >= self.remembered:
-                    known.clear()
-                known[piece] = made
-            found.append(made)
+        known, pieces = self.pieces, raw.split()
+        found = list(map(known.get, pieces))
+        if None in found:
+            for place, piece in enumerate(pieces):
+                if found[place] is None:
+                    # An earlier place of this text may have made it.
+                    made = known.get(piece)
+                    if made is None:
+                        made = self.piece(piece)
+                        if len(known) >= self.remembered:
+                            known.clear()
+                        known[piece] = made
+                    found[place] = made
         return {"ids": b"".join([f[0] for f in found]), "text": b"".join([f[1] for f in found])[:-1]}
 
 
