@@ -218,6 +218,12 @@ DATE_CASES = [
     ('{"$date":"2001-2-3T4:5:6.5Z"}', "2001-02-03 04:05:06.500000"),
     ('{"$date":{"$numberLong":"-43200000"}}', "1969-12-31 12:00:00"),
     ('{"$date":{"$numberLong":"1464739200000"}}', "2016-06-01 00:00:00"),
+    ('{"$date": "2016-08-14T00:00:00.000Z"}', "2016-08-14 00:00:00"),
+    ('{"$date": {"$numberLong": "-43200000"}}', "1969-12-31 12:00:00"),
+    (' {\n"$date" : {"$numberLong" : "0"} } ', "1970-01-01 00:00:00"),
+    ('{"a": 1, "$date": "2016-08-14T00:00:00.25Z"}', "2016-08-14 00:00:00.250000"),
+    ('{"$date": {"$numberLong": "99999999999999999999"}}', None),
+    ('{"$date": "2001-02-30T04:05:06.000Z"}', None),
     ('{"$date":"2001-02-03T04:05:06Z"}', None),
     ('{"$date":"2001-02-03T04:05:06.1234567Z"}', None),
     ('{"$date":"2001-02-03T04:05:06.000+01:00"}', None),
