@@ -47,6 +47,13 @@ def test_lazy_fact_plan_has_no_single_partition_window_over_trades(spark, small_
     assert "sum(_n" in text and "row_number()" not in text
 
 
+def test_dates_are_matched_once_against_each_pattern(spark, small_dir):
+    """Spark evaluates a repeated pattern again, which made up most of the time of parsing trades."""
+    text = plan_text(jobs.normalize_trades(spark, small_dir))
+    project = next(line for line in text.splitlines() if "AS trade_ts" in line)
+    assert (project.count(r"\d{1,6})Z"), project.count("([+-]?")) == (1, 1)
+
+
 def test_scans_prune_columns(spark, small_dir):
     text = plan_text(jobs.month_activity(spark, small_dir))
     assert "ReadSchema: struct<amount:double,transaction_date:timestamp_ntz>" in text
