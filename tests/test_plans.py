@@ -11,7 +11,8 @@ import pytest
 from tests.compare import rows_of_spark
 from tradelake import jobs
 from tradelake.plans import analytics, profiles
-from tradelake.plans.warehouse import build_warehouse
+from tradelake.plans.dimensions import owned_account_docs
+from tradelake.plans.warehouse import build_warehouse, foreign_key_orphans, quarantine, warehouse_tables
 from tradelake.sources.collections import read_collections
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
@@ -54,6 +55,13 @@ def test_dates_are_matched_once_against_each_pattern(spark, small_dir):
     assert (project.count(r"\d{1,6})Z"), project.count("([+-]?")) == (1, 1)
 
 
+def test_tables_that_grow_with_the_documents_are_not_broadcast(spark, small_dir):
+    wh = jobs._wh(spark, small_dir)
+    accounts = owned_account_docs(wh.collections.accounts, wh.ownership, wh.dim_customers)
+    for df in (foreign_key_orphans(warehouse_tables(wh)), quarantine(wh), accounts):
+        assert "Broadcast" not in plan_text(df)
+
+
 def test_scans_prune_columns(spark, small_dir):
     text = plan_text(jobs.month_activity(spark, small_dir))
     assert "ReadSchema: struct<amount:double,transaction_date:timestamp_ntz>" in text

@@ -143,12 +143,15 @@ ACCOUNT_COLUMNS = ["id_account_unique", "id_account", "customer_id", "limit_budg
 
 
 def owned_account_docs(accounts: DataFrame, ownership: DataFrame, customers_dim: DataFrame) -> DataFrame:
-    """Account documents with their owner's surrogate key (inner: ownerless drop)."""
+    """Account documents with their owner's surrogate key (inner: ownerless drop).
+
+    All three tables grow together, so they are merged and none is broadcast.
+    """
     owners = ownership.join(
-        customers_dim.select("customer_natural_key", F.col("id_customer").alias("customer_id")),
+        customers_dim.select("customer_natural_key", F.col("id_customer").alias("customer_id")).hint("merge"),
         "customer_natural_key",
     )
-    return accounts.join(owners, "account_id").select(
+    return accounts.join(owners.hint("merge"), "account_id").select(
         "doc_seq",
         F.col("account_id").alias("id_account"),
         "customer_id",

@@ -87,7 +87,7 @@ def quarantine(wh: Warehouse) -> DataFrame:
         F.lit("invalid").alias("reason"),
     )
     duplicate = valid.join(
-        wh.customers_with_seq.select("customer_natural_key", "doc_seq"),
+        wh.customers_with_seq.select("customer_natural_key", "doc_seq").hint("merge"),
         ["customer_natural_key", "doc_seq"],
         "left_anti",
     ).select(
@@ -96,7 +96,7 @@ def quarantine(wh: Warehouse) -> DataFrame:
         F.lit(None).cast("int").alias("pos"),
         F.lit("duplicate").alias("reason"),
     )
-    ownerless = wh.collections.accounts.join(wh.ownership, "account_id", "left_anti").select(
+    ownerless = wh.collections.accounts.join(wh.ownership.hint("merge"), "account_id", "left_anti").select(
         F.lit("dim_accounts").alias("table_name"),
         F.col("doc_seq").alias("source_seq"),
         F.lit(None).cast("int").alias("pos"),
@@ -129,12 +129,16 @@ FOREIGN_KEYS = [
 
 
 def foreign_key_orphans(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per foreign key: child rows whose non-null key has no parent."""
+    """One row per foreign key: child rows whose non-null key has no parent.
+
+    The parents are merged, not broadcast: some dimensions grow with the documents, and
+    the child keys are grouped, hence shuffled, anyway.
+    """
     parts = []
     for name, child, child_col, parent, parent_col in FOREIGN_KEYS:
         keys = tables[child].where(F.col(child_col).isNotNull()).groupBy(F.col(child_col).alias("k"))
         parents = tables[parent].select(F.col(parent_col).alias("k"))
-        orphans = keys.agg(F.count(F.lit(1)).alias("n")).join(parents, "k", "left_anti")
+        orphans = keys.agg(F.count(F.lit(1)).alias("n")).join(parents.hint("merge"), "k", "left_anti")
         parts.append(
             orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n_orphans")).select(
                 F.lit(name).alias("constraint_name"), "n_orphans"
