@@ -1,5 +1,7 @@
 """The synchronised warehouse compared with one built from the changed documents."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of_spark
@@ -52,6 +54,9 @@ def test_sync_equals_refresh_of_changed_documents(spark, small_dir, tmp_path):
     assert store.table("feed_quarantine").count() > 0
     whole = rows_of_spark(store.holdings())
 
+    plan = store.holdings()._jdf.queryExecution().executedPlan().toString()
+    assert "LeftOuter" in plan and not re.search(r"Broadcast\w*Join[^\n]*LeftOuter", plan)
+
     assert store.merge(changes, "doc_changes") is None
     assert rows_of_spark(SyncedWarehouse(spark, f"{tmp_path}/synced").holdings()) == whole
     assert store.tables.read("fact_transactions", 0).count() == spark.read.parquet(f"{tmp_path}/first/fact_transactions").count()

@@ -12,6 +12,10 @@ warehouse that a refresh would build from the changed documents. Documents from
 feed stand behind all earlier ones, in the order of their arrival; a replacement
 stands where it arrives. Changes are known by their content and count once, so the
 feed may come in consecutive parts and parts may come again.
+
+Documents, customers and accounts grow with the feed, so they are merged with what
+changed and not broadcast. Only the fact, by far the largest table, is left for Spark
+to join as it finds best: there a few changed accounts meet all trades.
 """
 
 from __future__ import annotations
@@ -32,14 +36,14 @@ from tradelake.sources import schemas
 TABLE_KEYS = {
     "customer_docs": ["source", "seq"],
     "account_docs": ["source", "seq"],
-    "staged_trades": ["source", "doc_seq", "pos"],
+    "staged_trades": ["source", "doc_seq", "pos"],  # no source: from the refresh
     "account_ownership": ["account_id"],
     "dim_dates": ["id_date"],
     "dim_symbol": ["id_symbol"],
     "dim_type_transactions": ["id_type_transaction"],
     "dim_customers": ["id_customer"],
     "dim_accounts": ["id_account_unique"],
-    "fact_transactions": ["id_transaction"],
+    "fact_transactions": ["account_id"],  # the trades of an account leave together
     "events": ["content"],
     "feed_quarantine": ["feed_seq"],
 }
@@ -65,12 +69,11 @@ def _account_docs(docs: DataFrame, *extra: str) -> DataFrame:
 
 def _matching(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     """The rows whose ``column`` is among the values of the same column of ``keys``."""
-    return rows.join(keys.select(column).distinct(), column, "left_semi").select(*rows.columns)
+    return rows.join(keys.select(column).distinct().hint("merge"), column, "left_semi").select(*rows.columns)
 
 
-def _numbered(rows: DataFrame, known: DataFrame, order: list[str], id_col: str) -> DataFrame:
-    """Number ``rows`` in ``order`` after the largest key of ``known``."""
-    top = known.agg(F.max(id_col)).first()[0] or 0
+def _numbered(rows: DataFrame, top: int, order: list[str], id_col: str) -> DataFrame:
+    """Number ``rows`` in ``order`` after ``top``."""
     return number_in_order(rows, order, id_col).withColumn(id_col, F.col(id_col) + F.lit(top).cast("bigint"))
 
 
@@ -91,7 +94,7 @@ class SyncedWarehouse:
         base = [F.lit("base").alias("source"), F.lit(None).cast("timestamp_ntz").alias("received_at")]
         change.add("customer_docs", _customer_docs(wh.collections.customers).select("*", *base))
         change.add("account_docs", _account_docs(wh.collections.accounts).select("*", *base))
-        change.add("staged_trades", wh.staged_trades.select("*", base[0]))
+        change.adopt("staged_trades", f"{wh.root}/_staged_trades")
         change.publish("refreshed")
 
     def table(self, name: str) -> DataFrame:
@@ -141,8 +144,8 @@ class SyncedWarehouse:
         order = F.struct("received_at", "seq")
         cuts = docs.where("op in ('replace', 'delete')").groupBy(key).agg(F.max(order).alias("cut"))
         stored = change.before(table)
-        gone = change.remove(table, stored.join(cuts, key).where(order < F.col("cut")).select(*stored.columns))
-        added = docs.where("op in ('insert', 'replace')").join(cuts, key, "left")
+        gone = change.remove(table, stored.join(cuts.hint("merge"), key).where(order < F.col("cut")).select(*stored.columns))
+        added = docs.where("op in ('insert', 'replace')").join(cuts.hint("merge"), key, "left")
         added = added.where(F.col("cut").isNull() | (order >= F.col("cut")))
         return gone.unionByName(change.add(table, added.select(*stored.columns)))
 
@@ -157,12 +160,12 @@ class SyncedWarehouse:
         fields = [c for c in dims.CUSTOMER_COLUMNS if c not in ("id_customer", "customer_natural_key")]
         firsts = _matching(now, touched, "customer_natural_key").groupBy("customer_natural_key")
         firsts = firsts.agg(F.min(_order()).alias("place"), F.min_by(F.struct(*fields), _order()).alias("d"))
-        before = change.before("dim_customers")
-        gone = change.remove("dim_customers", _matching(before, touched, "customer_natural_key"))
+        gone = change.remove("dim_customers", _matching(change.before("dim_customers"), touched, "customer_natural_key"))
         rows = firsts.select("customer_natural_key", "place", "d.*").join(
-            gone.select("customer_natural_key", "id_customer"), "customer_natural_key", "left"
+            gone.select("customer_natural_key", "id_customer").hint("merge"), "customer_natural_key", "left"
         )
-        fresh = _numbered(rows.where("id_customer is null").drop("id_customer"), before, ["place"], "id_customer")
+        top = change.largest("dim_customers", "id_customer")
+        fresh = _numbered(rows.where("id_customer is null").drop("id_customer"), top, ["place"], "id_customer")
         kept = rows.where("id_customer is not null")
         change.add("dim_customers", kept.unionByName(fresh).select(*dims.CUSTOMER_COLUMNS))
 
@@ -191,20 +194,18 @@ class SyncedWarehouse:
         only if its owner or its number of documents changed.
         """
         docs = _matching(change.read("account_docs"), affected, "account_id")
-        owners = _matching(change.read("account_ownership"), affected, "account_id").join(
-            change.read("dim_customers").select("customer_natural_key", F.col("id_customer").alias("customer_id")), "customer_natural_key"
-        )
+        customers = change.read("dim_customers").select("customer_natural_key", F.col("id_customer").alias("customer_id"))
+        owners = _matching(change.read("account_ownership"), affected, "account_id").join(customers.hint("merge"), "customer_natural_key")
         place = Window.partitionBy("id_account")
-        rows = docs.join(owners, "account_id").withColumnRenamed("account_id", "id_account")
+        rows = docs.join(owners.hint("merge"), "account_id").withColumnRenamed("account_id", "id_account")
         rows = rows.withColumn("n", F.row_number().over(place.orderBy("received_at", "seq")))
         before = change.before("dim_accounts")
         old = _matching(before, affected.withColumnRenamed("account_id", "id_account"), "id_account")
         gone = change.remove("dim_accounts", old)
         keys = gone.select("id_account", "id_account_unique", F.row_number().over(place.orderBy("id_account_unique")).alias("n"))
-        rows = rows.join(keys, ["id_account", "n"], "left")
-        fresh = _numbered(
-            rows.where("id_account_unique is null").drop("id_account_unique"), before, ["received_at", "seq"], "id_account_unique"
-        )
+        rows = rows.join(keys.hint("merge"), ["id_account", "n"], "left")
+        top = change.largest("dim_accounts", "id_account_unique")
+        fresh = _numbered(rows.where("id_account_unique is null").drop("id_account_unique"), top, ["received_at", "seq"], "id_account_unique")
         kept = rows.where("id_account_unique is not null")
         added = change.add("dim_accounts", kept.unionByName(fresh).select(*dims.ACCOUNT_COLUMNS))
 
@@ -213,7 +214,8 @@ class SyncedWarehouse:
         moves = was.join(now, "id_account", "full").where(~F.col("was").eqNullSafe(F.col("now"))).checkpoint()
         facts = change.before("fact_transactions")
         moved = moves.where("was is not null").select(F.col("was.account_key").alias("account_id"), "now")
-        left = change.remove("fact_transactions", _matching(facts, moved, "account_id"))
+        # An account key belongs to one account and leads at most once to its trades.
+        left = change.remove("fact_transactions", facts.join(moved.select("account_id"), "account_id", "left_semi").select(*facts.columns))
         again = left.join(moved.where("now is not null"), "account_id").withColumns(
             {"account_id": F.col("now.account_key"), "customer_id": F.col("now.owner_id")}
         )
@@ -225,7 +227,7 @@ class SyncedWarehouse:
 
     def _add_facts(self, change: Change, resolved: DataFrame) -> None:
         """Load resolved trades, numbered after all earlier ones."""
-        top = change.read("fact_transactions").agg(F.max("id_transaction")).first()[0] or 0
+        top = change.largest("fact_transactions", "id_transaction")
         facts = fact_from_resolved(resolved, change.read("dim_symbol"), change.read("dim_type_transactions"))
         change.add("fact_transactions", facts.withColumn("id_transaction", F.col("id_transaction") + F.lit(top).cast("bigint")))
 
@@ -244,8 +246,8 @@ class SyncedWarehouse:
         change.add("dim_dates", found["dim_dates"].join(days, "id_date", "left_anti").select(*found["dim_dates"].columns))
         for table, id_col, name in (("dim_symbol", "id_symbol", "name_symbol"), ("dim_type_transactions", "id_type_transaction", "name_type_transaction")):
             known = change.before(table)
-            fresh = found[table].join(known.select(name), name, "left_anti").select(name)
-            change.add(table, _numbered(fresh, known, [name], id_col).select(*known.columns))
+            fresh = found[table].join(known.select(name).hint("merge"), name, "left_anti").select(name)
+            change.add(table, _numbered(fresh, change.largest(table, id_col), [name], id_col).select(*known.columns))
         self._add_facts(change, staged.where("reason is null"))
 
     def holdings(self) -> DataFrame:
@@ -253,6 +255,6 @@ class SyncedWarehouse:
         accounts = self.table("dim_accounts").groupBy("customer_id").agg(F.count("*").alias("n_accounts"))
         trades = self.table("fact_transactions").groupBy("customer_id").agg(F.count("*").alias("n_trades"), F.sum("amount").alias("amount"))
         found = self.table("dim_customers").withColumnRenamed("id_customer", "customer_id")
-        found = found.join(accounts, "customer_id", "left").join(trades, "customer_id", "left")
+        found = found.join(accounts.hint("merge"), "customer_id", "left").join(trades.hint("merge"), "customer_id", "left")
         return found.select("customer_natural_key", "tier", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("n_accounts", "n_trades")),
                             F.coalesce("amount", F.lit(0.0)).alias("amount"))

@@ -9,6 +9,7 @@ overwritten. Any session that knows the folder finds the newest version.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -42,8 +43,9 @@ def published(spark: SparkSession, path: str) -> list[Row]:
 class VersionedTables:
     """Tables below ``path``; ``keys`` names the columns that tell the rows of each table apart.
 
-    Versions are numbered from 0. A table of the first version may be ``adopted``
-    from where it is stored already. One writer at a time may change the tables.
+    Rows with the same key are removed together. Versions are numbered from 0. A table
+    of the first version may be ``adopted`` from where it is stored already; columns that
+    only later rows have are null there. One writer at a time may change the tables.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: dict[str, list[str]]) -> None:
@@ -61,8 +63,13 @@ class VersionedTables:
 
     def read(self, name: str, version: int | None = None) -> DataFrame:
         """The rows of a table in ``version``, by default the newest one."""
+        return self.at(version)(name)
+
+    def at(self, version: int | None = None) -> Callable[[str], DataFrame]:
+        """A reader of tables by name, all in ``version`` or the newest one. The versions are listed once."""
         parts = [(v["number"], *part) for v in self.versions() for part in v["parts"]]
-        return self.rows(name, [part for part in parts if version is None or part[0] <= version])
+        parts = [part for part in parts if version is None or part[0] <= version]
+        return lambda name: self.rows(name, parts)
 
     def written(self, name: str, kind: str, version: int) -> DataFrame | None:
         """The rows that ``version`` itself ``added`` to or ``removed`` from a table; None if it wrote none."""
@@ -94,14 +101,21 @@ class VersionedTables:
             return None
         rows = None
         for table in tables:
-            rows = table if rows is None else rows.unionByName(table)
+            rows = table if rows is None else rows.unionByName(table, allowMissingColumns=True)
         return rows
 
+    def largest(self, name: str, column: str, parts: list[tuple]) -> int:
+        """The largest number in ``column`` of any row that the given parts ever added; 0 if there is none."""
+        return self._parts(name, "added", parts).agg(F.max(column)).first()[0] or 0
+
     def rows(self, name: str, parts: list[tuple]) -> DataFrame:
-        """The rows that live after all the given parts."""
+        """The rows that live after all the given parts.
+
+        Removed rows that share their key are reduced to one, so the join is with keys and not with rows.
+        """
         rows, gone = self._parts(name, "added", parts), self._parts(name, "removed", parts)
         if gone is not None:
-            ended = gone.select(*(F.col(k).alias(f"_gone_{k}") for k in self.keys[name]), UNTIL)
+            ended = gone.groupBy(*(F.col(k).alias(f"_gone_{k}") for k in self.keys[name])).agg(F.max(UNTIL).alias(UNTIL))
             same = F.col(UNTIL) > F.col(SINCE)
             for key in self.keys[name]:
                 same = same & (F.col(key) == F.col(f"_gone_{key}"))
@@ -150,6 +164,10 @@ class Change:
         """The rows of a table as this change leaves them so far."""
         return self.tables.rows(name, self.parts)
 
+    def largest(self, name: str, column: str) -> int:
+        """The largest number in ``column`` of any row that a version or this change has added."""
+        return self.tables.largest(name, column, self.parts)
+
     def publish(self, note: str) -> int:
         """Make this change the newest version."""
         parts = [list(part) for part in self.made]
