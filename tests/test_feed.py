@@ -400,3 +400,10 @@ def test_tier_history_without_events_equals_the_scans(spark, made_up_tables):
         return [(f.name, f.dataType) for f in df.schema.fields]
 
     assert shape(store.current()) == shape(direct)
+
+
+def test_classifying_parses_each_body_in_one_place(spark, tiny_dir):
+    """Spark would otherwise parse a body again for every field that its status depends on."""
+    rows = feedplans.unusable_rows(feedplans.classify_feed(src.read_feed(spark, tiny_dir)))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert ["Generate" in line for line in plan.splitlines() if "parsejson" in line.lower().replace("_", "")] == [True]

@@ -8,6 +8,9 @@ cost follows the change and not the warehouse.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,11 +36,16 @@ MEANINGS = {
 }
 
 
-def readable(name: str, rows: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows of the table ``name`` without surrogate keys; ``tables`` are those its foreign keys lead to."""
+# Tables that grow with the documents; they are merged, not broadcast.
+GROWING = ("dim_customers", "dim_accounts")
+
+
+def readable(name: str, rows: DataFrame, read: Callable[[str], DataFrame]) -> DataFrame:
+    """Rows of the table ``name`` without surrogate keys; ``read`` gives the tables its foreign keys lead to."""
     for key, (table, column) in MEANINGS.items():
         if key in rows.columns:
-            meaning = tables[table].select(F.col(PRIMARY_KEYS[table]).alias(key), F.col(column).alias(f"{key}_means"))
+            meaning = read(table).select(F.col(PRIMARY_KEYS[table]).alias(key), F.col(column).alias(f"{key}_means"))
+            meaning = meaning.hint("merge") if table in GROWING else meaning
             rows = rows.join(meaning, key, "left").drop(key)
     return rows.drop(PRIMARY_KEYS[name])
 
@@ -48,28 +56,32 @@ def changed_rows(store: SyncedWarehouse, name: str, first: int, last: int) -> Da
     ``copies`` is how many more of the row the later version has; it is negative for
     rows that it has fewer of.
     """
-    start = readable(name, store.table(name).limit(0), {t: store.table(t) for t in whs.TABLES})
-    found = start.withColumn("copies", F.lit(0))
+    found = None
     for version in range(first + 1, last + 1):
         for kind, at, sign in (("removed", version - 1, -1), ("added", version, 1)):
             rows = store.tables.written(name, kind, version)
             if rows is not None:
-                meant = readable(name, rows, {t: store.tables.read(t, at) for t in whs.TABLES})
-                found = found.unionByName(meant.withColumn("copies", F.lit(sign)))
-    return found.groupBy(*start.columns).agg(F.sum("copies").alias("copies")).where("copies != 0")
+                meant = readable(name, rows, store.tables.at(at)).withColumn("copies", F.lit(sign))
+                found = meant if found is None else found.unionByName(meant)
+    if found is None:
+        read = store.tables.at(last)
+        found = readable(name, read(name).limit(0), read).withColumn("copies", F.lit(0))
+    return found.groupBy(*(c for c in found.columns if c != "copies")).agg(F.sum("copies").alias("copies")).where("copies != 0")
 
 
 def write_differences(store: SyncedWarehouse, path: str, first: int, last: int) -> DataFrame:
     """Write the changed rows of each table to its own folder below ``path``; returns their numbers.
 
     One row per table: ``table_name``, ``n_before``, ``n_after``, ``n_removed`` and ``n_added``.
+    The tables are independent, so they are compared side by side.
     """
-    copies, parts = F.col("copies"), None
+    copies, parts, before = F.col("copies"), None, store.tables.at(first)
+    with ThreadPoolExecutor(max_workers=len(whs.TABLES)) as pool:
+        list(pool.map(lambda name: changed_rows(store, name, first, last).write.parquet(f"{path}/{name}"), whs.TABLES))
     for name in whs.TABLES:
-        changed_rows(store, name, first, last).write.parquet(f"{path}/{name}")
         changed = store.tables.spark.read.parquet(f"{path}/{name}")
         counts = [
-            store.tables.read(name, first).agg(F.count("*").alias("n_before")),
+            before(name).agg(F.count("*").alias("n_before")),
             changed.where("copies < 0").agg(F.sum(-copies).alias("n_removed")),
             changed.where("copies > 0").agg(F.sum(copies).alias("n_added")),
         ]

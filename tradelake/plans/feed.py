@@ -123,9 +123,8 @@ def body_variant(body: Column) -> Column:
     return F.when(whole & F.schema_of_variant(first).startswith("OBJECT"), first)
 
 
-def feed_status(collection: Column, body: Column) -> Column:
-    """``empty``, ``malformed``, ``bad_shape`` or ``ok`` for one feed row."""
-    v = body_variant(body)
+def feed_status(collection: Column, body: Column, v: Column) -> Column:
+    """``empty``, ``malformed``, ``bad_shape`` or ``ok`` for one feed row, whose parsed body is ``v``."""
     shape = (
         F.when(collection == "transactions", _shape_ok(v, "transactions"))
         .when(collection == "accounts", _shape_ok(v, "accounts"))
@@ -141,8 +140,13 @@ def feed_status(collection: Column, body: Column) -> Column:
 
 
 def classify_feed(feed: DataFrame) -> DataFrame:
-    """Every feed row with its status."""
-    return feed.withColumn("status", feed_status(F.col("collection"), F.col("body")))
+    """Every feed row with its status.
+
+    Each body is parsed once. It is exploded as a list of one, because Spark would put
+    the parsing of a plain column in every place where the status looks at it.
+    """
+    parsed = feed.select("*", F.explode(F.array(body_variant(F.col("body")))).alias("_parsed"))
+    return parsed.withColumn("status", feed_status(F.col("collection"), F.col("body"), F.col("_parsed"))).drop("_parsed")
 
 
 def parse_feed(feed: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from tradelake.functions.customers import customer_key, is_valid_customer
 from tradelake.functions.parsing import decimal_number, extended_json_timestamp
 from tradelake.plans import owner_history
-from tradelake.plans.feed import STATUS_OK, delivery_order, feed_status
+from tradelake.plans.feed import STATUS_OK, classify_feed, delivery_order
 from tradelake.sources import schemas
 
 
@@ -92,7 +92,7 @@ def stage_feed_batch(batch: DataFrame, batch_id: int, staging: str, quarantine:
     batch that is replayed after a failure reads the same input files and
     overwrites its own folder, so the tables hold every row exactly once.
     """
-    rows = batch.withColumn("status", feed_status(F.col("collection"), F.col("body"))).persist()
+    rows = classify_feed(batch).persist()
     try:
         _stream_trades(_usable_transactions(rows)).write.mode("overwrite").parquet(
             f"{staging}/batch_id={batch_id}"
@@ -177,7 +177,7 @@ def run_arrival_staging(
     """
 
     def stage(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("status", feed_status(F.col("collection"), F.col("body"))).persist()
+        rows = classify_feed(batch).persist()
         try:
             _arrivals(rows.where(F.col("status") == STATUS_OK)).write.mode("overwrite").parquet(f"{staging}/batch_id={batch_id}")
             rows.where(F.col("status") != STATUS_OK).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
@@ -216,10 +216,8 @@ def run_symbol_day_volume(
 ) -> None:
     """Running trade count and amount per (trade day, symbol) from feed trades."""
     stream = feed_stream(spark, source, max_files)
-    usable = stream.where(
-        (F.col("collection") == "transactions")
-        & (feed_status(F.col("collection"), F.col("body")) == STATUS_OK)
-    ).select("feed_seq", "received_at", "op", "body", _content_hash().alias("content_hash"))
+    classified = classify_feed(stream.where(F.col("collection") == "transactions"))
+    usable = classified.where(F.col("status") == STATUS_OK).select("feed_seq", "received_at", "op", "body", _content_hash().alias("content_hash"))
     # Repeated deliveries carry identical trades, so keeping the first copy seen
     # counts each once whichever copy arrives first.
     unique = usable.dropDuplicates(["content_hash"])
@@ -247,12 +245,11 @@ def run_feed_hourly_counts(
 ) -> None:
     """Rows and unusable rows per arrival hour and collection."""
     stream = feed_stream(spark, source, max_files)
-    status = feed_status(F.col("collection"), F.col("body"))
-    agg = stream.groupBy(
+    agg = classify_feed(stream).groupBy(
         F.window("received_at", "1 hour").start.alias("window_start"), "collection"
     ).agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(status != STATUS_OK).alias("n_bad"),
+        F.count_if(F.col("status") != STATUS_OK).alias("n_bad"),
     )
     query = (
         agg.writeStream.outputMode("complete")
