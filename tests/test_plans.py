@@ -12,6 +12,8 @@ from tests.compare import rows_of_spark
 from tradelake import jobs
 from tradelake.plans import analytics, profiles
 from tradelake.plans.dimensions import owned_account_docs
+from tradelake.plans import warehouse as whs
+from tradelake.plans.facts import numbered_trades
 from tradelake.plans.warehouse import build_warehouse, foreign_key_orphans, quarantine, warehouse_tables
 from tradelake.sources.collections import read_collections
 
@@ -105,3 +107,29 @@ def test_dense_keys_with_many_ranges(spark, odd_dir):
     numbered = number_in_order(df, ["doc_seq", "pos"], "k")
     rows = numbered.orderBy("doc_seq", "pos").collect()
     assert [r["k"] for r in rows] == list(range(1, 5001))
+
+
+def test_loadable_trades_are_numbered_in_document_order(spark):
+    """Rejected trades, wherever they stand in their document, leave no gap."""
+    # Made-up trades: document, place, account and what is wrong with them.
+    trades = spark.createDataFrame(
+        [(4, 0, 7, None), (4, 1, 7, "bad_date"), (4, 2, 7, None), (2, 1, 8, None), (2, 0, 8, "no_type"),
+         (3, 0, 9, None), (3, 1, 9, "bad_measure"), (3, 2, 9, "no_type"), (1, 0, None, None)],
+        "doc_seq long, pos int, account_id long, fault string",
+    )
+    keys = spark.createDataFrame([(7, 70, 1), (8, 80, 2)], "id_account long, account_key long, owner_id long")
+    found = numbered_trades(trades, keys)
+    got = {(r.doc_seq, r.pos): (r.id_transaction, r.reason, r.account_key) for r in found.collect()}
+    assert got == {
+        (1, 0): (None, "no_account", None), (2, 0): (None, "no_type", 80), (2, 1): (1, None, 80),
+        (3, 0): (None, "no_account", None), (3, 1): (None, "bad_measure", None), (3, 2): (None, "no_account", None),
+        (4, 0): (2, None, 70), (4, 1): (None, "bad_date", 70), (4, 2): (3, None, 70),
+    }
+
+
+def test_refresh_sorts_no_trades_to_number_them(spark, tiny_dir, tmp_path):
+    """The fact takes its numbers from the staged trades, which are stored with them."""
+    whs.refresh_warehouse(spark, tiny_dir, str(tmp_path))
+    staged = spark.read.parquet(f"{tmp_path}/_staged_trades").where("reason is null").select("id_transaction")
+    numbers = sorted(r[0] for r in staged.collect())
+    assert numbers == list(range(1, spark.read.parquet(f"{tmp_path}/fact_transactions").count() + 1))

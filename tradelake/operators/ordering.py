@@ -10,7 +10,7 @@ it turn a row's place in its range into its key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tradelake.session import checkpoint_dir
@@ -50,6 +50,27 @@ def number_in_order(df: DataFrame, order_cols: list[str], id_col: str) -> DataFr
     )
 
 
+def totals_before(df: DataFrame, order_cols: list[str], count_col: str, total_col: str) -> DataFrame:
+    """Add ``total_col``, the sum of ``count_col`` over all rows earlier in ``order_cols`` order.
+
+    Like the numbers of :func:`number_in_order`, the sums are taken inside ranges of the
+    order and raised by those of the ranges before.
+    """
+    checkpoint_dir(df.sparkSession)
+    place = F.monotonically_increasing_id()
+    placed = in_ranges(df, order_cols).sortWithinPartitions(*order_cols).withColumn("_place", place).checkpoint()
+    placed = placed.withColumn("_range", F.shiftright("_place", _PARTITION_BIT))
+    sums = placed.groupBy("_range").agg(F.sum(count_col).alias("_n"))
+
+    def earlier(rows: WindowSpec, column: str) -> Column:
+        return F.coalesce(F.sum(column).over(rows.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    offsets = sums.select("_range", earlier(Window.orderBy("_range"), "_n").alias("_offset"))
+    inside = earlier(Window.partitionBy("_range").orderBy("_place"), count_col)
+    placed = placed.withColumn(total_col, inside).join(F.broadcast(offsets), "_range")
+    return placed.withColumn(total_col, F.col(total_col) + F.col("_offset")).drop("_range", "_offset", "_place")
+
+
 def number_sorted_names(df: DataFrame, name_col: str, id_col: str) -> DataFrame:
     """Number the distinct non-empty values of ``name_col`` 1, 2, ... by code point.
 

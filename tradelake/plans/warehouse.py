@@ -13,7 +13,7 @@ from pyspark.sql.utils import AnalysisException
 from tradelake.functions.parsing import date_key
 from tradelake.operators.ordering import number_sorted_names
 from tradelake.plans import dimensions as dims
-from tradelake.plans.facts import fact_from_resolved, resolved_trades
+from tradelake.plans.facts import fact_from_resolved, numbered_trades, resolved_trades, trades_with_fault, with_dimension_keys
 from tradelake.sources.collections import Collections, read_collections, source_presence
 
 TABLES = [
@@ -231,9 +231,9 @@ def refresh_warehouse(
     """Build the warehouse from the collections in ``folder`` in the new folder ``root``.
 
     Sources are checked first, so a missing or empty collection writes
-    nothing. Customers and accounts are resolved and written first; then the
-    trade buckets are unnested, parsed and resolved against the written
-    accounts exactly once, into a staged table from which the date, symbol and
+    nothing. Customers, accounts and the unnested and parsed trades are written
+    first. The trades are then resolved against the written accounts and
+    numbered exactly once, into a staged table from which the date, symbol and
     type dimensions, the fact and the trade rejects are all derived. Writing
     each table and reading it back cuts the lineage, so no step recomputes an
     earlier one. The quarantine and the load audit are written next to the
@@ -275,15 +275,18 @@ def refresh_warehouse(
             dims.dim_accounts_from(collections.accounts, ownership, customers_dim),
             "dim_accounts",
         )
+        parsed = write(trades_with_fault(collections.buckets), "_parsed_trades")
         staged = write(
-            resolved_trades(
-                collections.buckets, dims.account_key_map(written["dim_accounts"])
-            ).select(*STAGED_TRADE_COLUMNS),
+            numbered_trades(parsed, dims.account_key_map(written["dim_accounts"])).select(
+                *STAGED_TRADE_COLUMNS, "id_transaction"
+            ),
             "_staged_trades",
         )
         written.update(together({**staged_dimensions(staged), "dim_customers": customers_dim}))
         written["fact_transactions"] = write(
-            fact_from_resolved(staged, written["dim_symbol"], written["dim_type_transactions"]),
+            with_dimension_keys(
+                staged, written["dim_symbol"], written["dim_type_transactions"], "id_transaction"
+            ),
             "fact_transactions",
         )
         stored = StoredWarehouse(
